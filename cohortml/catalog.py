@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 
 from cohortml.operators import cohort as C
 from cohortml.operators import features as FE
+from cohortml.operators import metrics as M
 from cohortml.operators import quality as Q
+from cohortml.operators import sampling as S
 from cohortml.plans.dataset import Cohort, CohortSpec, quarantine_times
 from cohortml.plans import dataset as D
-from cohortml.session import job_folder
+from cohortml.session import cut_lineage, job_folder
 from cohortml.sources import extracts as X
 
 DEFAULT = CohortSpec()
@@ -263,3 +265,89 @@ def build_dataset(spark, data_dir):
     out = job_folder(spark, "build_dataset", _run_key(data_dir))
     dataset, _ = D.build_dataset(cohort(spark, data_dir), out)
     return dataset
+
+
+# -- splits ----------------------------------------------------------------------------
+
+def split(spark, data_dir, seed: int = S.SEED) -> S.Split:
+    """Draws over the labelled dataset, checkpointed once so every split reads it alike."""
+    return S.Split(cut_lineage(cohort(spark, data_dir).labelled), seed)
+
+
+def holdout_cases(spark, data_dir):
+    """A fifth of the cases to test, the rest to train."""
+    return split(spark, data_dir).holdout
+
+
+def balanced_train(spark, data_dir):
+    """Training cases plus about as many controls."""
+    return split(spark, data_dir).train.select("patient_id", "label")
+
+
+def imbalanced_test(spark, data_dir):
+    """Held-out cases plus every control not drawn for training."""
+    return split(spark, data_dir).test_imbalanced.select("patient_id", "label")
+
+
+def balanced_test(spark, data_dir):
+    """Held-out cases plus about as many controls unused in training."""
+    return split(spark, data_dir).test_balanced.select("patient_id", "label")
+
+
+def class_counts(spark, data_dir):
+    """Cases and controls overall and per split."""
+    return S.class_counts(split(spark, data_dir))
+
+
+def bootstrap_weights(spark, data_dir):
+    """Poisson(1) weight per training patient and bag."""
+    return S.bootstrap_weights(split(spark, data_dir).train)
+
+
+def fold_assignment(spark, data_dir):
+    """Three cross-validation folds, balanced within each label."""
+    return S.fold_assignment(split(spark, data_dir).train)
+
+
+# -- metrics over the fixed-rule scores ------------------------------------------------
+
+def rule_scores(spark, data_dir):
+    """Scores from a fixed rule: distinct in-range codes per patient."""
+    c = cohort(spark, data_dir)
+    dx = c.family_features.filter(F.col("family") == "dx").select("patient_id", F.col("name").alias("code"))
+    return M.rule_scores(c.labelled, dx)
+
+
+def _rule_scores(spark, data_dir):
+    return cut_lineage(rule_scores(spark, data_dir))
+
+
+def accuracy(spark, data_dir):
+    """Share of correct rule predictions."""
+    return M.accuracy(_rule_scores(spark, data_dir))
+
+
+def error_rate(spark, data_dir):
+    """Share of wrong rule predictions."""
+    return M.error_rate(_rule_scores(spark, data_dir))
+
+
+def confusion_matrix(spark, data_dir):
+    """Actual against predicted counts of the rule."""
+    return M.confusion_matrix(_rule_scores(spark, data_dir))
+
+
+def auroc(spark, data_dir):
+    """AUROC of the rule, from predictions and from scores."""
+    return M.auroc(_rule_scores(spark, data_dir))
+
+
+def roc_curve(spark, data_dir):
+    """ROC points of the rule's scores."""
+    return M.roc_curve(_rule_scores(spark, data_dir))
+
+
+def evaluation_report(spark, data_dir):
+    """Accuracy, confusion counts and AUROC of the rule as model `rule`, split `all`."""
+    scored = _rule_scores(spark, data_dir).withColumn("model", F.lit("rule")).withColumn("split", F.lit("all"))
+    return M.evaluation_report(scored, ["model", "split"])

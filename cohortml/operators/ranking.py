@@ -9,7 +9,7 @@ Only one count per partition reaches the driver, so the driver sees at most
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortml.session import cut_lineage
@@ -50,3 +50,40 @@ def dense_index(
     offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col("_part") + 1)
     ranked = ranged.withColumn(index_col, (offset + F.col("_pos")).cast("long"))
     return ranked.drop("_part", "_pos"), total
+
+
+def running_totals(
+    df: DataFrame,
+    groups: list[str],
+    order: list[Column],
+    sums: list[str],
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``cum_<c>`` = sum of ``c`` over rows of the same group up to and including this one.
+
+    Rows are ordered by ``order`` inside each group, which must be a total order. The rows
+    are range-partitioned on (groups, order); a window inside each range partition gives
+    local sums and a small table of per-partition totals gives each partition's carry, so
+    no group, however large, has to fit in one task.
+    """
+    spark = df.sparkSession
+    if partitions is None:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(g) for g in groups]
+    ranged = cut_lineage(
+        df.repartitionByRange(partitions, *keys, *order).withColumn("_part", F.spark_partition_id())
+    )
+    local_w = Window.partitionBy("_part", *groups).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    local = ranged.select("*", *[F.sum(c).over(local_w).alias(f"_local_{c}") for c in sums])
+    carry_w = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_part", *groups).agg(*[F.sum(c).alias(f"_total_{c}") for c in sums])
+    carries = totals.select(
+        "_part", *groups, *[F.coalesce(F.sum(f"_total_{c}").over(carry_w), F.lit(0)).alias(f"_carry_{c}") for c in sums]
+    )
+    joined = local.join(carries, ["_part", *groups], "left")
+    return joined.select(
+        *[F.col(c) for c in df.columns],
+        *[(F.col(f"_local_{c}") + F.col(f"_carry_{c}")).alias(f"cum_{c}") for c in sums],
+    )

@@ -369,3 +369,160 @@ DIAGNOSIS_HISTORY_FEATURES = _with(
 SELECT f.patient_id, s.label, 'dx:' || f.name AS feature, f.value
 FROM fam f JOIN status s USING (patient_id) WHERE f.family = 'dx'""",
 )
+
+# -- splits ----------------------------------------------------------------------------
+
+_SEED = 7
+
+
+def _split_steps(seed: int = _SEED, test_fraction: float = 0.2) -> str:
+    return (
+        _COHORT
+        + f""",
+drawn AS (
+  SELECT patient_id, label,
+         CASE WHEN label = 1.0 THEN {_uniform('patient_id', f'{seed}.holdout')}
+              ELSE {_uniform('patient_id', f'{seed}.control')} END AS u
+  FROM labelled),
+rates0 AS (
+  SELECT count(*) FILTER (WHERE label = 1.0 AND u >= {test_fraction!r}) AS train_cases,
+         count(*) FILTER (WHERE label = 1.0 AND u < {test_fraction!r}) AS test_cases,
+         count(*) FILTER (WHERE label = 0.0) AS controls
+  FROM drawn),
+rates1 AS (
+  SELECT *, CASE WHEN controls > 0 THEN least(1.0, train_cases::DOUBLE / controls) ELSE 0.0 END AS p FROM rates0),
+rates AS (
+  SELECT *, CASE WHEN controls > 0 THEN least(1.0 - p, (test_cases + 1)::DOUBLE / controls) ELSE 0.0 END AS q FROM rates1),
+member AS (
+  SELECT d.patient_id, d.label, d.u,
+         CASE WHEN d.label = 1.0 THEN d.u >= {test_fraction!r} ELSE d.u < r.p END AS in_train,
+         CASE WHEN d.label = 1.0 THEN d.u < {test_fraction!r} ELSE d.u >= r.p END AS in_test_imbalanced,
+         CASE WHEN d.label = 1.0 THEN d.u < {test_fraction!r} ELSE d.u >= r.p AND d.u < r.p + r.q END AS in_test_balanced
+  FROM drawn d, rates r)"""
+    )
+
+
+_SPLITS = _split_steps()
+
+HOLDOUT_CASES = _with(
+    _SPLITS,
+    "SELECT patient_id, CASE WHEN u < 0.2 THEN 'test' ELSE 'train' END AS split FROM drawn WHERE label = 1.0",
+)
+
+BALANCED_TRAIN = _with(_SPLITS, "SELECT patient_id, label FROM member WHERE in_train")
+
+IMBALANCED_TEST = _with(_SPLITS, "SELECT patient_id, label FROM member WHERE in_test_imbalanced")
+
+BALANCED_TEST = _with(_SPLITS, "SELECT patient_id, label FROM member WHERE in_test_balanced")
+
+CLASS_COUNTS = _with(
+    _SPLITS,
+    """
+SELECT s.split, l.label, count(m.patient_id) AS n
+FROM (VALUES ('all'), ('train'), ('test_imbalanced'), ('test_balanced')) s(split)
+CROSS JOIN (VALUES (0.0::DOUBLE), (1.0::DOUBLE)) l(label)
+LEFT JOIN member m ON m.label = l.label AND (
+  s.split = 'all' OR (s.split = 'train' AND m.in_train)
+  OR (s.split = 'test_imbalanced' AND m.in_test_imbalanced)
+  OR (s.split = 'test_balanced' AND m.in_test_balanced))
+GROUP BY s.split, l.label""",
+)
+
+
+def _poisson_case(u: str, upto: int = 12) -> str:
+    whens = " ".join(f"WHEN {u} < {p!r} THEN {k}" for k, p in enumerate(poisson_cdf(1.0, upto)))
+    return f"(CASE {whens} ELSE {upto + 1} END)"
+
+
+BOOTSTRAP_WEIGHTS = _with(
+    _SPLITS,
+    f"""
+SELECT b.bag::INT AS bag, m.patient_id,
+       {_poisson_case(_uniform("CAST(b.bag AS VARCHAR) || ':' || m.patient_id", f'{_SEED}.bag'))}::INT AS weight
+FROM member m CROSS JOIN range(0, 10) b(bag) WHERE m.in_train""",
+)
+
+FOLD_ASSIGNMENT = _with(
+    _SPLITS,
+    f"""
+SELECT patient_id, label,
+       ((row_number() OVER (PARTITION BY label ORDER BY {_uniform('patient_id', f'{_SEED}.fold')}, patient_id) - 1) % 3)::INT AS fold
+FROM member WHERE in_train""",
+)
+
+# -- metrics over the fixed-rule scores ------------------------------------------------
+
+_RULE = (
+    _COHORT
+    + f""",
+rule AS (
+  SELECT l.patient_id, l.label, coalesce(s.score, 0.0) AS score,
+         CASE WHEN coalesce(s.score, 0.0) >= 2 THEN 1.0 ELSE 0.0 END AS prediction
+  FROM labelled l LEFT JOIN (
+    SELECT patient_id, (count(*) FILTER (WHERE {_IN_RANGE.replace('code', 'name')}))::DOUBLE AS score
+    FROM fam WHERE family = 'dx' GROUP BY patient_id) s USING (patient_id)),
+score_counts AS (
+  SELECT score, count(*) FILTER (WHERE label = 1.0) AS pos, count(*) FILTER (WHERE label <> 1.0) AS neg
+  FROM rule GROUP BY score),
+score_cum AS (
+  SELECT *, sum(pos) OVER (ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_pos,
+            sum(neg) OVER (ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_neg,
+            row_number() OVER (ORDER BY score DESC) AS point
+  FROM score_counts),
+area AS (
+  SELECT CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+              THEN sum(neg * (cum_pos - pos + 0.5 * pos)) / (sum(pos) * sum(neg)) END AS auroc_score
+  FROM score_cum),
+cells AS (
+  SELECT count(*) AS n,
+         count(*) FILTER (WHERE label <> 1.0 AND prediction <> 1.0) AS tn,
+         count(*) FILTER (WHERE label <> 1.0 AND prediction = 1.0) AS fp,
+         count(*) FILTER (WHERE label = 1.0 AND prediction <> 1.0) AS fn,
+         count(*) FILTER (WHERE label = 1.0 AND prediction = 1.0) AS tp
+  FROM rule)"""
+)
+
+RULE_SCORES = _with(_RULE, "SELECT patient_id, label, score, prediction FROM rule")
+
+ACCURACY = _with(
+    _RULE, "SELECT count(*) AS n, avg(CASE WHEN label = prediction THEN 1.0 ELSE 0.0 END) AS accuracy FROM rule"
+)
+
+ERROR_RATE = _with(
+    _RULE, "SELECT count(*) AS n, avg(CASE WHEN label <> prediction THEN 1.0 ELSE 0.0 END) AS error_rate FROM rule"
+)
+
+CONFUSION_MATRIX = _with(
+    _RULE,
+    """
+SELECT 0.0::DOUBLE AS actual, 0.0::DOUBLE AS predicted, tn AS n FROM cells
+UNION ALL SELECT 0.0, 1.0, fp FROM cells
+UNION ALL SELECT 1.0, 0.0, fn FROM cells
+UNION ALL SELECT 1.0, 1.0, tp FROM cells""",
+)
+
+_HARD = (
+    "CASE WHEN tp + fn > 0 AND tn + fp > 0 "
+    "THEN 0.5 * (tp::DOUBLE / (tp + fn) + tn::DOUBLE / (tn + fp)) END"
+)
+
+AUROC = _with(_RULE, f"SELECT {_HARD} AS auroc_hard, a.auroc_score FROM cells, area a")
+
+ROC_CURVE = _with(
+    _RULE,
+    """
+SELECT 0 AS point, NULL::DOUBLE AS threshold, 0.0::DOUBLE AS fpr, 0.0::DOUBLE AS tpr
+UNION ALL
+SELECT point::INT, score, cum_neg::DOUBLE / (SELECT sum(neg) FROM score_counts),
+       cum_pos::DOUBLE / (SELECT sum(pos) FROM score_counts) FROM score_cum
+UNION ALL
+SELECT (count(*) + 1)::INT, NULL, 1.0, 1.0 FROM score_counts""",
+)
+
+EVALUATION_REPORT = _with(
+    _RULE,
+    f"""
+SELECT 'rule' AS model, 'all' AS split, n, tn, fp, fn, tp,
+       CASE WHEN n > 0 THEN (tn + tp)::DOUBLE / n END AS accuracy, {_HARD} AS auroc_hard, a.auroc_score
+FROM cells, area a""",
+)
