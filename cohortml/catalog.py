@@ -24,7 +24,11 @@ from cohortml.operators import metrics as M
 from cohortml.operators import quality as Q
 from cohortml.operators import sampling as S
 from cohortml.plans.dataset import Cohort, CohortSpec, quarantine_times
+from cohortml.ml import bagged as BG
+from cohortml.ml import forest as RF
+from cohortml.ml import logistic as LR
 from cohortml.plans import dataset as D
+from cohortml.plans import experiments as E
 from cohortml.session import cut_lineage, job_folder
 from cohortml.sources import extracts as X
 
@@ -351,3 +355,122 @@ def evaluation_report(spark, data_dir):
     """Accuracy, confusion counts and AUROC of the rule as model `rule`, split `all`."""
     scored = _rule_scores(spark, data_dir).withColumn("model", F.lit("rule")).withColumn("split", F.lit("all"))
     return M.evaluation_report(scored, ["model", "split"])
+
+
+# -- models ----------------------------------------------------------------------------
+
+def _experiment(spark, data_dir, nobag: bool = False) -> E.Experiment:
+    c = cohort(spark, data_dir)
+    return E.Experiment(cut_lineage(c.labelled), c.vocabulary_size, nobag=nobag)
+
+
+def logistic_regression(spark, data_dir):
+    """Coefficients of logistic regression on the balanced training set."""
+    c = cohort(spark, data_dir)
+    s = S.Split(cut_lineage(c.labelled))
+    model = LR.fit_logistic(LR.with_features(s.train), reg_param=0.1, max_iter=10)
+    return LR.coefficient_table(model, c.vocabulary)
+
+
+def _bagged(spark, data_dir):
+    """The bagged ensemble fitted with its defaults, saved and reloaded."""
+    c = cohort(spark, data_dir)
+    s = S.Split(cut_lineage(c.labelled))
+    model = BG.fit_bagged(cut_lineage(s.train), c.vocabulary_size)
+    path = job_folder(spark, "bagged_lr_fit", _run_key(data_dir))
+    model.save(path)
+    return c, BG.BaggedLogisticModel.load(spark, path)
+
+
+def bagged_lr_fit(spark, data_dir):
+    """Member coefficients of the bagged logistic ensemble (after a save and reload)."""
+    c, model = _bagged(spark, data_dir)
+    return BG.member_coefficients(model, c.vocabulary)
+
+
+def bagged_mean_margin(spark, data_dir):
+    """Labelled patients scored by the ensemble's mean margin."""
+    c, model = _bagged(spark, data_dir)
+    return model.score(c.labelled, "margin")
+
+
+def bagged_mean_probability(spark, data_dir):
+    """Labelled patients scored by the ensemble's mean probability."""
+    c, model = _bagged(spark, data_dir)
+    return model.score(c.labelled, "probability")
+
+
+def bagged_vote(spark, data_dir):
+    """Labelled patients scored by the ensemble's majority vote."""
+    c, model = _bagged(spark, data_dir)
+    return model.score(c.labelled, "vote")
+
+
+def _forest(spark, data_dir):
+    """A 3-tree forest on the balanced training set, saved and reloaded."""
+    c = cohort(spark, data_dir)
+    s = S.Split(cut_lineage(c.labelled))
+    model = RF.fit_forest(s.train, num_trees=3, seed=RF.FOREST_SEED)
+    path = job_folder(spark, "random_forest_fit", _run_key(data_dir))
+    model.write().overwrite().save(path)
+    return c, RF.load_forest(path)
+
+
+def random_forest_fit(spark, data_dir):
+    """Depth and node count of each tree of the fitted forest."""
+    _, model = _forest(spark, data_dir)
+    return RF.tree_summary(spark, model)
+
+
+def random_forest_score(spark, data_dir):
+    """Labelled patients scored by the forest's hard vote."""
+    c, model = _forest(spark, data_dir)
+    return RF.score_forest(model, c.labelled, "hard").select("patient_id", "votes", "probability", "prediction")
+
+
+def tune_logistic(spark, data_dir):
+    """Cross-validated AUROC per penalty; the best is chosen."""
+    search = _experiment(spark, data_dir).logistic_search
+    rows = E.tuned_grid_rows(search, ["reg_param", "bag_size"])
+    return spark.createDataFrame(rows, "reg_param double, bag_size int, mean_auroc double, chosen boolean")
+
+
+def tune_forest(spark, data_dir):
+    """Cross-validated AUROC per forest size; the best is chosen."""
+    search = _experiment(spark, data_dir).forest_search
+    rows = E.tuned_grid_rows(search, ["num_trees"])
+    return spark.createDataFrame(rows, "num_trees int, mean_auroc double, chosen boolean")
+
+
+def tuned_experiment(spark, data_dir):
+    """Metrics of the tuned logistic model and forest on train and test."""
+    return _experiment(spark, data_dir).report()
+
+
+def predictions_with_labels(spark, data_dir):
+    """Scores of the tuned models on train and test, with labels."""
+    return _experiment(spark, data_dir).predictions()
+
+
+def _baseline(spark, data_dir) -> E.Baseline:
+    return E.Baseline(cut_lineage(cohort(spark, data_dir).labelled))
+
+
+def baseline_logistic(spark, data_dir):
+    """Untuned logistic regression scored on the balanced test set."""
+    return _baseline(spark, data_dir).logistic()
+
+
+def baseline_forests(spark, data_dir):
+    """Untuned forests of 3 and 9 trees on the balanced test set."""
+    return _baseline(spark, data_dir).forests()
+
+
+def baseline_experiment(spark, data_dir):
+    """Test error of the three untuned models."""
+    return _baseline(spark, data_dir).errors()
+
+
+def family_ablation(spark, data_dir):
+    """Logistic regression per feature family and on all."""
+    return E.family_ablation(cohort(spark, data_dir))
