@@ -27,7 +27,9 @@ from cohortml.plans.dataset import Cohort, CohortSpec, quarantine_times
 from cohortml.ml import bagged as BG
 from cohortml.ml import forest as RF
 from cohortml.ml import logistic as LR
+from cohortml.plans import attrition as AT
 from cohortml.plans import dataset as D
+from cohortml.plans import ingest as IN
 from cohortml.plans import experiments as E
 from cohortml.session import cut_lineage, job_folder
 from cohortml.sources import extracts as X
@@ -474,3 +476,16 @@ def baseline_experiment(spark, data_dir):
 def family_ablation(spark, data_dir):
     """Logistic regression per feature family and on all."""
     return E.family_ablation(cohort(spark, data_dir))
+
+
+# -- write jobs ------------------------------------------------------------------------
+
+def ingest_extracts(spark, data_dir):
+    """Typed and quarantined tables per source, and their row counts."""
+    out = job_folder(spark, "ingest_extracts", _run_key(data_dir))
+    return IN.ingest_extracts(spark, X.read_extracts(spark, data_dir), out)
+
+
+def cohort_attrition(spark, data_dir):
+    """Cohort sizes per stage for each outpatient setting and gap."""
+    return AT.cohort_attrition(cohort(spark, data_dir))

@@ -49,6 +49,17 @@ class Cohort:
     def from_folder(cls, spark: SparkSession, data_dir: str, spec: CohortSpec | None = None) -> "Cohort":
         return cls(X.read_extracts(spark, data_dir), spec or CohortSpec())
 
+    def sharing(self, spec: CohortSpec, **loaded: DataFrame) -> "Cohort":
+        """A cohort with other parameters that reuses already-loaded stages.
+
+        ``loaded`` names stages (``encounters``, ``codes``, ``medications``, ``labs``,
+        ``vitals``) whose DataFrames are taken as they are instead of being rebuilt.
+        """
+        other = Cohort(self.raw, spec, self.allowlist)
+        for name, frame in loaded.items():
+            other.__dict__[name] = frame
+        return other
+
     @property
     def spark(self) -> SparkSession:
         return self.raw["encounter"].sparkSession

@@ -141,7 +141,7 @@ events AS (
   UNION ALL SELECT 'vital', patient_id, ts, NULL, bmi FROM vitals WHERE ts IS NOT NULL),
 censored AS (
   SELECT e.* FROM events e LEFT JOIN status s ON e.patient_id = s.patient_id
-  WHERE s.index_ts IS NULL OR epoch_us(e.ts) < epoch_us(s.index_ts) - {gap_ms} * 1000),
+  WHERE s.index_ts IS NULL OR epoch_us(e.ts) < epoch_us(s.index_ts) - {gap_ms}::BIGINT * 1000),
 fam AS (
   SELECT source AS family, patient_id, name,
          CASE WHEN source IN ('dx', 'med') THEN count(*)::DOUBLE ELSE avg(value) END AS value
@@ -526,3 +526,48 @@ SELECT 'rule' AS model, 'all' AS split, n, tn, fp, fn, tp,
        CASE WHEN n > 0 THEN (tn + tp)::DOUBLE / n END AS accuracy, {_HARD} AS auroc_hard, a.auroc_score
 FROM cells, area a""",
 )
+
+# -- write jobs ------------------------------------------------------------------------
+
+INGEST_EXTRACTS = _with(
+    _REPAIR,
+    f"""
+SELECT 'encounter' AS source, count(*) AS raw_rows, count(*) FILTER (WHERE {_ts('encounter_ts')} IS NOT NULL) AS loaded,
+       count(*) FILTER (WHERE {_ts('encounter_ts')} IS NULL) AS quarantined FROM encounter
+UNION ALL
+SELECT 'outpatient', count(*), count(*) FILTER (WHERE len(f) >= 6 AND {_ts('f[6]')} IS NOT NULL),
+       count(*) FILTER (WHERE len(f) < 6 OR {_ts('f[6]')} IS NULL) FROM op_fields
+UNION ALL
+SELECT 'encounter_dx', count(*), count(*), 0 FROM encounter_dx
+UNION ALL
+SELECT 'medication', count(*), count(*) FILTER (WHERE {_ts('fulfillment_ts')} IS NOT NULL),
+       count(*) FILTER (WHERE {_ts('fulfillment_ts')} IS NULL) FROM medication_fulfillment
+UNION ALL
+SELECT 'lab', count(*), count(*) FILTER (WHERE {_ts('result_ts')} IS NOT NULL),
+       count(*) FILTER (WHERE {_ts('result_ts')} IS NULL) FROM lab_results
+UNION ALL
+SELECT 'vital', count(*), count(*) FILTER (WHERE {_ts('vital_ts')} IS NOT NULL),
+       count(*) FILTER (WHERE {_ts('vital_ts')} IS NULL) FROM vital_sign""",
+)
+
+
+def _attrition_row(with_outpatient: bool, gap_ms: int) -> str:
+    return _with(
+        _cohort(gap_ms, with_outpatient),
+        f"""
+SELECT {str(with_outpatient).lower()} AS with_outpatient, {gap_ms}::BIGINT AS gap_ms,
+       (SELECT count(*) FROM diag) AS diagnoses,
+       (SELECT count(*) FROM status) AS patients,
+       (SELECT count(*) FROM status WHERE label = 1) AS cases,
+       (SELECT count(*) FROM censored WHERE source = 'dx') AS diagnoses_kept,
+       (SELECT count(*) FROM labelled) AS patients_kept,
+       (SELECT count(*) FROM labelled WHERE label = 1.0) AS cases_kept,
+       (SELECT count(*) FROM vocab) AS features""",
+    )
+
+
+COHORT_ATTRITION = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({_attrition_row(w, g)})"
+    for w in (True, False)
+    for g in (31_536_000_000, 1_471_228_928)
+)

@@ -194,19 +194,18 @@ def load_labs(raw: DataFrame, invalid: str = "zero", with_received_at: bool = Fa
 VITAL_MEASURES = ("systolic_bp", "diastolic_bp", "pulse", "respiration", "temperature")
 
 
+def vital_measure_exprs(raw: DataFrame) -> list[Column]:
+    """Unnamed expressions for height_m, weight_kg, the five measurements and bmi."""
+    height = height_metres(numeric_value(at(raw, 3)), at(raw, 4))
+    weight = weight_kg(numeric_value(at(raw, 5)), at(raw, 6))
+    measures = [numeric_value(at(raw, 7 + i)) for i in range(len(VITAL_MEASURES))]
+    return [height, weight, *measures, body_mass_index(height, weight)]
+
+
 def vital_measures(raw: DataFrame) -> list[Column]:
     """Typed measurement columns of the vital sign extract (invalid numbers give 0.0)."""
-    h = numeric_value(at(raw, 3))
-    w = numeric_value(at(raw, 5))
-    height = height_metres(h, at(raw, 4))
-    weight = weight_kg(w, at(raw, 6))
-    measures = [numeric_value(at(raw, 7 + i)).alias(name) for i, name in enumerate(VITAL_MEASURES)]
-    return [
-        height.alias("height_m"),
-        weight.alias("weight_kg"),
-        *measures,
-        body_mass_index(height, weight).alias("bmi"),
-    ]
+    names = ["height_m", "weight_kg", *VITAL_MEASURES, "bmi"]
+    return [expr.alias(name) for name, expr in zip(names, vital_measure_exprs(raw))]
 
 
 def load_vitals(raw: DataFrame) -> Loaded:
