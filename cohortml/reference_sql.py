@@ -571,3 +571,18 @@ COHORT_ATTRITION = "\nUNION ALL\n".join(
     for w in (True, False)
     for g in (31_536_000_000, 1_471_228_928)
 )
+
+
+def event_time_sql(column: str) -> str:
+    """DuckDB expression: the UTC timestamp of event time text, NULL when invalid."""
+    return _ts(column)
+
+
+def number_or_zero_sql(column: str) -> str:
+    """DuckDB expression: the number in numeric text, 0.0 when the text is not a number."""
+    return _num0(column)
+
+
+def with_steps(select: str, steps: str = "encounters") -> str:
+    """A query over the shared steps (``encounters`` or ``cohort``) followed by ``select``."""
+    return _with(_ENCOUNTERS if steps == "encounters" else _COHORT, select)
