@@ -31,7 +31,7 @@ from cohortml.plans import attrition as AT
 from cohortml.plans import dataset as D
 from cohortml.plans import ingest as IN
 from cohortml.plans import experiments as E
-from cohortml.session import cut_lineage, job_folder
+from cohortml.session import cut_lineage, job_folder, stable_layout
 from cohortml.sources import extracts as X
 
 DEFAULT = CohortSpec()
@@ -370,7 +370,7 @@ def logistic_regression(spark, data_dir):
     """Coefficients of logistic regression on the balanced training set."""
     c = cohort(spark, data_dir)
     s = S.Split(cut_lineage(c.labelled))
-    model = LR.fit_logistic(LR.with_features(s.train), reg_param=0.1, max_iter=10)
+    model = LR.fit_logistic(LR.with_features(stable_layout(s.train)), reg_param=0.1, max_iter=10)
     return LR.coefficient_table(model, c.vocabulary)
 
 
@@ -378,7 +378,7 @@ def _bagged(spark, data_dir):
     """The bagged ensemble fitted with its defaults, saved and reloaded."""
     c = cohort(spark, data_dir)
     s = S.Split(cut_lineage(c.labelled))
-    model = BG.fit_bagged(cut_lineage(s.train), c.vocabulary_size)
+    model = BG.fit_bagged(stable_layout(s.train), c.vocabulary_size)
     path = job_folder(spark, "bagged_lr_fit", _run_key(data_dir))
     model.save(path)
     return c, BG.BaggedLogisticModel.load(spark, path)
@@ -412,7 +412,7 @@ def _forest(spark, data_dir):
     """A 3-tree forest on the balanced training set, saved and reloaded."""
     c = cohort(spark, data_dir)
     s = S.Split(cut_lineage(c.labelled))
-    model = RF.fit_forest(s.train, num_trees=3, seed=RF.FOREST_SEED)
+    model = RF.fit_forest(stable_layout(s.train), num_trees=3, seed=RF.FOREST_SEED)
     path = job_folder(spark, "random_forest_fit", _run_key(data_dir))
     model.write().overwrite().save(path)
     return c, RF.load_forest(path)

@@ -34,18 +34,20 @@ def event_time(raw: str | Column) -> Column:
     nothing (read as UTC), ``Z`` or an offset ``+HH``, ``+HHMM`` or ``+HH:MM`` (or minus),
     which is honoured in full. Anything else gives null: surrounding spaces, a space for
     ``T``, impossible dates such as 30 February, hour 25 or month 13.
+
+    The shape is checked once with a regular expression; the parts are then cut out by
+    position, which costs far less than extracting regex groups.
     """
     raw = _col(raw)
-    local = F.regexp_extract(raw, EVENT_TIME_SHAPE, 1)
-    offset = F.regexp_extract(raw, EVENT_TIME_SHAPE, 2)
-    digits = F.regexp_replace(offset, ":", "")
+    offset = F.substring(raw, 20, 6)
     normalized_offset = (
         F.when((offset == "") | (offset == "Z"), F.lit("+00:00"))
-        .when(F.length(digits) == 3, F.concat(digits, F.lit(":00")))
-        .otherwise(F.concat(F.substring(digits, 1, 3), F.lit(":"), F.substring(digits, 4, 2)))
+        .when(F.length(offset) == 3, F.concat(offset, F.lit(":00")))
+        .when(F.length(offset) == 5, F.concat(F.substring(offset, 1, 3), F.lit(":"), F.substring(offset, 4, 2)))
+        .otherwise(offset)
     )
     parsed = F.try_to_timestamp(
-        F.concat(local, normalized_offset), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")
+        F.concat(F.substring(raw, 1, 19), normalized_offset), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")
     )
     return F.when(raw.rlike(EVENT_TIME_SHAPE), parsed)
 

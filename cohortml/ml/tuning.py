@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortml.operators.metrics import auroc_by
+from cohortml.session import cut_lineage, stable_layout
 
 # fit(rows, params) returns a scorer: scorer(rows) -> DataFrame with label and score.
 Fitter = Callable[[DataFrame, dict], Callable[[DataFrame], DataFrame]]
@@ -40,7 +41,7 @@ def cross_validate(
     ``data`` holds the training rows; ``folds`` maps ``patient_id`` to ``fold``. A fold
     lacking a class has a null AUROC and is left out of its mean.
     """
-    rows = data.join(folds.select("patient_id", "fold"), "patient_id", "inner")
+    rows = stable_layout(data.join(folds.select("patient_id", "fold"), "patient_id", "inner"))
     jobs = [(g, f) for g in range(len(grid)) for f in range(k)]
 
     def run(job):
@@ -54,6 +55,7 @@ def cross_validate(
     scored = parts[0]
     for p in parts[1:]:
         scored = scored.unionByName(p)
+    scored = cut_lineage(scored)
     means = {
         r["grid"]: r["mean_auroc"]
         for r in auroc_by(scored, ["grid", "fold"], "score").groupBy("grid").agg(F.avg("auroc").alias("mean_auroc")).collect()

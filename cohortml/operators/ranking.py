@@ -9,6 +9,7 @@ Only one count per partition reaches the driver, so the driver sees at most
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,12 +25,15 @@ def dense_index(
     """Add ``index_col`` = 0-based rank of each row in ``order``; also return the row count.
 
     ``order`` must be a total order (ties would be ranked arbitrarily), so callers add a
-    unique tie-break column. The ranked rows are checkpointed in the shared folder before
-    partition counts are taken, so both passes see the same partitioning.
+    unique tie-break column. The input is persisted while range bounds are sampled and
+    the ranked rows are written, so its plan runs once; the ranked rows are checkpointed
+    in the shared folder before partition counts are taken, so both passes see the same
+    partitioning (range bounds come from a sample and could differ between runs).
     """
     spark = df.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     ranged = (
         df.repartitionByRange(partitions, *order)
         .sortWithinPartitions(*order)
@@ -40,6 +44,7 @@ def dense_index(
         )
     )
     ranged = cut_lineage(ranged)
+    df.unpersist()
     counts = {r["_part"]: r["n"] for r in ranged.groupBy("_part").agg(F.count("*").alias("n")).collect()}
     offsets, total = [], 0
     for part in range(max(counts, default=-1) + 1):
@@ -70,9 +75,11 @@ def running_totals(
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in groups]
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
     ranged = cut_lineage(
-        df.repartitionByRange(partitions, *keys, *order).withColumn("_part", F.spark_partition_id())
+        source.repartitionByRange(partitions, *keys, *order).withColumn("_part", F.spark_partition_id())
     )
+    source.unpersist()
     local_w = Window.partitionBy("_part", *groups).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortml.operators import cohort as C
 from cohortml.operators import features as FE
+from cohortml.session import cut_lineage
 from cohortml.sources import extracts as X
 from cohortml.sources.repair import repair_records
 
@@ -144,9 +145,18 @@ class Cohort:
     def features(self) -> DataFrame:
         return FE.feature_table(self.family_features)
 
+    @cached_property
+    def stored_features(self) -> DataFrame:
+        """The feature table checkpointed once: vocabulary and vectors both read it.
+
+        It is aggregated per patient and feature, so it is far smaller than the events
+        it comes from, and reading it twice is cheaper than recomputing it.
+        """
+        return cut_lineage(self.features)
+
     @cached_property
     def _vocabulary(self) -> tuple[DataFrame, int]:
-        return FE.feature_vocabulary(self.features)
+        return FE.feature_vocabulary(self.stored_features)
 
     @property
     def vocabulary(self) -> DataFrame:
@@ -158,7 +168,7 @@ class Cohort:
 
     @cached_property
     def vectors(self) -> DataFrame:
-        return FE.patient_vectors(self.features, self.vocabulary, self.vocabulary_size)
+        return FE.patient_vectors(self.stored_features, self.vocabulary, self.vocabulary_size)
 
     @cached_property
     def labelled(self) -> DataFrame:

@@ -25,7 +25,7 @@ from cohortml.ml.logistic import fit_logistic, score_logistic, with_features
 from cohortml.ml.tuning import Search, cross_validate
 from cohortml.operators.metrics import evaluation_report
 from cohortml.operators.sampling import SEED, Split, fold_assignment
-from cohortml.session import cut_lineage
+from cohortml.session import cut_lineage, stable_layout
 
 LOGISTIC_GRID = [{"reg_param": 0.1, "bag_size": 1}, {"reg_param": 0.01, "bag_size": 1}]
 FOREST_GRID = [{"num_trees": 3}, {"num_trees": 9}]
@@ -50,7 +50,7 @@ class Experiment:
 
     @cached_property
     def train(self) -> DataFrame:
-        return cut_lineage(self.split.train)
+        return stable_layout(self.split.train)
 
     @cached_property
     def folds(self) -> DataFrame:
@@ -147,7 +147,7 @@ class Baseline:
 
     @cached_property
     def train(self) -> DataFrame:
-        return cut_lineage(self.split.train)
+        return stable_layout(self.split.train)
 
     @cached_property
     def test(self) -> DataFrame:
@@ -205,7 +205,7 @@ def family_ablation(cohort, seed: int = SEED, families=("dx", "med", "lab", "vit
         vocab, size = feature_vocabulary(chosen)
         dataset = labelled_dataset(labels, patient_vectors(chosen, vocab, size))
         split = Split(cut_lineage(dataset), seed)
-        model = fit_logistic(with_features(split.train), 0.1, TUNED_MAX_ITER)
+        model = fit_logistic(with_features(stable_layout(split.train)), 0.1, TUNED_MAX_ITER)
         scored = score_logistic(model, split.test_imbalanced).withColumn("family", F.lit(family))
         parts.append(
             evaluation_report(scored, ["family"]).select(

@@ -58,9 +58,31 @@ class Loaded:
     quarantine: DataFrame
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer partitions than the cluster's cores over all of them.
+
+    A small extract stored as one file with one row group is scanned by a single task, so
+    all of its parsing would run on one core. Large extracts span many files and row
+    groups and are returned unchanged, so at scale this adds no shuffle. Column pruning
+    and filters still reach the scan through the round-robin repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+# Extracts whose rows are parsed before their first shuffle, where spreading pays off.
+PARSED_BEFORE_SHUFFLE = ("encounter", "medication_fulfillment", "lab_results", "vital_sign")
+
+
 def read_extracts(spark: SparkSession, data_dir: str, names=EXTRACTS) -> dict[str, DataFrame]:
     """Read the raw extract tables stored as ``<data_dir>/<name>.parquet``."""
-    return {name: spark.read.parquet(f"{data_dir}/{name}.parquet") for name in names}
+    out = {}
+    for name in names:
+        df = spark.read.parquet(f"{data_dir}/{name}.parquet")
+        out[name] = spread(df) if name in PARSED_BEFORE_SHUFFLE else df
+    return out
 
 
 def read_extract_csv(spark: SparkSession, path: str) -> DataFrame:
