@@ -85,13 +85,39 @@ def read_extracts(spark: SparkSession, data_dir: str, names=EXTRACTS) -> dict[st
     return out
 
 
+# Options for extract CSV files: text columns, header skipped, doubled quotes unescaped,
+# white space kept as stored, quoted fields may span lines.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "inferSchema": False,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "multiLine": True,
+}
+
+
 def read_extract_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a raw extract CSV file as all-text columns, header skipped.
 
     Columns keep their file order, so the loaders below can read them by position.
-    Doubled quotes inside quoted fields are unescaped.
+    Unquoted empty fields read as null, quoted empty fields as empty text.
     """
-    return spark.read.csv(path, header=True, escape='"', inferSchema=False)
+    return spark.read.options(**CSV_OPTIONS).csv(path)
+
+
+def table_name_of(path: str) -> str:
+    """The view name for a CSV path: its trailing word without ``.csv``, else the path."""
+    base = path.rstrip("/").rsplit("/", 1)[-1]
+    stem = base[:-4] if base.lower().endswith(".csv") else base
+    return stem if stem.isidentifier() else path
+
+
+def csv_table(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
+    """Read a CSV extract and register it as a temporary view (named after the file)."""
+    df = read_extract_csv(spark, path)
+    df.createOrReplaceTempView(name or table_name_of(path))
+    return df
 
 
 def at(df: DataFrame, position: int) -> Column:
