@@ -379,7 +379,7 @@ def _bagged(spark, data_dir):
     c = cohort(spark, data_dir)
     s = S.Split(cut_lineage(c.labelled))
     model = BG.fit_bagged(stable_layout(s.train), c.vocabulary_size)
-    path = job_folder(spark, "bagged_lr_fit", _run_key(data_dir))
+    path = job_folder(spark, "bagged_lr_fit")
     model.save(path)
     return c, BG.BaggedLogisticModel.load(spark, path)
 
@@ -413,7 +413,7 @@ def _forest(spark, data_dir):
     c = cohort(spark, data_dir)
     s = S.Split(cut_lineage(c.labelled))
     model = RF.fit_forest(stable_layout(s.train), num_trees=3, seed=RF.FOREST_SEED)
-    path = job_folder(spark, "random_forest_fit", _run_key(data_dir))
+    path = job_folder(spark, "random_forest_fit")
     model.write().overwrite().save(path)
     return c, RF.load_forest(path)
 

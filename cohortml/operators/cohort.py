@@ -17,6 +17,8 @@ TARGET_CODE = "428.0"
 RANGE_LOW, RANGE_HIGH = 390.0, 495.0
 DAY_MS = 86_400_000
 GAP_MS = 365 * DAY_MS
+# Index-date tables with up to this many cases (about 60 bytes each) are broadcast.
+BROADCAST_INDEX_LIMIT = 2_000_000
 
 
 def build_diagnoses(encounters: DataFrame, codes: DataFrame) -> DataFrame:
@@ -113,9 +115,10 @@ def censor_events(events: DataFrame, index: DataFrame, gap_ms: int = GAP_MS) ->
     """Keep events strictly earlier than index_ts minus the gap; controls keep all.
 
     ``index`` has ``patient_id, index_ts`` for cases only. It grows with the number of
-    patients, so no broadcast is forced: adaptive execution turns the join into a
-    broadcast when the index table is measured to be small, and splits skewed patients
-    (one patient may hold a large share of the lab rows) when it is not.
+    patients, so the caller decides on a broadcast from its counted size; otherwise
+    adaptive execution turns the join into a broadcast when the index table is measured
+    to be small, and splits skewed patients (one patient may hold a large share of the
+    lab rows) when it is not.
     """
     joined = events.join(index.select("patient_id", "index_ts"), "patient_id", "left")
     cutoff_us = F.unix_micros("index_ts") - F.lit(int(gap_ms) * 1000)

@@ -72,10 +72,12 @@ class Cohort:
 
     @cached_property
     def encounters(self) -> DataFrame:
+        """Typed encounters, checkpointed once: diagnoses and index dates both read them,
+        and recomputing would parse the extract and repair outpatient records twice."""
         inpatient = X.load_encounters(self.raw["encounter"]).rows
         if not self.spec.with_outpatient:
-            return inpatient
-        return inpatient.unionByName(X.load_outpatient(self.outpatient_records).rows)
+            return cut_lineage(inpatient)
+        return cut_lineage(inpatient.unionByName(X.load_outpatient(self.outpatient_records).rows))
 
     @cached_property
     def codes(self) -> DataFrame:
@@ -111,8 +113,27 @@ class Cohort:
         return self.status.select("patient_id", "label")
 
     @cached_property
+    def _index(self) -> tuple[DataFrame, int]:
+        index = cut_lineage(C.index_dates(self.diagnoses, self.spec.target))
+        return index, index.count()
+
+    @property
     def index_dates(self) -> DataFrame:
-        return C.index_dates(self.diagnoses, self.spec.target)
+        return self._index[0]
+
+    @cached_property
+    def censored(self) -> DataFrame:
+        """Events kept after censoring.
+
+        Index dates hold one row per case. When their counted size is under the limit they
+        are broadcast, so the events are filtered where they are read and are never
+        shuffled for this join; above it the join is a shuffle join, where adaptive
+        execution splits skewed patients.
+        """
+        index, cases = self._index
+        if cases <= C.BROADCAST_INDEX_LIMIT:
+            index = F.broadcast(index)
+        return C.censor_events(self.events, index, self.spec.gap_ms)
 
     @cached_property
     def events(self) -> DataFrame:
@@ -129,10 +150,6 @@ class Cohort:
             out = out.unionByName(p)
         return out
 
-    @cached_property
-    def censored(self) -> DataFrame:
-        return C.censor_events(self.events, self.index_dates, self.spec.gap_ms)
-
     # -- features --------------------------------------------------------------------
     @cached_property
     def family_features(self) -> DataFrame:

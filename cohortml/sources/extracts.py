@@ -125,10 +125,20 @@ def at(df: DataFrame, position: int) -> Column:
     return F.col(f"`{df.columns[position]}`")
 
 
+def parsed_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
+    """``df`` with ``name`` = ``expr``, evaluated once per row even when filtered on.
+
+    A filter on a projected column is pushed below the projection with the expression
+    copied into it, so an expensive parse would run twice per row. Producing the value
+    from a one-element generator keeps the filter above it.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def _split_on_time(raw: DataFrame, time_pos: int, typed: list[Column]) -> Loaded:
-    ts = event_time(at(raw, time_pos))
-    rows = raw.select(*typed, ts.alias("ts"), ts.isNull().alias("_bad")).filter(~F.col("_bad"))
-    return Loaded(rows.drop("_bad"), time_quarantine(raw, time_pos))
+    timed = parsed_once(raw, event_time(at(raw, time_pos)), "_ts")
+    rows = timed.filter(F.col("_ts").isNotNull()).select(*typed, F.col("_ts").alias("ts"))
+    return Loaded(rows, time_quarantine(raw, time_pos))
 
 
 def time_quarantine(raw: DataFrame, time_pos: int) -> DataFrame:
@@ -167,12 +177,16 @@ def load_outpatient(records: DataFrame) -> Loaded:
     complete = F.size("fields") >= 6
     raw_ts = F.when(complete, F.get("fields", 5))
     ts = event_time(raw_ts)
-    typed = fielded.select(
-        F.get("fields", 1).alias("encounter_id"),
-        F.get("fields", 2).alias("patient_id"),
-        ts.alias("ts"),
-        F.lit(True).alias("outpatient"),
-    ).filter(F.col("ts").isNotNull())
+    typed = (
+        parsed_once(fielded, ts, "ts")
+        .filter(F.col("ts").isNotNull())
+        .select(
+            F.get("fields", 1).alias("encounter_id"),
+            F.get("fields", 2).alias("patient_id"),
+            "ts",
+            F.lit(True).alias("outpatient"),
+        )
+    )
     quarantine = fielded.filter(ts.isNull()).select(
         "line_id",
         "file_name",

@@ -6,6 +6,8 @@ import pytest
 
 from cohortml import catalog
 from cohortml.ml.bagged import BaggedLogisticModel
+from cohortml.operators.cohort import index_dates
+from cohortml.plans.dataset import Cohort
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -38,6 +40,12 @@ def test_lab_scan_reads_only_needed_columns(spark, small_dir):
 
 
 def test_code_filter_reaches_the_scan(spark, small_dir):
-    plan = plan_of(catalog.index_dates(spark, small_dir))
+    plan = plan_of(index_dates(Cohort.from_folder(spark, small_dir).diagnoses))
     dx_scans = [line for line in plan.splitlines() if "encounter_dx" in line and "PushedFilters" in line]
     assert any("428.0" in line for line in dx_scans), plan
+
+
+def test_censoring_does_not_shuffle_events(spark, small_dir):
+    plan = plan_of(catalog.censor_events(spark, small_dir))
+    assert "BroadcastHashJoin" in plan and "LeftOuter" in plan
+    assert "SortMergeJoin" not in plan, plan
