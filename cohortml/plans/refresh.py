@@ -4,8 +4,8 @@ A batch can change any patient it touches: new events add features, and a new ``
 diagnosis can turn a control into a case or move an index date earlier, which removes
 features. So each batch:
 
-1. types its rows and writes them to a typed store, under ``batch_id=<n>`` and a hash
-   bucket of the patient (of the encounter, for diagnosis codes). Rewriting a batch
+1. types its rows and writes them to a typed store under ``batch_id=<n>``, clustered by a
+   hash bucket of the patient (of the encounter, for diagnosis codes). Rewriting a batch
    replaces its own folder, so applying a batch twice changes nothing;
 2. finds the affected patients: those named by the batch's encounters, medications,
    labs and vital signs, plus the patients of any stored encounter that a new diagnosis
@@ -93,10 +93,21 @@ class FeatureStore:
                 parts[name] = load(batch[source]).withColumn("bucket", bucket_of("patient_id", self.buckets))
         return parts
 
-    def _write_batch(self, batch_id: int, typed: dict[str, DataFrame]) -> None:
+    def _write_batch(self, batch_id: int, typed: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write the batch's typed rows clustered by bucket and return them read back.
+
+        Files hold contiguous bucket ranges, sorted, so a ``bucket IN (...)`` filter skips
+        the row groups of other buckets by their statistics without a directory (and a
+        small file) per bucket and batch.
+        """
+        written = {}
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         for name, df in typed.items():
             key = "enc_bucket" if name == "codes" else "bucket"
-            df.write.mode("overwrite").partitionBy(key).parquet(f"{self._typed_path(name)}/batch_id={batch_id}")
+            path = f"{self._typed_path(name)}/batch_id={batch_id}"
+            df.repartitionByRange(partitions, key).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
+            written[name] = self.spark.read.parquet(path)
+        return written
 
     # -- step 2 ------------------------------------------------------------------------
     def _affected(self, typed: dict[str, DataFrame]) -> DataFrame:
@@ -164,7 +175,8 @@ class FeatureStore:
             merged = merged.unionByName(p)
         merged = cut_lineage(merged)
         (
-            merged.write.mode("overwrite")
+            merged.repartition("bucket")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket")
             .parquet(self.features_path)
@@ -173,8 +185,7 @@ class FeatureStore:
     # -- public ------------------------------------------------------------------------
     def apply(self, batch_id: int, batch: dict[str, DataFrame]) -> None:
         """Merge one batch of raw extract rows (keyed by extract table name)."""
-        typed = {k: cut_lineage(v) for k, v in self._type_batch(batch).items()}
-        self._write_batch(batch_id, typed)
+        typed = self._write_batch(batch_id, self._type_batch(batch))
         affected = cut_lineage(self._affected(typed))
         buckets = sorted(
             r["b"] for r in affected.select(bucket_of("patient_id", self.buckets).alias("b")).distinct().collect()
