@@ -87,3 +87,17 @@ def test_tuning_picks_one_point(spark, planted):
         assert r.tn + r.fp + r.fn + r.tp == r.n
         assert r.accuracy == pytest.approx((r.tn + r.tp) / r.n)
     assert report[("logistic", "test")].auroc_score > 0.9
+
+
+def test_feature_stage_passes_vectors_through(spark, planted, scratch_dir):
+    from pyspark.ml import Pipeline, PipelineModel
+
+    from cohortml.ml.stages import FeatureStage
+
+    data = with_features(planted).withColumnRenamed("features", "vector")
+    pipeline = Pipeline(stages=[FeatureStage(numFeatures=10)]).fit(data)
+    out = pipeline.transform(data)
+    assert out.filter(F.col("vector") != F.col("features")).count() == 0
+    pipeline.write().overwrite().save(f"{scratch_dir}/stage")
+    again = PipelineModel.load(f"{scratch_dir}/stage")
+    assert again.stages[0].getOrDefault("numFeatures") == 10
