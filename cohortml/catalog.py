@@ -159,8 +159,7 @@ def censor_events(spark, data_dir):
 
 def source_counts(spark, data_dir):
     """Rows per event source before and after censoring."""
-    c = cohort(spark, data_dir)
-    return Q.source_counts(c.events, c.censored)
+    return Q.source_counts(cohort(spark, data_dir).marked)
 
 
 def history_length_profile(spark, data_dir):

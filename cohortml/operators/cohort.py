@@ -120,10 +120,15 @@ def censor_events(events: DataFrame, index: DataFrame, gap_ms: int = GAP_MS) ->
     to be small, and splits skewed patients (one patient may hold a large share of the
     lab rows) when it is not.
     """
+    return mark_censored(events, index, gap_ms).filter(F.col("kept")).drop("kept")
+
+
+def mark_censored(events: DataFrame, index: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
+    """``events`` with ``kept``: whether censoring keeps the event (see ``censor_events``)."""
     joined = events.join(index.select("patient_id", "index_ts"), "patient_id", "left")
     cutoff_us = F.unix_micros("index_ts") - F.lit(int(gap_ms) * 1000)
     keep = F.col("index_ts").isNull() | (F.unix_micros("ts") < cutoff_us)
-    return joined.filter(keep).drop("index_ts")
+    return joined.withColumn("kept", keep).drop("index_ts")
 
 
 def labelled_dataset(labels: DataFrame, vectors: DataFrame) -> DataFrame:

@@ -41,12 +41,13 @@ def unit_profile(vitals_raw: DataFrame) -> DataFrame:
     return counts.withColumn("recognized", F.coalesce(recognized, F.lit(False)))
 
 
-def source_counts(events: DataFrame, censored: DataFrame) -> DataFrame:
-    """Rows per event source before and after censoring."""
-    before = events.groupBy("source").agg(F.count("*").cast("bigint").alias("before"))
-    after = censored.groupBy("source").agg(F.count("*").cast("bigint").alias("after"))
-    return before.join(after, "source", "left").select(
-        "source", "before", F.coalesce("after", F.lit(0)).cast("bigint").alias("after")
+def source_counts(marked: DataFrame) -> DataFrame:
+    """Rows per event source before and after censoring, in one pass over the events.
+
+    ``marked`` holds every event with ``kept`` (see ``cohort.mark_censored``).
+    """
+    return marked.groupBy("source").agg(
+        F.count("*").cast("bigint").alias("before"), F.count_if("kept").cast("bigint").alias("after")
     )
 
 

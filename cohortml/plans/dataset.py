@@ -122,18 +122,23 @@ class Cohort:
         return self._index[0]
 
     @cached_property
-    def censored(self) -> DataFrame:
-        """Events kept after censoring.
+    def marked(self) -> DataFrame:
+        """Every event with ``kept``, whether censoring keeps it.
 
         Index dates hold one row per case. When their counted size is under the limit they
-        are broadcast, so the events are filtered where they are read and are never
-        shuffled for this join; above it the join is a shuffle join, where adaptive
-        execution splits skewed patients.
+        are broadcast, so the events are marked where they are read and are never shuffled
+        for this join; above it the join is a shuffle join, where adaptive execution
+        splits skewed patients.
         """
         index, cases = self._index
         if cases <= C.BROADCAST_INDEX_LIMIT:
             index = F.broadcast(index)
-        return C.censor_events(self.events, index, self.spec.gap_ms)
+        return C.mark_censored(self.events, index, self.spec.gap_ms)
+
+    @cached_property
+    def censored(self) -> DataFrame:
+        """Events kept after censoring."""
+        return self.marked.filter(F.col("kept")).drop("kept")
 
     @cached_property
     def events(self) -> DataFrame:
