@@ -71,3 +71,18 @@ def test_folds_balanced_within_label(labelled):
     for label in (0.0, 1.0):
         ns = [r["count"] for r in sizes if r.label == label]
         assert len(ns) == 3 and max(ns) - min(ns) <= 1
+
+
+def test_approximate_counts_within_error(spark, small_dir):
+    from cohortml import catalog
+
+    exact = catalog.cohort_profile(spark, small_dir).first()
+    approx = catalog.approx_cohort_profile(spark, small_dir).first()
+    assert approx.in_range_diagnoses == exact.in_range_diagnoses
+    for name in ("in_range_patients", "all_patients"):
+        assert abs(approx[name] - exact[name]) <= 0.05 * exact[name]
+    in_range = Cohort.from_folder(spark, small_dir).in_range
+    truth = {r.code: r.p for r in in_range.groupBy("code").agg(F.countDistinct("patient_id").alias("p")).collect()}
+    for r in catalog.approx_code_patients(spark, small_dir).collect():
+        allowed = 1 if truth[r.code] < 20 else 0.05 * truth[r.code]
+        assert abs(r.patients - truth[r.code]) <= allowed
