@@ -17,8 +17,8 @@ from cohortml.operators.ranking import dense_index, running_totals
 from cohortml.sources.extracts import load_encounters, read_extract_csv
 from cohortml.sources.repair import repair_records
 
-# Published confusion matrices (TN, FP, FN, TP) with their accuracy and AUROC.
-PUBLISHED = [
+# Confusion matrices (TN, FP, FN, TP) with their accuracy and AUROC to six decimals.
+KNOWN = [
     (3723, 2, 88, 57, 0.976744, 0.696283),
     (5854, 2, 175, 70, 0.970988, 0.642686),
     (3881, 2, 19, 161, 0.994831, 0.946965),
@@ -154,8 +154,8 @@ def _expanded(spark, tn, fp, fn, tp):
     return spark.createDataFrame(rows, "label double, prediction double").withColumn("score", F.col("prediction"))
 
 
-@pytest.mark.parametrize("tn, fp, fn, tp, acc, area", PUBLISHED[6:9])
-def test_published_matrices(spark, tn, fp, fn, tp, acc, area):
+@pytest.mark.parametrize("tn, fp, fn, tp, acc, area", KNOWN[6:9])
+def test_known_matrices(spark, tn, fp, fn, tp, acc, area):
     scored = _expanded(spark, tn, fp, fn, tp)
     a = M.accuracy(scored).first()
     assert a.n == tn + fp + fn + tp and round(a.accuracy, 6) == acc
@@ -165,13 +165,13 @@ def test_published_matrices(spark, tn, fp, fn, tp, acc, area):
     assert cells == {(0.0, 0.0): tn, (0.0, 1.0): fp, (1.0, 0.0): fn, (1.0, 1.0): tp}
 
 
-def test_all_published_matrices_in_one_report(spark):
+def test_all_known_matrices_in_one_report(spark):
     parts = None
-    for i, (tn, fp, fn, tp, _, _) in enumerate(PUBLISHED):
+    for i, (tn, fp, fn, tp, _, _) in enumerate(KNOWN):
         df = _expanded(spark, tn, fp, fn, tp).withColumn("model", F.lit(str(i))).withColumn("split", F.lit("x"))
         parts = df if parts is None else parts.unionByName(df)
     report = {r.model: r for r in M.evaluation_report(parts, ["model", "split"]).collect()}
-    for i, (tn, fp, fn, tp, acc, area) in enumerate(PUBLISHED):
+    for i, (tn, fp, fn, tp, acc, area) in enumerate(KNOWN):
         r = report[str(i)]
         assert (r.tn, r.fp, r.fn, r.tp) == (tn, fp, fn, tp)
         assert round(r.accuracy, 6) == acc and round(r.auroc_hard, 6) == area
