@@ -34,7 +34,9 @@ def cohort_attrition(base: Cohort, gaps_ms=GAPS_MS, outpatient=(True, False)) ->
     for with_outpatient in outpatient:
         enc = encounters if with_outpatient else encounters.filter(~F.col("outpatient"))
         for gap in gaps_ms:
-            c = base.sharing(spec.but(with_outpatient=with_outpatient, gap_ms=gap), encounters=enc, **shared)
+            c = base.sharing(
+                spec.but(with_outpatient=with_outpatient, gap_ms=gap), encounters=enc, stored_encounters=enc, **shared
+            )
             diag = c.diagnoses.agg(F.count("*").alias("n")).first()["n"]
             status = c.status.agg(F.count("*").alias("p"), F.sum("label").alias("c")).first()
             kept = c.censored.filter(F.col("source") == "dx").agg(F.count("*").alias("n")).first()["n"]

@@ -53,8 +53,9 @@ class Cohort:
     def sharing(self, spec: CohortSpec, **loaded: DataFrame) -> "Cohort":
         """A cohort with other parameters that reuses already-loaded stages.
 
-        ``loaded`` names stages (``encounters``, ``codes``, ``medications``, ``labs``,
-        ``vitals``) whose DataFrames are taken as they are instead of being rebuilt.
+        ``loaded`` names stages (``encounters``, ``stored_encounters``, ``codes``,
+        ``medications``, ``labs``, ``vitals``) whose DataFrames are taken as they are
+        instead of being rebuilt.
         """
         other = Cohort(self.raw, spec, self.allowlist)
         for name, frame in loaded.items():
@@ -72,12 +73,17 @@ class Cohort:
 
     @cached_property
     def encounters(self) -> DataFrame:
-        """Typed encounters, checkpointed once: diagnoses and index dates both read them,
-        and recomputing would parse the extract and repair outpatient records twice."""
         inpatient = X.load_encounters(self.raw["encounter"]).rows
         if not self.spec.with_outpatient:
-            return cut_lineage(inpatient)
-        return cut_lineage(inpatient.unionByName(X.load_outpatient(self.outpatient_records).rows))
+            return inpatient
+        return inpatient.unionByName(X.load_outpatient(self.outpatient_records).rows)
+
+    @cached_property
+    def stored_encounters(self) -> DataFrame:
+        """Typed encounters checkpointed once for the labelling and censoring path, which
+        reads them for labels, index dates and diagnosis events; recomputing would parse
+        the extract and repair outpatient records each time."""
+        return cut_lineage(self.encounters)
 
     @cached_property
     def codes(self) -> DataFrame:
@@ -98,15 +104,21 @@ class Cohort:
     # -- cohort ----------------------------------------------------------------------
     @cached_property
     def diagnoses(self) -> DataFrame:
+        """Diagnoses for single-pass reports (profiles, code counts)."""
         return C.build_diagnoses(self.encounters, self.codes)
 
+    @cached_property
+    def shared_diagnoses(self) -> DataFrame:
+        """Diagnoses read by several stages (labels, index dates, diagnosis events)."""
+        return C.build_diagnoses(self.stored_encounters, self.codes)
+
     @cached_property
     def in_range(self) -> DataFrame:
         return C.filter_code_range(self.diagnoses, self.spec.range_low, self.spec.range_high)
 
     @cached_property
     def status(self) -> DataFrame:
-        return C.patient_status(self.diagnoses, self.spec.target)
+        return C.patient_status(self.shared_diagnoses, self.spec.target)
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -114,7 +126,7 @@ class Cohort:
 
     @cached_property
     def _index(self) -> tuple[DataFrame, int]:
-        index = cut_lineage(C.index_dates(self.diagnoses, self.spec.target))
+        index = cut_lineage(C.index_dates(self.shared_diagnoses, self.spec.target))
         return index, index.count()
 
     @property
@@ -144,7 +156,7 @@ class Cohort:
     def events(self) -> DataFrame:
         """Uncensored events of the selected families."""
         parts = {
-            "dx": lambda: FE.diagnosis_events(self.diagnoses),
+            "dx": lambda: FE.diagnosis_events(self.shared_diagnoses),
             "med": lambda: FE.medication_events(self.medications),
             "lab": lambda: FE.lab_events(self.labs),
             "vital": lambda: FE.vital_events(self.vitals),
