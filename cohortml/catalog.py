@@ -488,3 +488,8 @@ def ingest_extracts(spark, data_dir):
 def cohort_attrition(spark, data_dir):
     """Cohort sizes per stage for each outpatient setting and gap."""
     return AT.cohort_attrition(cohort(spark, data_dir))
+
+
+def tuned_experiment_nobag(spark, data_dir):
+    """The tuned experiment with plain logistic regression in place of the bagged ensemble."""
+    return _experiment(spark, data_dir, nobag=True).report()
