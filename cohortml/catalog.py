@@ -493,3 +493,17 @@ def cohort_attrition(spark, data_dir):
 def tuned_experiment_nobag(spark, data_dir):
     """The tuned experiment with plain logistic regression in place of the bagged ensemble."""
     return _experiment(spark, data_dir, nobag=True).report()
+
+
+def forest_vote_comparison(spark, data_dir):
+    """Per labelled patient: the forest's hard majority vote beside its averaged-probability vote."""
+    c, model = _forest(spark, data_dir)
+    hard = RF.score_forest(model, c.labelled, "hard").select(
+        "patient_id", "label", "votes", F.col("prediction").alias("hard_prediction")
+    )
+    soft = RF.score_forest(model, c.labelled, "soft").select(
+        "patient_id", F.col("probability").alias("soft_probability"), F.col("prediction").alias("soft_prediction")
+    )
+    return hard.join(soft, "patient_id").withColumn(
+        "differs", F.col("hard_prediction") != F.col("soft_prediction")
+    )

@@ -101,3 +101,15 @@ def test_feature_stage_passes_vectors_through(spark, planted, scratch_dir):
     pipeline.write().overwrite().save(f"{scratch_dir}/stage")
     again = PipelineModel.load(f"{scratch_dir}/stage")
     assert again.stages[0].getOrDefault("numFeatures") == 10
+
+
+def test_forest_vote_comparison_laws(spark, small_dir):
+    from cohortml import catalog
+
+    rows = catalog.forest_vote_comparison(spark, small_dir).collect()
+    labelled = catalog.labelled_dataset(spark, small_dir).count()
+    assert len(rows) == labelled == len({r.patient_id for r in rows})
+    for r in rows:
+        assert r.hard_prediction == (1.0 if r.votes * 2 > 3 else 0.0)
+        assert r.soft_prediction == (1.0 if r.soft_probability > 0.5 else 0.0)
+        assert r.differs == (r.hard_prediction != r.soft_prediction)
