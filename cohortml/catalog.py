@@ -507,3 +507,9 @@ def forest_vote_comparison(spark, data_dir):
     return hard.join(soft, "patient_id").withColumn(
         "differs", F.col("hard_prediction") != F.col("soft_prediction")
     )
+
+
+def bagged_member_agreement(spark, data_dir):
+    """Per labelled patient: the three combiners' decisions and how many members agree with each."""
+    c, model = _bagged(spark, data_dir)
+    return model.agreement(c.labelled)

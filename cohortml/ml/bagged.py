@@ -101,6 +101,41 @@ class BaggedLogisticModel:
             F.when(votes * 2 > self.members, 1.0).otherwise(0.0).alias("prediction"),
         )
 
+    def agreement(self, dataset: DataFrame) -> DataFrame:
+        """Per patient: each combiner's decision and how many members agree with it.
+
+        ``patient_id, members, by_margin, by_probability, by_vote`` and, for each decision,
+        the count of members whose own prediction matches it.
+        """
+        m = self.margins(dataset)
+        n = float(self.members)
+        t = self.threshold
+        own = F.transform("margins", lambda x: F.when(sigmoid(x) > t, 1.0).otherwise(0.0))
+        mean_margin = F.aggregate("margins", F.lit(0.0), lambda a, x: a + x) / n
+        mean_prob = F.aggregate("margins", F.lit(0.0), lambda a, x: a + sigmoid(x)) / n
+        votes = F.size(F.filter("margins", lambda x: sigmoid(x) > t))
+        decided = m.select(
+            "patient_id",
+            own.alias("_own"),
+            F.when(sigmoid(mean_margin) > t, 1.0).otherwise(0.0).alias("by_margin"),
+            F.when(mean_prob > t, 1.0).otherwise(0.0).alias("by_probability"),
+            F.when(votes * 2 > self.members, 1.0).otherwise(0.0).alias("by_vote"),
+        )
+
+        def agreeing(col: str):
+            return F.size(F.filter("_own", lambda p: p == F.col(col))).cast("int").alias(f"agree_{col[3:]}")
+
+        return decided.select(
+            "patient_id",
+            F.lit(self.members).cast("int").alias("members"),
+            "by_margin",
+            "by_probability",
+            "by_vote",
+            agreeing("by_margin"),
+            agreeing("by_probability"),
+            agreeing("by_vote"),
+        )
+
     def save(self, path: str) -> None:
         """Write the coefficient table and the parameters (overwriting)."""
         spark = self.coefficients.sparkSession

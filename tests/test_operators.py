@@ -221,3 +221,11 @@ def test_csv_extract_read_by_position(spark, scratch_dir):
         fh.write("ExactEHR,e2,p2,F,T,S,2012-02-30T00:00:00Z,\n")
     rows = load_encounters(read_extract_csv(spark, path)).rows.collect()
     assert [(r.encounter_id, r.patient_id, r.ts) for r in rows] == [("e1", "p1", dt.datetime(2012, 1, 1))]
+
+
+@pytest.mark.parametrize("margins, agree", [((10, -1, -1), (1, 1, 2)), ((2, -1), (1, 1, 1))])
+def test_member_agreement(spark, margins, agree):
+    data = spark.createDataFrame([("a", 1, [0], [1.0])], "patient_id string, size int, indices array<int>, values array<double>")
+    r = _fixed_model(spark, margins).agreement(data).first()
+    assert r.members == len(margins)
+    assert (r.agree_margin, r.agree_probability, r.agree_vote) == agree
