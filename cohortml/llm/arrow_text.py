@@ -7,10 +7,12 @@ task's memory does not depend on how long the documents are (one document is nev
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 BLOCK_BYTES = 4 << 20
 SEGMENT_BYTES = 1 << 20
@@ -109,3 +111,25 @@ def sums_by_row(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     """An Arrow list column whose row i holds values[offsets[i]:offsets[i + 1]]."""
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values))
+
+
+def add_columns(
+    docs: DataFrame, text_col: str, keep: list[str] | None, added: str, make: Callable[[], Callable[[pa.Array], dict]]
+) -> DataFrame:
+    """The columns ``keep`` (default: all but the text) and those that tasks derive from whole texts.
+
+    ``added`` is the schema of the new columns. ``make`` is called once per task and returns a
+    function from a block of texts to the new columns. Columns of ``keep`` that are named
+    like a new one, in upper or lower case, are left out.
+    """
+    new = T.StructType.fromDDL(added)
+    taken = {name.lower() for name in new.names}
+    keep = [c for c in ([c for c in docs.columns if c != text_col] if keep is None else keep) if c.lower() not in taken]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        derive = make()
+        for batch in blocks(batches, text_col):
+            yield pa.RecordBatch.from_pydict({c: batch[c] for c in keep} | derive(batch[text_col]))
+
+    schema = T.StructType([*(docs.schema[c] for c in keep), *new])
+    return docs.select(*[docs[c] for c in dict.fromkeys([*keep, text_col])]).mapInArrow(run, schema)

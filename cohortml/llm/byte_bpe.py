@@ -17,8 +17,9 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
-from cohortml.llm.arrow_text import blocks, flat, lists
+from cohortml.llm.arrow_text import add_columns, flat, lists
 from cohortml.llm.cached_encoder import CachedEncoder
 
 #: Contractions, letters, numbers, other signs (each with a leading space), and white space.
@@ -70,20 +71,16 @@ def character_spans(ids: np.ndarray, lengths: np.ndarray, text: np.ndarray) -> t
     return character[ends - lengths[ids]].astype(np.int32), (character[ends - 1] + 1).astype(np.int32)
 
 
-def _encode(batches: Iterable[pa.RecordBatch], text_col: str, model: str, lengths: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    encoder = CachedEncoder(model)
-    for batch in blocks(batches, text_col):
-        ids, offsets = encoder.ids(batch[text_col])
-        columns = {c: batch[c] for c in batch.schema.names if c != text_col} | {"ids": lists(ids, offsets)}
-        if lengths is not None:
-            data, edges = flat(batch[text_col])
-            spans = [
-                character_spans(ids[a:b], lengths, data[c:d])
-                for a, b, c, d in zip(offsets[:-1], offsets[1:], edges[:-1], edges[1:])
-            ]
-            for k, name in enumerate(("starts", "ends")):
-                columns[name] = lists(np.concatenate([s[k] for s in spans]), offsets)
-        yield pa.RecordBatch.from_pydict(columns)
+def _encode(values: pa.Array, encoder: CachedEncoder, lengths: np.ndarray | None) -> dict:
+    ids, offsets = encoder.ids(values)
+    columns = {"ids": lists(ids, offsets)}
+    if lengths is not None:
+        data, edges = flat(values)
+        spans = [
+            character_spans(ids[a:b], lengths, data[c:d]) for a, b, c, d in zip(offsets[:-1], offsets[1:], edges[:-1], edges[1:])
+        ]
+        columns |= {name: lists(np.concatenate([s[k] for s in spans]), offsets) for k, name in enumerate(("starts", "ends"))}
+    return columns
 
 
 def encode(
@@ -96,14 +93,15 @@ def encode(
     ordinary text. Columns of ``keep`` named like a result are replaced by it.
     The rank file is read where the job is started and sent along with it.
     """
-    added = ["ids", "starts", "ends"][: 3 if offsets else 1]
-    keep = [c for c in (docs.columns if keep is None else keep) if c not in (text_col, *added)]
     tokens = read_ranks(ranks or rank_file())
     model, lengths = definition(tokens), np.array([len(t) for t in tokens]) if offsets else None
-    fields = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep] + [f"{c} array<int>" for c in added]
-    return docs.select(*[docs[c] for c in keep], docs[text_col]).mapInArrow(
-        lambda batches: _encode(batches, text_col, model, lengths), ", ".join(fields)
-    )
+
+    def make():
+        encoder = CachedEncoder(model)
+        return lambda values: _encode(values, encoder, lengths)
+
+    added = "ids array<int>, starts array<int>, ends array<int>" if offsets else "ids array<int>"
+    return add_columns(docs, text_col, keep, added, make)
 
 
 def _decode(batches: Iterable[pa.RecordBatch], tokens: list[bytes]) -> Iterator[pa.RecordBatch]:
@@ -127,5 +125,5 @@ def decode(encoded: DataFrame, ranks: str | None = None) -> DataFrame:
     """
     tokens = read_ranks(ranks or rank_file())
     others = encoded.drop("decoded")
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in others.schema]
-    return others.mapInArrow(lambda batches: _decode(batches, tokens), ", ".join([*fields, "decoded binary"]))
+    schema = T.StructType([*others.schema, T.StructField("decoded", T.BinaryType())])
+    return others.mapInArrow(lambda batches: _decode(batches, tokens), schema)

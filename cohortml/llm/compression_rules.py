@@ -9,14 +9,12 @@ document is also rejected when a good part of it is repetitive or noise.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from cohortml.llm.arrow_text import SPACE, blocks, flat, mix, sums_by_row, words
+from cohortml.llm.arrow_text import SPACE, add_columns, flat, mix, sums_by_row, words
 
 #: (documents shorter than so many bytes, lowest and highest normal ratio at zstandard level 3)
 LIMITS = (
@@ -78,30 +76,33 @@ def ratios(text: bytes, compressor: zstandard.ZstdCompressor) -> tuple[float, fl
     return whole, bad / len(starts) if len(starts) else 0.0
 
 
-def _measure(batches: Iterable[pa.RecordBatch], text_col: str) -> Iterator[pa.RecordBatch]:
-    compressor = zstandard.ZstdCompressor(level=3)
-    for batch in blocks(batches, text_col):
-        data, offsets = flat(batch[text_col])
-        hashes, firsts = words(batch[text_col], lower=False)
-        n_words = np.diff(firsts)
-        word_chars = sums_by_row(~SPACE[data] & (data & 0xC0 != 0x80), offsets)
-        repeats, lines, whole, chunks = [], [], [], []
-        for i in range(batch.num_rows):
-            text = data[offsets[i] : offsets[i + 1]].tobytes()
-            repeats.append(repeated_words(hashes[firsts[i] : firsts[i + 1]]))
-            lines.append(repeated_lines(text))
-            ratio, bad = ratios(text, compressor)
-            whole.append(ratio)
-            chunks.append(bad)
-        repeats, whole, chunks = np.array(repeats, np.int64), np.array(whole), np.array(chunks)
-        band = np.searchsorted([limit for limit, _, _ in LIMITS], np.diff(offsets), "right")
-        low, high = (np.array([limit[k] for limit in LIMITS])[band] for k in (1, 2))
-        failed = (n_words < MIN_WORDS) | (repeats > MAX_REPEATED_WORDS * n_words)
-        kept = ~failed & (whole >= low) & (whole <= high) & (chunks <= MAX_BAD_CHUNKS)
-        measured = [n_words, word_chars, sums_by_row(SYMBOLS[data], offsets), np.array(lines, np.int64), repeats, whole, chunks, failed, kept]
-        names = [field.split()[0] for field in SCHEMA.split(", ")]
-        others = [c for c in batch.schema.names if c not in (text_col, *names)]
-        yield pa.RecordBatch.from_arrays([*(batch[c] for c in others), *map(pa.array, measured)], [*others, *names])
+def _measure(values: pa.Array, compressor: zstandard.ZstdCompressor) -> dict:
+    data, offsets = flat(values)
+    hashes, firsts = words(values, lower=False)
+    n_words = np.diff(firsts)
+    repeats, lines, whole, chunks = [], [], [], []
+    for i in range(len(values)):
+        text = data[offsets[i] : offsets[i + 1]].tobytes()
+        repeats.append(repeated_words(hashes[firsts[i] : firsts[i + 1]]))
+        lines.append(repeated_lines(text))
+        ratio, bad = ratios(text, compressor)
+        whole.append(ratio)
+        chunks.append(bad)
+    repeats, whole, chunks = np.array(repeats, np.int64), np.array(whole), np.array(chunks)
+    band = np.searchsorted([limit for limit, _, _ in LIMITS], np.diff(offsets), "right")
+    low, high = (np.array([limit[k] for limit in LIMITS])[band] for k in (1, 2))
+    failed = (n_words < MIN_WORDS) | (repeats > MAX_REPEATED_WORDS * n_words)
+    return {
+        "n_words": n_words,
+        "word_chars": sums_by_row(~SPACE[data] & (data & 0xC0 != 0x80), offsets),
+        "n_symbols": sums_by_row(SYMBOLS[data], offsets),
+        "n_dup_lines": np.array(lines, np.int64),
+        "n_repeat_words": repeats,
+        "ratio": whole,
+        "bad_chunks": chunks,
+        "base_failed": failed,
+        "kept": ~failed & (whole >= low) & (whole <= high) & (chunks <= MAX_BAD_CHUNKS),
+    }
 
 
 def compression_rules(docs: DataFrame, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -111,9 +112,9 @@ def compression_rules(docs: DataFrame, text_col: str = "text", keep: list[str] |
     A null or empty text has no words and is rejected; columns of ``keep`` named like a
     measure are replaced by it. Repeated rows are measured alike.
     """
-    names = [field.split()[0] for field in SCHEMA.split(", ")]
-    keep = [c for c in (docs.columns if keep is None else keep) if c not in (text_col, *names)]
-    fields = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep]
-    return docs.select(*[docs[c] for c in keep], docs[text_col]).mapInArrow(
-        lambda batches: _measure(batches, text_col), ", ".join([*fields, SCHEMA])
-    )
+
+    def make():
+        compressor = zstandard.ZstdCompressor(level=3)
+        return lambda values: _measure(values, compressor)
+
+    return add_columns(docs, text_col, keep, SCHEMA, make)

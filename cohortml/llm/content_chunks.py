@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortml.llm.arrow_text import BYTE_VALUES, blocks, flat, hash_spans, mix
+from cohortml.llm.arrow_text import BYTE_VALUES, add_columns, blocks, flat, hash_spans, mix
 
 #: Least, normal and largest chunk in bytes, and the hash window, which must fit in the least chunk.
 LEAST, NORMAL, MOST = 12, 32, 96
@@ -87,14 +87,9 @@ def fingerprints(docs: DataFrame, text_col: str = "text", keep: list[str] | None
 
     Equal texts have equal fingerprints; null and empty texts have the empty one.
     """
-    keep = [c for c in (docs.columns if keep is None else keep) if c not in (text_col, "fingerprint")]
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, text_col):
-            yield pa.RecordBatch.from_pydict({c: batch[c] for c in keep} | {"fingerprint": texts_of(*chunks(batch[text_col]))})
-
-    fields = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep]
-    return docs.select(*keep, text_col).mapInArrow(run, ", ".join([*fields, "fingerprint string"]))
+    return add_columns(
+        docs, text_col, keep, "fingerprint string", lambda: lambda values: {"fingerprint": texts_of(*chunks(values))}
+    )
 
 
 def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortml.llm.arrow_text import LOWER, blocks, flat, sums_by_row
+from cohortml.llm.arrow_text import LOWER, add_columns, blocks, flat, sums_by_row
 
 UNKNOWN = "und"
 NGRAM = 4
@@ -117,27 +117,25 @@ def train(
     return LanguageFilters.build(languages, counts["gram"].to_numpy().astype(np.uint32), members)
 
 
-def _predict(batches: Iterable[pa.RecordBatch], text_col: str, model: LanguageFilters) -> Iterator[pa.RecordBatch]:
-    letters = _TEXT != 32
-    letters[128:] = False
-    for batch in blocks(batches, text_col):
-        grams, offsets = ngrams(batch[text_col])
-        found, totals = model.members(grams), np.diff(offsets)
-        hits = np.zeros((len(totals), max(2, len(model.languages))))
-        for k, chance in enumerate(model.false_hits):
-            bit = (found >> found.dtype.type(k) & found.dtype.type(1)).astype(bool)
-            hits[:, k] = np.maximum(sums_by_row(bit, offsets) - chance * totals, 0) / (1 - chance)
-        best = hits.argmax(1)
-        top2 = np.sort(hits, 1)[:, -2:]
-        score = np.where(top2[:, 1] > 0, top2[:, 1] / np.maximum(top2.sum(1), 1e-9), 0.0)
-        data, edges = flat(batch[text_col])
-        has_letter = sums_by_row(letters[data], edges) > 0
-        for i in np.flatnonzero(~has_letter):
-            has_letter[i] = any(map(str.isalpha, batch[text_col][i].as_py() or ""))
-        known = has_letter & bool(model.languages)
-        lang = [model.languages[b] if k else UNKNOWN for b, k in zip(best, known)]
-        others = {c: batch[c] for c in batch.schema.names if c not in (text_col, "lang_pred", "score")}
-        yield pa.RecordBatch.from_pydict(others | {"lang_pred": pa.array(lang, pa.string()), "score": pa.array(np.where(known, score, 0.0))})
+def _predict(values: pa.Array, model: LanguageFilters) -> dict:
+    grams, offsets = ngrams(values)
+    found, totals = model.members(grams), np.diff(offsets)
+    hits = np.zeros((len(totals), max(2, len(model.languages))))
+    for k, chance in enumerate(model.false_hits):
+        bit = (found >> found.dtype.type(k) & found.dtype.type(1)).astype(bool)
+        hits[:, k] = np.maximum(sums_by_row(bit, offsets) - chance * totals, 0) / (1 - chance)
+    best = hits.argmax(1)
+    top2 = np.sort(hits, 1)[:, -2:]
+    score = np.where(top2[:, 1] > 0, top2[:, 1] / np.maximum(top2.sum(1), 1e-9), 0.0)
+    data, edges = flat(values)
+    has_letter = sums_by_row((_TEXT[data] != 32) & (data < 128), edges) > 0
+    for i in np.flatnonzero(~has_letter):
+        has_letter[i] = any(map(str.isalpha, values[i].as_py() or ""))
+    known = has_letter & bool(model.languages)
+    return {
+        "lang_pred": pa.array([model.languages[b] if k else UNKNOWN for b, k in zip(best, known)], pa.string()),
+        "score": np.where(known, score, 0.0),
+    }
 
 
 def predict(docs: DataFrame, model: LanguageFilters, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -147,11 +145,7 @@ def predict(docs: DataFrame, model: LanguageFilters, text_col: str = "text", kee
     doubt. Null, empty and letterless texts are ``und`` with score 0. A text with letters but
     no known n-gram gets the first language with score 0.
     """
-    keep = [c for c in (docs.columns if keep is None else keep) if c not in (text_col, "lang_pred", "score")]
-    fields = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep]
-    return docs.select(*keep, text_col).mapInArrow(
-        lambda batches: _predict(batches, text_col, model), ", ".join([*fields, "lang_pred string, score double"])
-    )
+    return add_columns(docs, text_col, keep, "lang_pred string, score double", lambda: lambda values: _predict(values, model))
 
 
 def in_fold(id_col: str | Column, folds: int, fold: int) -> Column:

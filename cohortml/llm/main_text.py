@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortml.llm.arrow_text import blocks
+from cohortml.llm.arrow_text import add_columns, blocks
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -162,13 +162,9 @@ def extract_main_text(pages: DataFrame, weights: dict[str, float], html_col: str
 
     Every whole page is read. A null or empty page, and one without any prose, has the text ``''``.
     """
-    keep = [c for c in (pages.columns if keep is None else keep) if c not in (html_col, "text", "n_chars")]
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, html_col):
-            texts = [main_text(html or "", weights) for html in batch[html_col].to_pylist()]
-            new = {"text": pa.array(texts, pa.string()), "n_chars": pa.array([len(t) for t in texts], pa.int64())}
-            yield pa.RecordBatch.from_pydict({c: batch[c] for c in keep} | new)
+    def derive(values: pa.Array) -> dict:
+        texts = [main_text(html or "", weights) for html in values.to_pylist()]
+        return {"text": pa.array(texts, pa.string()), "n_chars": pa.array([len(t) for t in texts], pa.int64())}
 
-    fields = [f"`{c}` {pages.schema[c].dataType.simpleString()}" for c in keep]
-    return pages.select(*keep, html_col).mapInArrow(run, ", ".join([*fields, "text string, n_chars long"]))
+    return add_columns(pages, html_col, keep, "text string, n_chars long", lambda: derive)
