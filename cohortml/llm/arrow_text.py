@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 SEGMENT_BYTES = 1 << 20
 
 SPACE = np.zeros(256, bool)

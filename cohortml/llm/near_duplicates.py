@@ -5,7 +5,7 @@ permutation of the signature's slots and writes the shingle's rank there, so a s
 slots depend on each other in a way that lowers their variance, and once every slot has a
 rank no later one can be lower: long documents need only a few steps per shingle.
 Documents that agree in all slots of a band become candidates, and candidates are compared
-by their full sets. At a similarity of 0.8 a pair is missed about three times in a million.
+by their full sets. At a similarity of 0.8 a pair is missed about twice in a million.
 
 Large groups never become all pairs. Exact copies of a set are one node. In every bucket
 the nodes are compared with its smallest node first; only nodes that are still in different
@@ -26,11 +26,11 @@ from cohortml.llm.arrow_text import blocks, lists, mix, words
 from cohortml.llm.components import components, stored
 from cohortml.session import job_folder
 
-BANDS, ROWS = 42, 6
+BANDS, ROWS = 72, 8
 SLOTS = BANDS * ROWS
 EMPTY = np.uint32(0xFFFFFFFF)
 #: Shingles whose permutations are held in memory at a time.
-GROUP = 1 << 16
+GROUP = 1 << 15
 
 
 def shingle_sets(values: pa.Array, size: int) -> list[np.ndarray]:
@@ -76,7 +76,7 @@ def _rank(shingles: np.ndarray, owner: np.ndarray, out: np.ndarray) -> None:
         # A signature is final once its highest rank is below this step's.
         open_rows = np.zeros(len(out), bool)
         here = np.unique(owner)
-        open_rows[here] = out[here].max(1) >= np.uint32(step << 24)
+        open_rows[here] = out[here].max(1) >= np.uint32(step << 22)
         keep = open_rows[owner]
         if not keep.all():
             shingles, owner, row = shingles[keep], owner[keep], row[keep]
@@ -86,7 +86,7 @@ def _rank(shingles: np.ndarray, owner: np.ndarray, out: np.ndarray) -> None:
         other = step + ((draw >> np.uint64(32)) * np.uint64(slots - step) >> np.uint64(32)).astype(np.int64)
         slot = order[row, other]
         order[row, other] = order[row, step]
-        rank = np.uint32(step << 24) | (draw & np.uint64(0xFFFFFF)).astype(np.uint32)
+        rank = np.uint32(step << 22) | (draw & np.uint64(0x3FFFFF)).astype(np.uint32)
         np.minimum.at(flat, owner * slots + slot, rank)
 
 
@@ -172,8 +172,10 @@ def near_duplicates(
         links = pairs.join(one, "a").join(two, "b").where(both * 100 >= (F.size("set_a") + F.size("set_b") - both) * percent)
         return stored(links.select("a", "b"), folder, name)
 
-    hubs = members.where((F.col("node") != F.col("hub")) & alike("n", "hub_n")).select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-    nearest = hubs.groupBy("a").agg(F.slice(F.array_sort(F.collect_list("b")), 1, 3).alias("b")).select("a", F.explode("b").alias("b"))
+    hubs = members.where((F.col("node") != F.col("hub")) & alike("n", "hub_n")).select(F.col("node").alias("a"), F.col("hub").alias("b")).groupBy("a", "b").count()
+    # The more buckets two nodes share, the more alike they are; a node has one hub per band at most.
+    closest = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("count")).alias("order"), "b"))), 1, 3)
+    nearest = hubs.groupBy("a").agg(closest.alias("b")).select("a", F.explode("b.b").alias("b"))
     links = confirmed(nearest, "links-nearest")
     roots = stored(components(links, f"{folder}/nearest"), folder, "roots-nearest")
 
