@@ -20,7 +20,7 @@ import os
 import numpy as np
 import pyarrow as pa
 
-from cohortml.llm.arrow_text import SPACE, flat, hash_spans
+from cohortml.llm.arrow_text import LOWER, SPACE, flat, hash_spans
 
 _SOLID = ~SPACE & (np.arange(256) < 128)
 _LETTER = np.zeros(256, bool)
@@ -28,6 +28,7 @@ _LETTER[65:91] = _LETTER[97:123] = True
 #: First bytes of characters that are never white space: the only others start with C2, E1, E2 or E3.
 _OPENS = _SOLID | (np.arange(256) >= 0xC3) & ~np.isin(np.arange(256), [0xE1, 0xE2, 0xE3])
 GROUP = 10_000
+UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 class CachedEncoder:
@@ -37,34 +38,37 @@ class CachedEncoder:
 
         self.tokenizer, self.limit = Tokenizer.from_str(definition), limit
         self.tokenizer.encode_special_tokens = True
+        upper, lower = (self.tokenizer.encode(" ".join(letters), add_special_tokens=False).ids for letters in (UPPER, UPPER.lower()))
+        self.fold = LOWER if upper == lower else None
         self.clear()
 
     def clear(self) -> None:
         self.hashes, self.starts, self.lengths = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int32)
         self.pool = np.empty(0, np.int32)
 
-    def encode_pieces(self, pieces: list[str]) -> list[np.ndarray]:
-        """Token ids of each piece. Plain words are joined, which saves the library's cost per call."""
-        ids: list[np.ndarray | None] = [None] * len(pieces)
-        words = [i for i, p in enumerate(pieces) if p[0] == " " and p[1:].isalnum() and p.isascii()]
+    def learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
+        """Add new pieces to the table. Plain words are joined, which saves the library's cost per call."""
+        starts, lengths = np.empty(len(pieces), np.int64), np.empty(len(pieces), np.int32)
+        pools, size = [self.pool], len(self.pool)
+
+        def add(places: list[int], ids: list[int], cuts: np.ndarray) -> None:
+            nonlocal size
+            starts[places], lengths[places] = size + cuts[:-1], np.diff(cuts)
+            pools.append(np.array(ids, np.int32))
+            size += len(ids)
+
+        plain = [p[0] == " " and p[1:].isalnum() and p.isascii() for p in pieces]
+        words = [i for i, w in enumerate(plain) if w]
         for at in range(0, len(words), GROUP):
-            group = words[at : at + GROUP]
-            encoding = self.tokenizer.encode("".join([pieces[i] for i in group]), add_special_tokens=False)
-            found = np.array(encoding.ids, np.int32)
-            ends = np.cumsum([len(pieces[i]) for i in group])
-            cuts = np.searchsorted([a for a, _ in encoding.offsets], ends)
-            for i, part in zip(group, np.split(found, cuts[:-1])):
-                ids[i] = part
-        rest = [i for i, found in enumerate(ids) if found is None]
-        for i, encoding in zip(rest, self.tokenizer.encode_batch_fast([pieces[i] for i in rest], add_special_tokens=False)):
-            ids[i] = np.array(encoding.ids, np.int32)
-        return ids
+            group = [pieces[i] for i in words[at : at + GROUP]]
+            encoding = self.tokenizer.encode("".join(group), add_special_tokens=False)
+            ends = np.cumsum([0, *map(len, group)])
+            add(words[at : at + GROUP], encoding.ids, np.searchsorted([a for a, _ in encoding.offsets], ends))
+        rest = [i for i, w in enumerate(plain) if not w]
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast([pieces[i] for i in rest], add_special_tokens=False)]
+        add(rest, [i for row in ids for i in row], np.cumsum([0, *map(len, ids)]))
 
-    def learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        ids = self.encode_pieces(pieces)
-        lengths = np.array([len(i) for i in ids], np.int32)
-        starts = len(self.pool) + np.cumsum(lengths, dtype=np.int64) - lengths
-        self.pool = np.concatenate([self.pool, *ids])
+        self.pool = np.concatenate(pools)
         at = np.searchsorted(self.hashes, hashes)
         self.hashes = np.insert(self.hashes, at, hashes)
         self.starts = np.insert(self.starts, at, starts)
@@ -84,7 +88,7 @@ class CachedEncoder:
         cut[1:-1] |= (here[:-1] == 32) & _OPENS[data[2:]]
         begins = np.flatnonzero(cut)
         ends = np.append(begins[1:], len(data))
-        unique, first, piece = np.unique(hash_spans(data, begins, ends), return_index=True, return_inverse=True)
+        unique, first, piece = np.unique(hash_spans(data if self.fold is None else self.fold[data], begins, ends), return_index=True, return_inverse=True)
         if len(self.hashes) + len(unique) > self.limit:
             self.clear()
         at = np.searchsorted(self.hashes, unique)
