@@ -23,7 +23,7 @@ from cohortml.operators import features as FE
 from cohortml.operators import metrics as M
 from cohortml.operators import quality as Q
 from cohortml.operators import sampling as S
-from cohortml.plans.dataset import Cohort, CohortSpec, quarantine_times
+from cohortml.plans.dataset import Cohort, CohortSpec, quarantine_times, write_quarantine
 from cohortml.ml import bagged as BG
 from cohortml.ml import forest as RF
 from cohortml.ml import logistic as LR
@@ -52,6 +52,12 @@ def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 # -- loading ---------------------------------------------------------------------------
 
+def _set_aside(spark, job, loaded):
+    """The typed rows of an extract, once its invalid rows are written to the job's quarantine."""
+    loaded.quarantine.write.parquet(f"{job_folder(spark, job)}/quarantine")
+    return loaded.rows
+
+
 def repair_records(spark, data_dir):
     """Outpatient records rejoined across lines, white space removed."""
     return cohort(spark, data_dir).outpatient_records
@@ -59,12 +65,14 @@ def repair_records(spark, data_dir):
 
 def load_encounters(spark, data_dir):
     """Inpatient encounters typed by position, with validated times."""
-    return X.load_encounters(_raw(spark, data_dir, "encounter")).rows
+    return _set_aside(spark, "load_encounters", X.load_encounters(_raw(spark, data_dir, "encounter")))
 
 
 def merge_outpatient(spark, data_dir):
     """Inpatient rows plus repaired outpatient records, duplicates kept."""
-    return cohort(spark, data_dir).encounters
+    c = cohort(spark, data_dir)
+    write_quarantine(c, job_folder(spark, "merge_outpatient"), ("encounter", "outpatient"))
+    return c.encounters
 
 
 def load_encounter_codes(spark, data_dir):
@@ -74,17 +82,17 @@ def load_encounter_codes(spark, data_dir):
 
 def load_medications(spark, data_dir):
     """Medication fulfilments typed by position, with validated times."""
-    return X.load_medications(_raw(spark, data_dir, "medication_fulfillment")).rows
+    return _set_aside(spark, "load_medications", X.load_medications(_raw(spark, data_dir, "medication_fulfillment")))
 
 
 def load_labs(spark, data_dir):
     """Lab results typed by position; invalid values as 0.0."""
-    return X.load_labs(_raw(spark, data_dir, "lab_results")).rows
+    return _set_aside(spark, "load_labs", X.load_labs(_raw(spark, data_dir, "lab_results")))
 
 
 def load_vitals(spark, data_dir):
     """Vital signs typed by position, units converted, BMI derived."""
-    return X.load_vitals(_raw(spark, data_dir, "vital_sign")).rows
+    return _set_aside(spark, "load_vitals", X.load_vitals(_raw(spark, data_dir, "vital_sign")))
 
 
 def normalize_units(spark, data_dir):
@@ -159,7 +167,7 @@ def censor_events(spark, data_dir):
 
 def source_counts(spark, data_dir):
     """Rows per event source before and after censoring."""
-    return Q.source_counts(cohort(spark, data_dir).marked)
+    return Q.source_counts(cohort(spark, data_dir).marked, FE.FAMILIES)
 
 
 def history_length_profile(spark, data_dir):
@@ -430,15 +438,17 @@ def random_forest_score(spark, data_dir):
 
 
 def tune_logistic(spark, data_dir):
-    """Cross-validated AUROC per penalty; the best is chosen."""
-    search = _experiment(spark, data_dir).logistic_search
+    """Cross-validated AUROC per penalty; the best is chosen and refitted on the whole training set."""
+    experiment = _experiment(spark, data_dir)
+    search, _ = experiment.logistic_search, experiment.logistic
     rows = E.tuned_grid_rows(search, ["reg_param", "bag_size"])
     return spark.createDataFrame(rows, "reg_param double, bag_size int, mean_auroc double, chosen boolean")
 
 
 def tune_forest(spark, data_dir):
-    """Cross-validated AUROC per forest size; the best is chosen."""
-    search = _experiment(spark, data_dir).forest_search
+    """Cross-validated AUROC per forest size; the best is chosen and refitted on the whole training set."""
+    experiment = _experiment(spark, data_dir)
+    search, _ = experiment.forest_search, experiment.forest
     rows = E.tuned_grid_rows(search, ["num_trees"])
     return spark.createDataFrame(rows, "num_trees int, mean_auroc double, chosen boolean")
 

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 # Event time text: yyyy-MM-ddTHH:mm:ss, then nothing, `Z`, or an offset of +HH, +HHMM or
 # +HH:MM (or minus). Group 1 is the local part, group 2 the offset.
-EVENT_TIME_SHAPE = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(Z|[+-]\d{2}(:?\d{2})?)?$"
+EVENT_TIME_SHAPE = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(Z|[+-]\d{2}(:?\d{2})?)?\z"
 
 # Numeric text after trimming surrounding spaces: optional sign, digits with an optional
 # fraction or a fraction alone, optional exponent.
-NUMERIC_SHAPE = r"^[+-]?(\d+(\.\d+)?|\.\d+)([eE][+-]?\d+)?$"
+NUMERIC_SHAPE = r"^[+-]?(\d+(\.\d+)?|\.\d+)([eE][+-]?\d+)?\z"
 
 # Height units understood, with the divisor that gives metres.
 HEIGHT_TO_METRES = {"cm": 100.0, "in": 39.370}
@@ -56,9 +56,11 @@ def is_numeric_text(raw: str | Column) -> Column:
     """Whether text is a plain decimal number once surrounding spaces are trimmed.
 
     ``NaN``, infinities, thousands separators, comparison signs, words, empty text and
-    null are not numbers. The result is never null.
+    null are not numbers, nor is one too large for a double. The result is never null.
     """
-    return F.coalesce(F.trim(_col(raw)).rlike(NUMERIC_SHAPE), F.lit(False))
+    text = F.trim(_col(raw))
+    finite = F.abs(text.try_cast("double")) < float("inf")
+    return F.coalesce(text.rlike(NUMERIC_SHAPE) & finite, F.lit(False))
 
 
 def numeric_value(raw: str | Column, invalid: str = "zero") -> Column:

@@ -39,7 +39,7 @@ def cross_validate(
     """Mean held-out AUROC per grid point; the first best point is chosen.
 
     ``data`` holds the training rows; ``folds`` maps ``patient_id`` to ``fold``. A fold
-    lacking a class has a null AUROC and is left out of its mean.
+    lacking a class has a null AUROC, and so has the mean of its grid point.
     """
     rows = stable_layout(data.join(folds.select("patient_id", "fold"), "patient_id", "inner"))
     jobs = [(g, f) for g in range(len(grid)) for f in range(k)]
@@ -58,7 +58,7 @@ def cross_validate(
     scored = cut_lineage(scored)
     means = {
         r["grid"]: r["mean_auroc"]
-        for r in auroc_by(scored, ["grid", "fold"], "score").groupBy("grid").agg(F.avg("auroc").alias("mean_auroc")).collect()
+        for r in auroc_by(scored, ["grid", "fold"], "score").groupBy("grid").agg(F.when(F.count("auroc") == k, F.avg("auroc")).alias("mean_auroc")).collect()
     }
     values = [means.get(g) for g in range(len(grid))]
     chosen = max(range(len(grid)), key=lambda g: (values[g] if values[g] is not None else float("-inf"), -g))

@@ -17,8 +17,8 @@ TARGET_CODE = "428.0"
 RANGE_LOW, RANGE_HIGH = 390.0, 495.0
 DAY_MS = 86_400_000
 GAP_MS = 365 * DAY_MS
-# Index-date tables with up to this many cases (about 60 bytes each) are broadcast.
-BROADCAST_INDEX_LIMIT = 2_000_000
+# Parts over which one patient's events are dealt for the join with the index dates.
+SALTS = 16
 
 
 def build_diagnoses(encounters: DataFrame, codes: DataFrame) -> DataFrame:
@@ -114,18 +114,18 @@ def patient_labels(diagnoses: DataFrame, target: str = TARGET_CODE) -> DataFrame
 def censor_events(events: DataFrame, index: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     """Keep events strictly earlier than index_ts minus the gap; controls keep all.
 
-    ``index`` has ``patient_id, index_ts`` for cases only. It grows with the number of
-    patients, so the caller decides on a broadcast from its counted size; otherwise
-    adaptive execution turns the join into a broadcast when the index table is measured
-    to be small, and splits skewed patients (one patient may hold a large share of the
-    lab rows) when it is not.
+    ``index`` has ``patient_id, index_ts`` for cases only. Spark broadcasts it while it is small.
+    Beyond that, each patient's events are dealt over ``SALTS`` parts by their time and the
+    index row goes to each part, so a patient with a large share of the rows is not one task.
     """
     return mark_censored(events, index, gap_ms).filter(F.col("kept")).drop("kept")
 
 
 def mark_censored(events: DataFrame, index: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     """``events`` with ``kept``: whether censoring keeps the event (see ``censor_events``)."""
-    joined = events.join(index.select("patient_id", "index_ts"), "patient_id", "left")
+    parts = index.select("patient_id", "index_ts", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_part"))
+    dealt = events.withColumn("_part", F.pmod(F.xxhash64("ts"), F.lit(SALTS)).cast("int"))
+    joined = dealt.join(parts, ["patient_id", "_part"], "left").drop("_part")
     cutoff_us = F.unix_micros("index_ts") - F.lit(int(gap_ms) * 1000)
     keep = F.col("index_ts").isNull() | (F.unix_micros("ts") < cutoff_us)
     return joined.withColumn("kept", keep).drop("index_ts")

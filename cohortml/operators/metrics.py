@@ -82,9 +82,13 @@ def _hard_auroc(tn, fp, fn, tp) -> Column:
 
 
 def auroc(scored: DataFrame) -> DataFrame:
-    """``auroc_hard`` from predictions ((TPR + TNR) / 2) and ``auroc_score`` from scores."""
+    """``auroc_hard`` from predictions ((TPR + TNR) / 2) and ``auroc_score`` from scores.
+
+    Always one row; both are null unless both classes are present.
+    """
     report = evaluation_report(scored.withColumn("_g", F.lit(0)), ["_g"])
-    return report.select("auroc_hard", "auroc_score")
+    one = scored.sparkSession.range(1).select(F.lit(0).alias("_g"))
+    return one.join(report, "_g", "left").select("auroc_hard", "auroc_score")
 
 
 def roc_curve(scored: DataFrame, score: str = "score") -> DataFrame:

@@ -41,14 +41,15 @@ def unit_profile(vitals_raw: DataFrame) -> DataFrame:
     return counts.withColumn("recognized", F.coalesce(recognized, F.lit(False)))
 
 
-def source_counts(marked: DataFrame) -> DataFrame:
+def source_counts(marked: DataFrame, sources: tuple[str, ...]) -> DataFrame:
     """Rows per event source before and after censoring, in one pass over the events.
 
-    ``marked`` holds every event with ``kept`` (see ``cohort.mark_censored``).
+    ``marked`` holds every event with ``kept`` (see ``cohort.mark_censored``). Every one of
+    ``sources`` has a row, with zeros if it has no events.
     """
-    return marked.groupBy("source").agg(
-        F.count("*").cast("bigint").alias("before"), F.count_if("kept").cast("bigint").alias("after")
-    )
+    counts = marked.groupBy("source").agg(F.count("*").alias("before"), F.count_if("kept").alias("after"))
+    named = marked.sparkSession.createDataFrame([(s,) for s in sources], "source string")
+    return named.join(counts, "source", "left").na.fill(0, ["before", "after"])
 
 
 def history_length_profile(censored: DataFrame, labelled: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortml.operators import cohort as C
 from cohortml.operators import features as FE
-from cohortml.session import cut_lineage
+from cohortml.session import cut_lineage, job_folder
 from cohortml.sources import extracts as X
 from cohortml.sources.repair import repair_records
 
@@ -125,27 +125,16 @@ class Cohort:
         return self.status.select("patient_id", "label")
 
     @cached_property
-    def _index(self) -> tuple[DataFrame, int]:
-        index = cut_lineage(C.index_dates(self.shared_diagnoses, self.spec.target))
-        return index, index.count()
-
-    @property
     def index_dates(self) -> DataFrame:
-        return self._index[0]
+        """One row per case, written as a table, so that Spark knows its size when it joins."""
+        path = job_folder(self.spark, "index-dates")
+        C.index_dates(self.shared_diagnoses, self.spec.target).write.parquet(path)
+        return self.spark.read.parquet(path)
 
     @cached_property
     def marked(self) -> DataFrame:
-        """Every event with ``kept``, whether censoring keeps it.
-
-        Index dates hold one row per case. When their counted size is under the limit they
-        are broadcast, so the events are marked where they are read and are never shuffled
-        for this join; above it the join is a shuffle join, where adaptive execution
-        splits skewed patients.
-        """
-        index, cases = self._index
-        if cases <= C.BROADCAST_INDEX_LIMIT:
-            index = F.broadcast(index)
-        return C.mark_censored(self.events, index, self.spec.gap_ms)
+        """Every event with ``kept``, whether censoring keeps it."""
+        return C.mark_censored(self.events, self.index_dates, self.spec.gap_ms)
 
     @cached_property
     def censored(self) -> DataFrame:
@@ -212,10 +201,13 @@ class Cohort:
 def build_dataset(cohort: Cohort, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write the labelled dataset and its vocabulary under ``out_dir``; return both.
 
+    Rows with invalid times and malformed records go to ``<out_dir>/quarantine``.
+
     Outputs are written with overwrite, so a rerun after a stop replaces them instead of
     adding rows. The returned DataFrames read the written tables back.
     """
     spark = cohort.spark
+    write_quarantine(cohort, out_dir)
     cohort.vocabulary.write.mode("overwrite").parquet(f"{out_dir}/feature_vocabulary")
     cohort.labelled.write.mode("overwrite").parquet(f"{out_dir}/labelled_dataset")
     return (
@@ -236,6 +228,13 @@ def with_ml_features(dataset: DataFrame, features_col: str = "features") -> Data
     return dataset.withColumn(features_col, FE.to_ml_vector())
 
 
+def write_quarantine(cohort: Cohort, out_dir: str, sources: tuple[str, ...] | None = None) -> None:
+    """Write the rows that loading leaves out, of all or the named sources, to ``<out_dir>/quarantine``."""
+    rows = quarantine_times(cohort)
+    rows = rows if sources is None else rows.where(F.col("source").isin(*sources))
+    rows.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+
+
 def quarantine_times(cohort: Cohort) -> DataFrame:
     """Rows of the timed extracts whose event time is invalid, with their raw text.
 

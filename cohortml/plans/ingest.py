@@ -64,8 +64,8 @@ def staged_sources(raw: dict[str, DataFrame], marker: str = "Exact") -> dict[str
     return {
         "encounter": (
             enc,
-            _typed_with_time(enc, 6, [("encounter_id", X.at(enc, 1)), ("patient_id", X.at(enc, 2))]),
-            ["encounter_id", "patient_id", "ts"],
+            _typed_with_time(enc, 6, [("encounter_id", X.at(enc, 1)), ("patient_id", X.at(enc, 2)), ("outpatient", F.lit(False))]),
+            ["encounter_id", "patient_id", "ts", "outpatient"],
         ),
         "outpatient": (records, outpatient, ["encounter_id", "patient_id", "ts", "outpatient"]),
         "encounter_dx": (

@@ -23,6 +23,7 @@ vital_sign                 0 vital_id, 1 patient_id, 2 event time, 3 height,
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -107,10 +108,9 @@ def read_extract_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def table_name_of(path: str) -> str:
-    """The view name for a CSV path: its trailing word without ``.csv``, else the path."""
-    base = path.rstrip("/").rsplit("/", 1)[-1]
-    stem = base[:-4] if base.lower().endswith(".csv") else base
-    return stem if stem.isidentifier() else path
+    """The view name for a CSV path: the word before ``.csv`` (``results`` for ``lab-results.csv``), else the path."""
+    found = re.search(r"(\w+)\.csv$", path, re.I)
+    return found[1] if found else path
 
 
 def csv_table(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:

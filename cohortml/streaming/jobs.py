@@ -76,53 +76,72 @@ def lab_ingest_result(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_table(spark, out_dir, "labs").drop("batch_id")
 
 
+ARRIVALS = "result_id bigint, lab_name string, received_at timestamp, batch_id bigint, day int"
+
+
+def _utc_day(time: str):
+    """Days since 1 January 1970 in UTC, whatever the session's time zone is."""
+    return F.floor(F.unix_micros(time) / 86_400_000_000).cast("int")
+
+
+def _clock(spark: SparkSession, out_dir: str, before: int | None = None):
+    """Day of the latest arrival in all batches, or in those before one; null if there is none."""
+    seen = spark.read.schema("latest int, batch_id bigint").parquet(f"{out_dir}/clock")
+    return (seen if before is None else seen.filter(F.col("batch_id") < before)).agg(F.max("latest")).first()[0]
+
+
+def _day_counts(arrivals: DataFrame) -> DataFrame:
+    """Counts per day and lab name, each result once, under the name of its earliest delivery."""
+    results = arrivals.groupBy("day", "result_id").agg(F.min_by(F.struct("lab_name"), "received_at").alias("r"))
+    counts = results.groupBy("day", F.col("r.lab_name").alias("lab_name")).agg(F.count("*").alias("n"))
+    return counts.select(F.timestamp_seconds(F.col("day").cast("bigint") * 86_400).alias("window_start"), "lab_name", "n")
+
+
 def start_lab_window_counts(
     raw_labs: DataFrame, out_dir: str, checkpoint: str, lateness_days: int = 30, available_now: bool = False
 ) -> StreamingQuery:
     """Daily result counts per lab name by event time, emitted once a day is final.
 
     A delivery counts only if it arrived at most ``lateness_days`` after its result time;
-    each result_id counts once. The input arrives in arrival order, so the watermark can
-    trail the latest event time by the same allowance (plus a day for event times stamped
-    slightly after arrival): a day is emitted only when no countable row can still arrive
-    for it, and the deduplication state is dropped with it.
+    each result_id counts once. The clock is the arrival time, not the event time, so a
+    result dated in the future closes no other day. Countable rows wait in a table
+    partitioned by day. When the clock has passed a day's end by ``lateness_days``, nothing can
+    be added to it any more, and the batch that moved the clock emits its counts.
     """
-    allowance = f"{lateness_days + 1} days"
-    typed = X.load_labs(raw_labs, "zero", with_received_at=True).rows
-    on_time = typed.filter(
-        F.col("received_at") <= F.col("ts") + F.expr(f"INTERVAL {lateness_days} DAYS")
-    )
-    counts = (
-        on_time.withWatermark("ts", allowance)
-        .dropDuplicates(["result_id", "ts"])
-        .groupBy(F.window("ts", "1 day").alias("w"), "lab_name")
-        .agg(F.count("*").alias("n"))
-    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write(batch.select(F.col("w.start").alias("window_start"), "lab_name", "n"), out_dir, "windows", batch_id)
-
-    return _start(counts, handle, checkpoint, available_now, "append")
-
-
-def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Windows still held in the aggregation state (not yet final), read from the checkpoint."""
-    meta = spark.read.format("state-metadata").load(checkpoint)
-    op = meta.filter(F.col("operatorName") == "stateStoreSave").select("operatorId").first()
-    state = spark.read.format("statestore").option("operatorId", op[0]).load(checkpoint)
-    window_key, name_key = state.schema["key"].dataType.fieldNames()[:2]
-    count_value = state.schema["value"].dataType.fieldNames()[0]
-    return state.select(
-        F.col(f"key.`{window_key}`.start").alias("window_start"),
-        F.col(f"key.`{name_key}`").alias("lab_name"),
-        F.col(f"value.`{count_value}`").cast("bigint").alias("n"),
-    )
+        spark = batch.sparkSession
+        typed = X.load_labs(batch, "zero", with_received_at=True).rows
+        on_time = typed.filter(F.col("received_at") <= F.col("ts") + F.expr(f"INTERVAL {lateness_days} DAYS"))
+        on_time.select("result_id", "lab_name", "received_at", _utc_day("ts").alias("day")).write.mode(
+            "overwrite"
+        ).partitionBy("day").parquet(_batch_path(out_dir, "arrivals", batch_id))
+        _write(batch.agg(F.max(_utc_day("received_at")).alias("latest")), out_dir, "clock", batch_id)
+        closed = open_arrivals(spark, out_dir, lateness_days, before=batch_id).filter(
+            (F.col("batch_id") <= batch_id) & ~_is_open(_clock(spark, out_dir, batch_id + 1), lateness_days)
+        )
+        _write(_day_counts(closed), out_dir, "windows", batch_id)
+
+    return _start(raw_labs, handle, checkpoint, available_now)
+
+
+def _is_open(clock, lateness_days: int):
+    """Whether a day can still get countable rows when the latest arrival is at ``clock``."""
+    if clock is None:
+        return F.lit(True)
+    return F.col("day") > clock - lateness_days - 1
+
+
+def open_arrivals(spark: SparkSession, out_dir: str, lateness_days: int = 30, before: int | None = None) -> DataFrame:
+    """Countable rows of the days that are not final yet, or were not before one batch."""
+    arrivals = spark.read.schema(ARRIVALS).parquet(f"{out_dir}/arrivals")
+    return arrivals.filter(_is_open(_clock(spark, out_dir, before), lateness_days))
 
 
-def window_counts_at_end(spark: SparkSession, out_dir: str, checkpoint: str) -> DataFrame:
+def window_counts_at_end(spark: SparkSession, out_dir: str, lateness_days: int = 30) -> DataFrame:
     """Final counts once all input has arrived: emitted days plus days still open."""
-    emitted = read_table(spark, out_dir, "windows").select("window_start", "lab_name", F.col("n").cast("bigint"))
-    return emitted.unionByName(open_windows(spark, checkpoint))
+    emitted = read_table(spark, out_dir, "windows").select("window_start", "lab_name", "n")
+    return emitted.unionByName(_day_counts(open_arrivals(spark, out_dir, lateness_days)))
 
 
 # -- medications -------------------------------------------------------------------------
