@@ -98,12 +98,17 @@ def best_run(scores: np.ndarray) -> tuple[int, int]:
     return int((sums[: end + 1] == lowest[end]).argmax()), end
 
 
+def _score(kind: str, text: str, weights: dict[str, float]) -> float:
+    """A tag's or text's score. Boxes beside the article are left out anyway, so each costs no more than a tag."""
+    if not text:
+        return weights.get(f"<{kind}>", TAG)
+    return TAG if kind == ASIDE else weights.get(kind, WORD) * len(text.split())
+
+
 def main_text(html: str, weights: dict[str, float]) -> str:
     """The article's blocks, one per line, with white space inside a block as one space."""
     tokens = list(read(html))
-    scores = np.array(
-        [weights.get(kind, WORD) * len(text.split()) if text else weights.get(f"<{kind}>", TAG) for kind, text, _ in tokens]
-    )
+    scores = np.array([_score(kind, text, weights) for kind, text, _ in tokens])
     begin, end = best_run(scores)
     lines, block = [], []
     for kind, text, _ in [*tokens[begin:end], ("", "", False)]:
@@ -132,7 +137,7 @@ def train(pages: DataFrame, html_col: str = "html", sample_pages: int = 2000, mo
             found: Counter = Counter()
             for html in batch[html_col].to_pylist():
                 for kind, text, inside in read(html or ""):
-                    if kind not in LABELS:
+                    if kind not in LABELS and kind != ASIDE:
                         found[kind if text else f"<{kind}>", inside] += len(text.split()) if text else 1
             keys = list(found)
             yield pa.RecordBatch.from_pydict(
@@ -154,7 +159,7 @@ def train(pages: DataFrame, html_col: str = "html", sample_pages: int = 2000, mo
     )
     odds = {r["kind"]: float(np.clip(np.log((r["inside"] + 1) / (r["outside"] + 1)), -4, 4)) for r in counts}
     scores = {k: float(np.clip(-0.25 + v / 16, -0.5, -0.05)) if k[:1] == "<" else v for k, v in odds.items()}
-    return scores | {ASIDE: min(-1.0, scores.get(ASIDE, -1.0))}
+    return scores
 
 
 def extract_main_text(pages: DataFrame, weights: dict[str, float], html_col: str = "html", keep: list[str] | None = None) -> DataFrame:
