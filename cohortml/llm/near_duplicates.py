@@ -9,7 +9,8 @@ by their full sets. At a similarity of 0.8 a pair is missed about twice in a mil
 
 Large groups never become all pairs. Exact copies of a set are one node. In every bucket
 the nodes are compared with its smallest node first; only nodes that are still in different
-groups afterwards are compared with each other.
+groups afterwards are compared with each other, and of these only pairs that could
+reach the threshold by the number of shingles that each shares with any other document.
 """
 
 from __future__ import annotations
@@ -190,11 +191,16 @@ def near_duplicates(
 
     grouped = members.join(roots, "node", "left").select("bucket", "node", "n", F.coalesce("root", "node").alias("root"))
     mixed = grouped.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("bucket")
-    grouped = stored(grouped.join(mixed, "bucket"), folder, "mixed")
-    a, b = (grouped.select("bucket", *[F.col(c).alias(f"{c}_{k}") for c in ("node", "n", "root")]) for k in ("a", "b"))
+    # Two sets can have no more in common than the shingles of either that occur in a second set at all.
+    alone = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("rows"))
+    alone = alone.where("rows = 1").groupBy("node").agg(F.count("*").alias("own"))
+    grouped = grouped.join(mixed, "bucket").join(alone, "node", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0)))
+    grouped = stored(grouped.where(F.col("common") * 100 >= F.col("n") * percent), folder, "mixed")
+    a, b = (grouped.select("bucket", *[F.col(c).alias(f"{c}_{k}") for c in ("node", "n", "root", "common")]) for k in ("a", "b"))
+    enough = F.least("common_a", "common_b") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
     rest = (
         a.join(b, "bucket")
-        .where((F.col("node_a") > F.col("node_b")) & (F.col("root_a") != F.col("root_b")) & alike("n_a", "n_b"))
+        .where((F.col("node_a") > F.col("node_b")) & (F.col("root_a") != F.col("root_b")) & enough)
         .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
         .distinct()
     )
