@@ -9,8 +9,8 @@ by their full sets. At a similarity of 0.8 a pair is missed about twice in a mil
 
 Large groups never become all pairs. Exact copies of a set are one node. In every bucket
 the nodes are compared with its smallest node first; only nodes that are still in different
-groups afterwards are compared with each other, and of these only pairs that could
-reach the threshold by the number of shingles that each shares with any other document.
+groups afterwards are compared with each other, and of these only pairs that share one
+of their rarest shingles, without which they could not reach the threshold.
 """
 
 from __future__ import annotations
@@ -133,6 +133,22 @@ def _full_sets(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFr
     return docs.select(id_col, text_col).mapInArrow(run, f"node {kind}, shingles array<long>")
 
 
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``node, own, rare``: how many shingles only this set has, and its next rarest ones, rarest first.
+
+    If two sets must share k shingles, a set of n can lack n - k of them, so of the first n - k + 1
+    of both sets, in one order for all, at least one is shared. ``rare`` is long enough for every set that
+    could be linked; a set with too many shingles of its own has no row.
+    """
+    each = sets.select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    common = each.groupBy("shingle").agg(F.count("*").alias("rows")).where("rows > 1")
+    ranked = each.join(common, "shingle").groupBy("node").agg(F.first("n").alias("n"), F.sort_array(F.collect_list(F.struct("rows", "shingle"))).alias("common"))
+    own = F.col("n") - F.size("common")
+    spare = F.floor(F.col("n") * (100 - percent) / 100) + 1 - own
+    # Half of each hash is enough: chance agreements only add comparisons.
+    return ranked.where(spare > 0).select("node", own.alias("own"), F.transform(F.slice("common", F.lit(1), spare.cast("int")), lambda x: F.shiftright(x["shingle"], 32).cast("int")).alias("rare"))
+
+
 def near_duplicates(
     docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -190,17 +206,23 @@ def near_duplicates(
     roots = stored(components(links, f"{folder}/hubs"), folder, "roots-hubs")
 
     grouped = members.join(roots, "node", "left").select("bucket", "node", "n", F.coalesce("root", "node").alias("root"))
-    mixed = grouped.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("bucket")
-    # Two sets can have no more in common than the shingles of either that occur in a second set at all.
-    alone = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("rows"))
-    alone = alone.where("rows = 1").groupBy("node").agg(F.count("*").alias("own"))
-    grouped = grouped.join(mixed, "bucket").join(alone, "node", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0)))
-    grouped = stored(grouped.where(F.col("common") * 100 >= F.col("n") * percent), folder, "mixed")
-    a, b = (grouped.select("bucket", *[F.col(c).alias(f"{c}_{k}") for c in ("node", "n", "root", "common")]) for k in ("a", "b"))
-    enough = F.least("common_a", "common_b") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
+    # Two nodes of a bucket's largest group need no comparison, so one of each pair is outside it.
+    largest = (
+        grouped.groupBy("bucket", "root").agg(F.count("*").alias("rows"))
+        .groupBy("bucket").agg(F.max_by("root", F.struct("rows", "root")).alias("main"), F.count("*").alias("groups"))
+        .where("groups > 1").select("bucket", "main")
+    )
+    mixed = stored(grouped.join(largest, "bucket"), folder, "mixed")
+    mixed = stored(mixed.join(_rare_shingles(sets.join(mixed.select("node").distinct(), "node", "left_semi"), percent), "node"), folder, "rare")
+    a, b = (mixed.select("bucket", "main", *[F.col(c).alias(f"{c}_{k}") for c in ("node", "n", "root", "own", "rare")]) for k in ("a", "b"))
+    needed = F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent))
+    first_a, first_b = (
+        F.slice(f"rare_{k}", F.lit(1), F.greatest(F.col(f"n_{k}") - needed + 1 - F.col(f"own_{k}"), F.lit(0)).cast("int")) for k in ("a", "b")
+    )
+    once = (F.col("root_b") == F.col("main")) | (F.col("node_a") > F.col("node_b"))
     rest = (
-        a.join(b, "bucket")
-        .where((F.col("node_a") > F.col("node_b")) & (F.col("root_a") != F.col("root_b")) & enough)
+        a.where("root_a != main").join(b.drop("main"), "bucket")
+        .where((F.col("root_a") != F.col("root_b")) & once & alike("n_a", "n_b") & F.arrays_overlap(first_a, first_b))
         .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
         .distinct()
     )
