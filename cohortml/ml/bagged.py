@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortml.ml.logistic import fit_logistic, with_features
-from cohortml.operators.features import BROADCAST_VOCABULARY_LIMIT, entries
-from cohortml.operators.sampling import SEED, bootstrap_weights
+from cohortml.operators.sampling import SEED, bag_weight
 
+#: Largest model, in bytes of its coefficients, that is sent whole to every executor.
+BROADCAST_BYTES = 256 << 20
 COMBINERS = ("margin", "probability", "vote")
 
 
@@ -46,45 +47,43 @@ class BaggedLogisticModel:
     def members(self) -> int:
         return len(self.intercepts)
 
-    def _weights_by_feature(self) -> DataFrame:
-        """One row per feature: a member -> coefficient map."""
-        w = self.coefficients.groupBy("feature_index").agg(
-            F.map_from_entries(F.collect_list(F.struct("member", "coefficient"))).alias("w")
-        )
-        return F.broadcast(w) if self.size <= BROADCAST_VOCABULARY_LIMIT else w
-
-    def margins(self, dataset: DataFrame) -> DataFrame:
-        """``patient_id, margins`` (one margin per member) for each patient of ``dataset``.
+    def margins(self, dataset: DataFrame, keep: tuple[str, ...] = ("patient_id",)) -> DataFrame:
+        """``keep`` and ``margins`` (one margin per member) for each patient of ``dataset``.
 
-        Entries meet the coefficients in one join; each patient's entries (at most the
-        vocabulary size) are regrouped once and the member sums are array expressions.
+        The coefficients, one row per feature, are broadcast up to ``BROADCAST_BYTES``. Then the
+        products are summed in order where the patient's row lies, and at most one row of sums
+        per patient is shuffled, or none if ``dataset`` is already partitioned by patient.
+        Larger models are joined by feature; their sums can differ in the last digits.
         """
-        joined = entries(dataset).join(self._weights_by_feature(), "feature_index", "left")
-        grouped = joined.groupBy("patient_id").agg(F.collect_list(F.struct("value", "w")).alias("_e"))
-        intercepts = F.array(*[F.lit(float(b)) for b in self.intercepts])
-        members = F.sequence(F.lit(0), F.lit(self.members - 1))
-        margins = F.transform(
-            members,
-            lambda b: F.aggregate(
-                "_e",
-                F.element_at(intercepts, b + 1),
-                lambda acc, e: acc + F.coalesce(F.try_element_at(e["w"], b), F.lit(0.0)) * e["value"],
-            ),
+        by_member = [
+            F.coalesce(F.sum(F.when(F.col("member") == b, F.col("coefficient"))), F.lit(0.0)) for b in range(self.members)
+        ]
+        weights = self.coefficients.groupBy("feature_index").agg(F.array(*by_member).alias("_w"))
+        if 8 * self.size * (self.members + 1) <= BROADCAST_BYTES:
+            weights = F.broadcast(weights)
+        entries = dataset.select(*keep, F.explode_outer(F.arrays_zip("indices", "values")).alias("_e")).select(
+            *keep, F.col("_e.indices").alias("feature_index"), F.col("_e.values").alias("_value")
         )
-        return grouped.select("patient_id", margins.alias("margins"))
-
-    def score(self, dataset: DataFrame, combine: str = "margin") -> DataFrame:
-        """``patient_id`` with the combiner's columns (see the module docstring)."""
+        products = entries.join(weights, "feature_index", "left")
+        sums = [
+            (F.coalesce(F.sum(F.get("_w", b) * F.col("_value")), F.lit(0.0)) + float(start)).alias(f"_m{b}")
+            for b, start in enumerate(self.intercepts)
+        ]
+        summed = products.groupBy(*keep).agg(*sums)
+        return summed.select(*keep, F.array(*[f"_m{b}" for b in range(self.members)]).alias("margins"))
+
+    def score(self, dataset: DataFrame, combine: str = "margin", keep: tuple[str, ...] = ("patient_id",)) -> DataFrame:
+        """``keep`` with the combiner's columns (see the module docstring)."""
         if combine not in COMBINERS:
             raise ValueError(f"combine must be one of {COMBINERS}")
-        m = self.margins(dataset)
+        m = self.margins(dataset, keep)
         n = float(self.members)
         t = self.threshold
         if combine == "margin":
             mean = F.aggregate("margins", F.lit(0.0), lambda a, x: a + x) / n
             prob = sigmoid(mean)
             return m.select(
-                "patient_id",
+                *keep,
                 mean.alias("raw"),
                 prob.alias("probability"),
                 F.when(prob > t, 1.0).otherwise(0.0).alias("prediction"),
@@ -92,11 +91,11 @@ class BaggedLogisticModel:
         if combine == "probability":
             prob = F.aggregate("margins", F.lit(0.0), lambda a, x: a + sigmoid(x)) / n
             return m.select(
-                "patient_id", prob.alias("probability"), F.when(prob > t, 1.0).otherwise(0.0).alias("prediction")
+                *keep, prob.alias("probability"), F.when(prob > t, 1.0).otherwise(0.0).alias("prediction")
             )
         votes = F.size(F.filter("margins", lambda x: sigmoid(x) > t))
         return m.select(
-            "patient_id",
+            *keep,
             votes.cast("int").alias("votes"),
             F.when(votes * 2 > self.members, 1.0).otherwise(0.0).alias("prediction"),
         )
@@ -168,11 +167,9 @@ def fit_bagged(
     """
     spark = train.sparkSession
     data = with_features(train)
-    weights = bootstrap_weights(train, bags, seed)
 
     def one(bag: int):
-        w = weights.filter(F.col("bag") == bag).select("patient_id", "weight")
-        rows = data.join(w, "patient_id").filter(F.col("weight") > 0)
+        rows = data.withColumn("weight", bag_weight(F.lit(bag), seed)).filter(F.col("weight") > 0)
         model = fit_logistic(rows, reg_param, max_iter, weight_col="weight")
         return bag, model.coefficients.toArray().tolist(), float(model.intercept)
 

@@ -18,9 +18,6 @@ from cohortml.operators.ranking import dense_index
 FAMILIES = ("dx", "med", "lab", "vital")
 COUNTED = ("dx", "med")
 BMI_FEATURE = "BMI"
-# Vocabularies up to this many names are broadcast to every task when building vectors;
-# larger ones are joined with a shuffle.
-BROADCAST_VOCABULARY_LIMIT = 2_000_000
 
 EVENT_COLUMNS = ["source", "patient_id", "ts", "name", "value"]
 
@@ -98,7 +95,7 @@ def restrict_to_allowlist(features: DataFrame, allowlist: DataFrame) -> DataFram
     restricted = pairs.select("family").distinct().withColumn("_restricted", F.lit(True))
     allowed = pairs.withColumn("_allowed", F.lit(True))
     return (
-        features.join(restricted, "family", "left")
+        features.join(F.broadcast(restricted), "family", "left")
         .join(allowed, ["family", "name"], "left")
         .filter(F.col("_restricted").isNull() | F.col("_allowed").isNotNull())
         .drop("_restricted", "_allowed")
@@ -132,13 +129,10 @@ def patient_vectors(features: DataFrame, vocabulary: DataFrame, size: int) -> Da
     """One sparse vector per patient: ``patient_id, size, indices, values``.
 
     Indices ascend without repeats; zero values are kept as entries. A patient's entries
-    are bounded by the vocabulary size, so collecting them per patient is safe. The
-    vocabulary is broadcast only when its measured size is under the limit.
+    are bounded by the vocabulary size, so collecting them per patient is safe. Spark
+    broadcasts the vocabulary while it is small in bytes.
     """
-    vocab = vocabulary.select("feature", "feature_index")
-    if size <= BROADCAST_VOCABULARY_LIMIT:
-        vocab = F.broadcast(vocab)
-    entries = features.join(vocab, "feature", "inner")
+    entries = features.join(vocabulary.select("feature", "feature_index"), "feature", "inner")
     grouped = entries.groupBy("patient_id").agg(
         F.array_sort(F.collect_list(F.struct("feature_index", "value"))).alias("_e")
     )
@@ -167,9 +161,3 @@ def to_ml_vector(size="size", indices="indices", values="values"):
     )
     return F.from_json(F.to_json(F.struct(storage.alias("v"))), _VECTOR_SCHEMA)["v"]
 
-
-def entries(dataset: DataFrame) -> DataFrame:
-    """One row per vector entry: ``patient_id, feature_index, value``."""
-    return dataset.select(
-        "patient_id", F.posexplode(F.arrays_zip("indices", "values")).alias("_k", "_e")
-    ).select("patient_id", F.col("_e.indices").alias("feature_index"), F.col("_e.values").alias("value"))

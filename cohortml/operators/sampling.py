@@ -14,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortml.functions.draws import poisson_count, uniform
@@ -120,6 +120,12 @@ def class_counts(split: Split) -> DataFrame:
     return wide.select(F.explode(F.array(*cells)).alias("c")).select("c.split", "c.label", "c.n")
 
 
+def bag_weight(bag: Column, seed: int = SEED) -> Column:
+    """How often a bag holds the row's ``patient_id``: a function of the two and the seed only."""
+    key = F.concat(bag.cast("string"), F.lit(":"), F.col("patient_id"))
+    return poisson_count(uniform(key, seed, "bag")).cast("int")
+
+
 def bootstrap_weights(train: DataFrame, bags: int = 10, seed: int = SEED) -> DataFrame:
     """``bag, patient_id, weight``: a Poisson(1) count per patient and bag, zeros included.
 
@@ -127,10 +133,7 @@ def bootstrap_weights(train: DataFrame, bags: int = 10, seed: int = SEED) -> Dat
     drawn directly from a key hash of (bag, patient_id), so it needs no extra partitions.
     """
     bagged = train.select("patient_id", F.explode(F.sequence(F.lit(0), F.lit(bags - 1))).alias("bag"))
-    key = F.concat(F.col("bag").cast("string"), F.lit(":"), F.col("patient_id"))
-    return bagged.select(
-        F.col("bag").cast("int"), "patient_id", poisson_count(uniform(key, seed, "bag")).cast("int").alias("weight")
-    )
+    return bagged.select(F.col("bag").cast("int"), "patient_id", bag_weight(F.col("bag"), seed).alias("weight"))
 
 
 def fold_assignment(train: DataFrame, folds: int = 3, seed: int = SEED) -> DataFrame:

@@ -113,8 +113,7 @@ class Experiment:
 
 def bagged_scores(model: BaggedLogisticModel, rows: DataFrame) -> DataFrame:
     """``patient_id, label, score, prediction`` from the mean-margin combiner."""
-    scored = model.score(rows, "margin")
-    return rows.select("patient_id", "label").join(scored, "patient_id").select(
+    return model.score(rows, "margin", keep=("patient_id", "label")).select(
         "patient_id", "label", F.col("probability").alias("score"), "prediction"
     )
 

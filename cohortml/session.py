@@ -44,18 +44,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def stable_layout(df: DataFrame, key: str = "patient_id", rows_per_partition: int = 250_000) -> DataFrame:
+def stable_layout(df: DataFrame, key: str = "patient_id", rows_per_partition: int = 10_000) -> DataFrame:
     """``df`` checkpointed in a layout that depends only on its rows.
 
     Model fits draw per-partition random numbers and sum in partition order, so the same
     rows in another order can give another model. Rows coming out of a shuffle have no
     fixed order; hash-partitioning by a unique key and sorting inside each partition
-    fixes it. The partition count follows the row count, so small training sets are not
-    spread over many near-empty partitions and large ones still use the whole cluster.
+    fixes it. The partition count follows from the row count and ``rows_per_partition``
+    alone, so the session's settings do not change a model. Lower it for more parallel fits.
     """
-    spark = df.sparkSession
     df = cut_lineage(df)
     rows = df.count()
-    cap = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(1, min(cap, -(-rows // rows_per_partition)))
+    partitions = max(1, -(-rows // rows_per_partition))
     return cut_lineage(df.repartition(partitions, key).sortWithinPartitions(key))

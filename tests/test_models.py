@@ -12,6 +12,7 @@ from cohortml.ml.forest import fit_forest, load_forest, score_forest, tree_summa
 from cohortml.ml.logistic import fit_logistic, score_logistic, with_features
 from cohortml.operators.metrics import auroc
 from cohortml.plans.experiments import Experiment
+from cohortml.session import stable_layout
 
 
 @pytest.fixture(scope="module")
@@ -113,3 +114,42 @@ def test_forest_vote_comparison_laws(spark, small_dir):
         assert r.hard_prediction == (1.0 if r.votes * 2 > 3 else 0.0)
         assert r.soft_prediction == (1.0 if r.soft_probability > 0.5 else 0.0)
         assert r.differs == (r.hard_prediction != r.soft_prediction)
+
+
+@pytest.fixture(scope="module")
+def three_members(spark):
+    """A made-up ensemble whose mean margin and majority disagree on patient a."""
+    coefs = spark.createDataFrame(
+        [(0, 0, 10.0), (1, 0, -1.0), (2, 0, -1.0), (0, 2, 0.5)], "member int, feature_index int, coefficient double"
+    )
+    return BaggedLogisticModel(coefs, [0.0, 0.0, 0.25], 3)
+
+
+def test_margins_of_given_members(spark, three_members):
+    data = spark.createDataFrame(
+        [("a", 3, [0, 2], [1.0, 2.0]), ("no entries", 3, [], []), ("unknown name", 3, [1], [4.0])],
+        "patient_id string, size int, indices array<int>, values array<double>",
+    )
+    margins = {r.patient_id: r.margins for r in three_members.margins(data).collect()}
+    assert margins == {"a": [11.0, -1.0, -0.75], "no entries": [0.0, 0.0, 0.25], "unknown name": [0.0, 0.0, 0.25]}
+    assert {r.patient_id: r.prediction for r in three_members.score(data).collect()}["a"] == 1.0
+    assert {r.patient_id: r.prediction for r in three_members.score(data, "vote").collect()}["a"] == 0.0
+
+
+def test_scoring_reuses_the_partitioning_by_patient(planted, three_members):
+    placed = planted.repartition(4, "patient_id")
+    plan = three_members.score(placed)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(patient_id") == 1, plan
+
+
+def test_layout_ignores_the_shuffle_setting(spark, planted):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    layouts = []
+    try:
+        for n in ("2", "8"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            placed = stable_layout(planted, rows_per_partition=30).withColumn("part", F.spark_partition_id())
+            layouts.append([(r.part, r.patient_id) for r in placed.collect()])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert layouts[0] == layouts[1] and len({part for part, _ in layouts[0]}) > 8
