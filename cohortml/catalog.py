@@ -31,6 +31,7 @@ from cohortml.plans import attrition as AT
 from cohortml.plans import dataset as D
 from cohortml.plans import ingest as IN
 from cohortml.plans import experiments as E
+from cohortml.plans import forecast as FO
 from cohortml.session import cut_lineage, job_folder, stable_layout
 from cohortml.sources import extracts as X
 
@@ -523,3 +524,18 @@ def bagged_member_agreement(spark, data_dir):
     """Per labelled patient: the three combiners' decisions and how many members agree with each."""
     c, model = _bagged(spark, data_dir)
     return model.agreement(c.labelled)
+
+
+def yearly_risk_forecast(spark, data_dir):
+    """Risk of a first heart-failure diagnosis within a year, from a model trained a year earlier."""
+    return FO.yearly_risk_forecast(cohort(spark, data_dir), job_folder(spark, "yearly_risk_forecast"))
+
+
+def risk_factors(spark, data_dir):
+    """Features of the past five years that go with a first heart-failure diagnosis in the next one."""
+    return FO.risk_factors(cohort(spark, data_dir))
+
+
+def target_candidates(spark, data_dir):
+    """Per diagnosis code: possible cases, and those with enough history, if it were the study's target."""
+    return FO.target_candidates(cohort(spark, data_dir))
