@@ -87,24 +87,24 @@ def read_extracts(spark: SparkSession, data_dir: str, names=EXTRACTS) -> dict[st
 
 
 # Options for extract CSV files: text columns, header skipped, doubled quotes unescaped,
-# white space kept as stored, quoted fields may span lines.
+# white space kept as stored.
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
     "inferSchema": False,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "multiLine": True,
 }
 
 
-def read_extract_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_extract_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read a raw extract CSV file as all-text columns, header skipped.
 
     Columns keep their file order, so the loaders below can read them by position.
-    Unquoted empty fields read as null, quoted empty fields as empty text.
+    Unquoted empty fields read as null, quoted empty fields as empty text. Set ``multi_line``
+    where quoted fields hold line breaks; each file is then read by one task.
     """
-    return spark.read.options(**CSV_OPTIONS).csv(path)
+    return spark.read.options(**CSV_OPTIONS, multiLine=multi_line).csv(path)
 
 
 def table_name_of(path: str) -> str:
@@ -113,9 +113,9 @@ def table_name_of(path: str) -> str:
     return found[1] if found else path
 
 
-def csv_table(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
+def csv_table(spark: SparkSession, path: str, name: str | None = None, multi_line: bool = False) -> DataFrame:
     """Read a CSV extract and register it as a temporary view (named after the file)."""
-    df = read_extract_csv(spark, path)
+    df = read_extract_csv(spark, path, multi_line)
     df.createOrReplaceTempView(name or table_name_of(path))
     return df
 
@@ -167,15 +167,21 @@ def outpatient_fields(records: DataFrame) -> DataFrame:
 
 
 def load_outpatient(records: DataFrame) -> Loaded:
-    """Outpatient encounters from repaired records (see ``repair_records``).
+    """Outpatient encounters from repaired records, without the lines that they come from."""
+    loaded = load_encounter_records(records)
+    return Loaded(loaded.rows.drop("file_name", "line_no"), loaded.quarantine)
 
-    Field 1 is the encounter id, field 2 the patient id and field 5 the time. Records with
-    fewer than six fields are quarantined as malformed, and those with an invalid time as
-    invalid_time.
+
+def load_encounter_records(records: DataFrame, time_field: int = 5, outpatient: bool = True) -> Loaded:
+    """Encounters from repaired records (see ``repair_records``), with file_name and line_no.
+
+    Field 1 is the encounter id and field 2 the patient id; outpatient records have the time in
+    field 5, inpatient ones in field 6. Records that end before it are quarantined as
+    malformed, and those with an invalid time as invalid_time.
     """
     fielded = outpatient_fields(records)
-    complete = F.size("fields") >= 6
-    raw_ts = F.when(complete, F.get("fields", 5))
+    complete = F.size("fields") > time_field
+    raw_ts = F.when(complete, F.get("fields", time_field))
     ts = event_time(raw_ts)
     typed = (
         parsed_once(fielded, ts, "ts")
@@ -184,7 +190,9 @@ def load_outpatient(records: DataFrame) -> Loaded:
             F.get("fields", 1).alias("encounter_id"),
             F.get("fields", 2).alias("patient_id"),
             "ts",
-            F.lit(True).alias("outpatient"),
+            F.lit(outpatient).alias("outpatient"),
+            "file_name",
+            "line_no",
         )
     )
     quarantine = fielded.filter(ts.isNull()).select(
