@@ -1,11 +1,15 @@
 """Language-model scores from a log-frequency Bloom filter of word n-grams.
 
-Counts of words and word pairs are taken over all training documents and quantised on a
-logarithmic scale. The filter holds an n-gram once per level up to its own, so probing the
-levels one by one, until one is missing, gives back the quantised count. The filter is
-broadcast; its size is bounded, and when a corpus has too many pairs for it, the rarest are
-left out first. Probabilities of pairs are interpolated with add-one probabilities of
-words, with a weight per frequency of the first word that is fitted by leaving one out.
+Words and word pairs are counted over all training documents. The counts of frequent pairs are
+quantised on a logarithmic scale and held in a filter, once per level up to their own, so probing
+the levels one by one, until one is missing, gives back the quantised count. The filter is
+broadcast, and so are the exact counts of frequent words. Both are bounded; whatever they
+do not hold is joined to the stored counts, so no pair is left out however large the corpus.
+
+Probabilities of pairs are interpolated with add-one probabilities of words, with a weight per
+frequency of the first word that is fitted by leaving one out. As a sum over a text, that is
+the words' own log probabilities, a discount per word for what may follow it, and a gain per
+known pair. Each term depends on one word or one pair, so each can be looked up by itself.
 
 Tokens are lower-cased (A-Z) words and one end per document; the end also opens the next one.
 """
@@ -18,7 +22,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortml.llm.arrow_text import blocks, lists, mix, words
@@ -33,6 +38,7 @@ PROBES = 4
 SEGMENTS = 256
 WEIGHTS = np.array([0.0, 0.0003, 0.001, 0.003, 0.01, 0.03, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9])
 _ONE = np.uint64(1)
+PAIR = "((shiftleft(before, 32) | shiftrightunsigned(before, 32)) ^ word) | 1L"
 
 
 def tokens(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -41,10 +47,37 @@ def tokens(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, offsets[1:], END) & ~_ONE, offsets + np.arange(len(offsets))
 
 
-def pairs(found: np.ndarray) -> np.ndarray:
-    """The hash (lowest bit 1) of each token with the one before it; the first follows an end."""
-    before = np.concatenate([[END & ~_ONE], found[:-1]])
-    return mix(mix(before) + found) | _ONE
+def before(found: np.ndarray) -> np.ndarray:
+    """The token before each token; the first follows an end."""
+    return np.concatenate([[END & ~_ONE], found[:-1]])
+
+
+def pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The key (lowest bit 1) of each pair of even codes, as ``PAIR`` computes it in Spark."""
+    return (first << np.uint64(32) | first >> np.uint64(32)) ^ second | _ONE
+
+
+@dataclass
+class FrequentWords:
+    """Sorted hashes of frequent words and their exact counts.
+
+    A frequent word's code is twice its place, which packs much better than a hash; other words keep their hash.
+    """
+
+    hashes: np.ndarray
+    counts: np.ndarray
+
+    def codes(self, found: np.ndarray) -> np.ndarray:
+        if not len(self.hashes):
+            return found
+        at = np.minimum(np.searchsorted(self.hashes, found), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == found, at.astype(np.uint64) << _ONE, found)
+
+    def count(self, codes: np.ndarray) -> np.ndarray:
+        """Counts by code, 0 for words that are not frequent."""
+        n, known = np.zeros(len(codes), np.int64), codes < np.uint64(2 * len(self.hashes))
+        n[known] = self.counts[(codes[known] >> _ONE).astype(np.int64)]
+        return n
 
 
 def level(counts):
@@ -64,15 +97,19 @@ def _bits(grams: np.ndarray, at: int, probe: int, segment_bits: int) -> np.ndarr
 
 
 def _segment(grams: np.ndarray) -> np.ndarray:
-    return (grams >> np.uint64(56)).astype(np.int64)
+    return ((grams >> np.uint64(1) ^ grams >> np.uint64(33)) & np.uint64(SEGMENTS - 1)).astype(np.int64)
 
 
 @dataclass
 class CountFilter:
-    """Quantised counts of n-grams; too high by a level about once in a hundred times, never too low."""
+    """Quantised counts of n-grams; too high by a level about once in a hundred times, never too low.
+
+    An n-gram below the level ``least`` is not in the filter.
+    """
 
     data: np.ndarray
     segment_bits: int
+    least: int
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
         out, left = np.zeros(len(grams), np.int64), np.arange(len(grams))
@@ -86,34 +123,45 @@ class CountFilter:
         return out
 
 
-def count_ngrams(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``gram, n``: how often each token and each pair of tokens occurs in all of ``docs``."""
+def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``word, n``: how often each token occurs in all of ``docs``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, text_col):
-            found, offsets = tokens(batch[text_col])
-            for grams in (found, pairs(found)):
-                unique, n = np.unique(grams, return_counts=True)
-                yield pa.RecordBatch.from_pydict({"gram": pa.array(unique.view(np.int64)), "n": pa.array(n.astype(np.int64))})
+            unique, n = np.unique(tokens(batch[text_col])[0], return_counts=True)
+            yield pa.RecordBatch.from_pydict({"word": pa.array(unique.view(np.int64)), "n": pa.array(n.astype(np.int64))})
+
+    return docs.select(text_col).mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
 
-    return docs.select(text_col).mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+def count_pairs(docs: DataFrame, frequent: Broadcast, text_col: str = "text") -> DataFrame:
+    """``before, word, n``: how often each token follows each other one in all of ``docs``, by their codes."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, text_col):
+            found = tokens(batch[text_col])[0]
+            first, second = frequent.value.codes(before(found)), frequent.value.codes(found)
+            _, at, n = np.unique(pairs(first, second), return_index=True, return_counts=True)
+            columns = {"before": first[at].view(np.int64), "word": second[at].view(np.int64), "n": n.astype(np.int64)}
+            yield pa.RecordBatch.from_pydict({name: pa.array(column) for name, column in columns.items()})
+
+    return docs.select(text_col).mapInArrow(run, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("n"))
 
 
 def build_filter(counts: DataFrame, most_bits: int = 1 << 30) -> CountFilter:
-    """A filter of all words and of the pairs that occur at least twice, within ``most_bits``.
+    """A filter of the pairs in ``counts`` (``gram, n``) that occur at least twice, within ``most_bits``.
 
     If that would be too many entries, pairs need a higher count, as low as the size allows.
     """
-    is_pair = F.col("gram").bitwiseAND(1) == 1
-    steps = F.floor(F.log(F.col("n").cast("double")) / math.log(BASE) + 1e-9) + 1
-    sizes = counts.where(~is_pair | (F.col("n") > 1)).groupBy(is_pair.alias("pair"), steps.alias("level")).count().collect()
+    steps = (F.floor(F.log(F.col("n").cast("double")) / math.log(BASE) + 1e-9) + 1).cast("int")
+    sizes = counts.where("n > 1").groupBy(steps.alias("level")).count().orderBy("level").collect()
     least, entries = 2, sum(r["level"] * r["count"] for r in sizes)
-    for r in sorted((r for r in sizes if r["pair"]), key=lambda r: r["level"]):
+    for r in sizes:
         if entries * BITS_PER_ENTRY <= most_bits:
             break
         entries -= r["level"] * r["count"]
-        least = math.ceil(BASE ** r["level"] - 1e-9)
-    wanted = min(max(entries * BITS_PER_ENTRY, SEGMENTS * 1024), most_bits)
+        least = r["level"] + 1
+    wanted = min(max(entries * BITS_PER_ENTRY, SEGMENTS * 1024), max(most_bits, SEGMENTS * 8))
     segment_bits = 1 << math.ceil(math.log2(wanted / SEGMENTS))
 
     def fill(key: tuple, table: pa.Table) -> pa.Table:
@@ -125,75 +173,72 @@ def build_filter(counts: DataFrame, most_bits: int = 1 << 30) -> CountFilter:
                 bits[_bits(grams, at, probe, segment_bits)] = True
         return pa.table({"segment": pa.array([key[0].as_py()], pa.int32()), "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
 
-    kept = counts.where(~is_pair | (F.col("n") >= least)).withColumn("segment", F.shiftrightunsigned("gram", 56).cast("int"))
+    kept = counts.where(steps >= least).select("gram", "n", F.expr(f"cast((shiftrightunsigned(gram, 1) ^ shiftrightunsigned(gram, 33)) & {SEGMENTS - 1} as int)").alias("segment"))
     parts = kept.groupBy("segment").applyInArrow(fill, "segment int, bits binary")
     data = np.zeros((SEGMENTS, segment_bits // 8), np.uint8)
     for row in parts.toLocalIterator():
         data[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
-    return CountFilter(data.reshape(-1), segment_bits)
+    return CountFilter(data.reshape(-1), segment_bits, least)
 
 
-class Model:
-    """Interpolated probabilities from a filter; ``total`` and ``distinct`` are those of the training tokens."""
+def split_words(single: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """The most frequent words of ``single`` (``word, n``), ``most`` at the most, and all others."""
+    octile = F.floor(F.log2(F.col("n").cast("double")) * 8)
+    left, lowest = most, 1 << 20
+    for row in single.groupBy(octile.alias("k")).count().orderBy(F.desc("k")).collect():
+        left -= row["count"]
+        if left < 0:
+            break
+        lowest = row["k"]
+    return single.where(octile >= lowest), single.where(octile < lowest)
 
-    def __init__(self, counts: CountFilter, total: int, distinct: int, weights: np.ndarray | None = None):
-        self.counts, self.total, self.distinct = counts, total, distinct
-        self.weights = np.zeros(64) if weights is None else weights
-        self.typical = typical_counts()
 
-    def parts(self, found: np.ndarray, less: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Probability of each token alone, of each after the one before, and the frequency class of that one.
+def with_word_counts(counts: DataFrame, frequent: Broadcast, others: DataFrame) -> DataFrame:
+    """``gram, n, n_before, n_word``: the key of each pair, its count and those of its two words.
 
-        ``less`` is taken off all counts, to leave one occurrence out.
-        """
-        unique, place = np.unique(found, return_inverse=True)
-        alone = np.maximum(self.typical[self.counts.levels(unique)] - less, 0)[place]
-        end = np.maximum(self.typical[self.counts.levels(np.array([END & ~_ONE]))] - less, 0)
-        before = np.concatenate([end, alone[:-1]])
-        both = np.maximum(self.typical[self.counts.levels(pairs(found))] - less, 0)
-        after = np.minimum(both / np.maximum(before, 1), 1.0)
-        return (alone + 1) / (self.total + self.distinct + 1), after, np.log2(np.maximum(before, 1)).astype(np.int64)
+    Frequent words, which have many pairs each, are looked up in place. In the join with the others,
+    pairs that have their count already get odd keys, which no word has, and so spread evenly.
+    """
 
-    def log10(self, found: np.ndarray) -> np.ndarray:
-        alone, after, frequency = self.parts(found)
-        weight = self.weights[frequency]
-        return np.log10(weight * after + (1 - weight) * alone)
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = {f"n_{side}": pa.array(frequent.value.count(batch[side].to_numpy().view(np.uint64))) for side in ("before", "word")}
+            yield pa.RecordBatch.from_pydict({c: batch[c] for c in ("before", "word", "n")} | found)
 
+    counts = counts.mapInArrow(run, "before long, word long, n long, n_before long, n_word long")
+    done = counts.where("n_before > 0 and n_word > 0")
+    if not others.isEmpty():
+        counts = counts.where("n_before = 0 or n_word = 0")
+        for side in ("before", "word"):
+            key = F.when(F.col(f"n_{side}") == 0, F.col(side)).otherwise(F.xxhash64("before", "word").bitwiseOR(1))
+            rest = others.select(F.col("word").alias("key"), F.col("n").alias("found"))
+            counts = counts.withColumn("key", key).join(rest, "key", "left")
+            counts = counts.withColumn(f"n_{side}", F.coalesce("found", f"n_{side}")).drop("key", "found")
+        done = done.unionByName(counts)
+    return done.select(F.expr(PAIR).alias("gram"), "n", "n_before", "n_word")
 
-def fit_weights(docs: DataFrame, model: Model, sample_docs: int = 2000, text_col: str = "text") -> np.ndarray:
-    """The best interpolation weight per frequency class, on a sample of about ``sample_docs`` training documents."""
-    share = sample_docs / max(docs.count(), 1)
-    draw = F.pmod(F.xxhash64(text_col), F.lit(1 << 30)) / float(1 << 30)
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, text_col):
-            alone, after, frequency = model.parts(tokens(batch[text_col])[0], less=1)
-            gains = [np.bincount(frequency, np.log(w * after + (1 - w) * alone), 64) for w in WEIGHTS]
-            yield pa.RecordBatch.from_pydict({"frequency": pa.array(np.arange(64)), "gains": pa.array(np.stack(gains, 1).tolist())})
+def _class(counts):
+    """Frequency class of counts from 1 up."""
+    return np.floor(np.log2(np.maximum(counts, 1)) + 1e-9).astype(np.int64)
 
-    sums = docs.where(draw < share).select(text_col).mapInArrow(run, "frequency long, gains array<double>")
-    sums = sums.groupBy("frequency").agg(*[F.sum(F.col("gains")[k]).alias(f"w{k}") for k in range(len(WEIGHTS))]).collect()
-    best = np.zeros(64)
-    for row in sums:
-        best[row["frequency"]] = WEIGHTS[int(np.argmax(row[1:]))]
-    return best
 
+def _class_column(count: Column) -> Column:
+    return F.floor(F.log2(F.greatest(count, F.lit(1)).cast("double")) + 1e-9).cast("int")
 
-def frequent_words(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes and exact counts of the most frequent words, ``most`` at the most."""
-    octile = F.floor(F.log2(F.col("n").cast("double")) * 8)
-    left, lowest = most, None
-    for row in counts.groupBy(octile.alias("k")).count().orderBy(F.desc("k")).collect():
-        left -= row["count"]
-        if left < 0:
-            break
-        lowest = row["k"]
-    if lowest is None:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    table = counts.where(octile >= lowest).select("gram", "n").toArrow()
-    grams, n = table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy()
-    order = np.argsort(grams)
-    return grams[order], n[order]
+
+def fit_weights(counts: DataFrame, size: int) -> np.ndarray:
+    """The best interpolation weight per frequency class of the first word, over all pairs of all training documents.
+
+    Each occurrence is judged by the counts without it. ``size`` is the divisor of add-one probabilities.
+    """
+    after = F.least((F.col("n") - 1) / F.greatest(F.col("n_before") - 1, F.lit(1)), F.lit(1.0))
+    parts = counts.select("n", after.alias("after"), (F.col("n_word") / size).alias("alone"), _class_column(F.col("n_before") - 1).alias("class"))
+    gains = [F.sum(F.col("n") * F.log(float(w) * F.col("after") + float(1 - w) * F.col("alone"))) for w in WEIGHTS]
+    best = np.zeros(64)
+    for row in parts.groupBy("class").agg(*gains).collect():
+        best[row["class"]] = WEIGHTS[int(np.argmax(row[1:]))]
+    return best
 
 
 def score(
@@ -205,56 +250,73 @@ def score(
     add-one log10 probability of the tokens one by one) and ``score`` (that of the model).
     Null and empty texts are one end. Repeated rows are scored alike.
 
-    Exact counts of the ``most_words`` most frequent words travel with the filter. The other
-    words of the documents, a small share of all tokens, are joined to the table of counts.
+    Exact counts of the ``most_words`` most frequent words travel with a filter of frequent pairs, of
+    ``most_bits`` at most. All other words and pairs of the documents are joined to the tables of counts.
     """
     spark = docs.sparkSession
     folder = job_folder(spark, "ngram-scores")
-    is_pair = F.col("gram").bitwiseAND(1) == 1
-    counts = stored(count_ngrams(training, text_col).where(~is_pair | (F.col("n") > 1)), folder, "counts")
-    single = counts.where(~is_pair)
+    single = stored(count_words(training, text_col), folder, "words")
     total, distinct = single.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = Model(build_filter(counts, most_bits), total, distinct)
-    frequent, frequencies = frequent_words(single, most_words)
-    shared = spark.sparkContext.broadcast((model, frequent, frequencies))
-    model.weights = fit_weights(training, model, text_col=text_col) if total else model.weights
-    weights = model.weights
+    size = total + distinct + 1
+    top, others = split_words(single, most_words)
+    table = top.toArrow()
+    hashes = table["word"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    frequent = spark.sparkContext.broadcast(FrequentWords(hashes[order], table["n"].to_numpy()[order]))
+    counts = stored(with_word_counts(count_pairs(training, frequent, text_col), frequent, others), folder, "pairs")
+    weights = fit_weights(counts, size)
+    shared = spark.sparkContext.broadcast(build_filter(counts, most_bits))
+    discounts, odds = np.log10(1 - weights), weights / (1 - weights)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, frequent, frequencies = shared.value
-        model.weights = weights
+        words, pair_counts, typical = frequent.value, shared.value, typical_counts()
         for batch in blocks(batches, text_col):
             found, offsets = tokens(batch[text_col])
-            at = np.minimum(np.searchsorted(frequent, found), max(len(frequent) - 1, 0))
-            known = frequent[at] == found if len(frequent) else np.zeros(len(found), bool)
-            gains = np.zeros(len(found))
-            gains[known] = np.log10(frequencies[at[known]] + 1.0)
-            rare = np.concatenate([[0], np.cumsum(~known)])[offsets]
+            first, second = words.codes(before(found)), words.codes(found)
+            n_before, n, both = words.count(first), words.count(second), pairs(first, second)
+            levels = pair_counts.levels(both)
+            known, sure = n > 0, (n > 0) & (n_before > 0) & (levels >= pair_counts.least)
+            more = np.where(known, discounts[_class(n)], 0.0)
+            after = np.minimum(typical[levels[sure]] / n_before[sure], 1.0)
+            more[sure] += np.log10(1 + odds[_class(n_before[sure])] * after * size / (n[sure] + 1))
+            left = np.stack([~known, ~sure], 1).reshape(-1)
+            places = np.concatenate([[0], np.cumsum(left)])[2 * offsets]
             yield pa.RecordBatch.from_pydict(
                 {
                     id_col: batch[id_col],
                     "n_tokens": pa.array(np.diff(offsets), pa.int64()),
                     "known": pa.array(np.add.reduceat(known, offsets[:-1], dtype=np.int64)),
-                    "gain": pa.array(np.add.reduceat(gains, offsets[:-1])),
-                    "score": pa.array(np.add.reduceat(model.log10(found), offsets[:-1])),
-                    "rare": lists(found[~known].view(np.int64), rare),
+                    "gain": pa.array(np.add.reduceat(np.log10(n + 1.0), offsets[:-1])),
+                    "more": pa.array(np.add.reduceat(more, offsets[:-1])),
+                    "left": lists(np.stack([second, both], 1).reshape(-1)[left].view(np.int64), places),
                 }
             )
 
     kind = docs.schema[id_col].dataType.simpleString()
-    schema = f"`{id_col}` {kind}, n_tokens long, known long, gain double, score double, rare array<long>"
+    schema = f"`{id_col}` {kind}, n_tokens long, known long, gain double, more double, left array<long>"
     scored = stored(docs.select(id_col, text_col).mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()), folder, "scored")
-    rare = (
-        scored.select("row", F.explode("rare").alias("gram"))
-        .join(single, "gram")
+    by_class = lambda values, count: F.element_at(F.array(*[F.lit(float(v)) for v in values]), _class_column(F.col(count)) + 1)
+    after = F.least(F.col("n") / F.col("n_before"), F.lit(1.0))
+    pair_gain = F.log10(1 + by_class(odds, "n_before") * after * size / (F.col("n_word") + 1))
+    terms = counts.select("gram", pair_gain.cast("float").cast("double").alias("value"))
+    terms = terms.union(others.select("word", F.col("n").cast("double")))
+    is_word = F.col("gram").bitwiseAND(1) == 0
+    joined = (
+        scored.select("row", F.explode("left").alias("gram"))
+        .join(terms, "gram")
         .groupBy("row")
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1.0)).alias("rare_gain"))
+        .agg(
+            F.count_if(is_word).alias("joined_known"),
+            F.sum(F.when(is_word, F.log10(F.col("value") + 1)).otherwise(0.0)).alias("joined_gain"),
+            F.sum(F.when(is_word, by_class(discounts, "value")).otherwise(F.col("value"))).alias("joined_more"),
+        )
     )
-    return scored.join(rare, "row", "left").select(
+    base = F.col("gain") + F.coalesce("joined_gain", F.lit(0.0)) - F.col("n_tokens") * math.log10(size)
+    return scored.join(joined, "row", "left").select(
         id_col,
         "n_tokens",
-        (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        (F.col("known") + F.coalesce("joined_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("gain") + F.coalesce("rare_gain", F.lit(0.0)) - F.col("n_tokens") * math.log10(total + distinct + 1)).alias("base_score"),
-        "score",
+        base.alias("base_score"),
+        (base + F.col("more") + F.coalesce("joined_more", F.lit(0.0))).alias("score"),
     )

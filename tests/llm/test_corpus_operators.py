@@ -201,6 +201,38 @@ def test_ngram_scores(spark, docs):
     assert found[6].score > found[6].base_score
 
 
+def _pair_model_scores(texts, training):
+    """Scores with exact counts of all words and pairs, and weights fitted on all training texts."""
+    own = lambda text: [None, *_tokens(text), None]
+    both = Counter(p for t in training for p in zip(own(t), own(t)[1:]))
+    words = Counter(w for t in training for w in own(t)[1:])
+    size = sum(words.values()) + len(words) + 1
+    gains = np.zeros((64, len(ngram_scores.WEIGHTS)))
+    for (a, b), n in both.items():
+        after = min((n - 1) / max(words[a] - 1, 1), 1)
+        gains[max(words[a] - 1, 1).bit_length() - 1] += n * np.log(ngram_scores.WEIGHTS * after + (1 - ngram_scores.WEIGHTS) * words[b] / size)
+    weights = ngram_scores.WEIGHTS[gains.argmax(1)]
+
+    def log10(a, b):
+        w = weights[words[a].bit_length() - 1] if words[a] else 0
+        return np.log10(w * both[a, b] / max(words[a], 1) + (1 - w) * (words[b] + 1) / size)
+
+    return [sum(log10(a, b) for a, b in zip(own(t), own(t)[1:])) for t in texts]
+
+
+@pytest.mark.parametrize("most_words", [0, 100, 1_000_000])
+def test_pairs_outside_the_filter_count_in_full(docs, most_words):
+    found = _by_id(ngram_scores.score(docs, docs.where("doc_id != 6"), most_bits=0, most_words=most_words))
+    expected = _pair_model_scores(TEXTS, [t for i, t in enumerate(TEXTS) if i != 6])
+    assert [found[i].score for i in range(len(TEXTS))] == pytest.approx(expected)
+
+
+def test_the_filter_changes_scores_little(docs):
+    found = _by_id(ngram_scores.score(docs, docs.where("doc_id != 6")))
+    expected = _pair_model_scores(TEXTS, [t for i, t in enumerate(TEXTS) if i != 6])
+    assert [found[i].score for i in range(len(TEXTS))] == pytest.approx(expected, rel=0.02)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, size long")
     assert compression_rules(docs).count() == 0
