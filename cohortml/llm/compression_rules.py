@@ -3,8 +3,9 @@
 Repetitive text (boilerplate, loops, shouting templates) compresses much better than prose,
 and noise (encoded data, random characters) much worse. What is normal depends on length,
 because short inputs leave the compressor little to refer back to, so each length band has
-its own limits. Whole documents are measured once, and fixed chunks again, so that a long
-document is also rejected when a good part of it is repetitive or noise.
+its own limits. Whole documents are measured once, and chunks again, so that a document is also
+rejected when a good part of it is repetitive or noise. The chunks cover every byte: the last
+one ends with the text, and short texts have smaller chunks.
 """
 
 from __future__ import annotations
@@ -26,8 +27,9 @@ LIMITS = (
     (16384, 0.25, 0.75),
     (float("inf"), 0.20, 0.75),
 )
-CHUNK_BYTES = 2048
-CHUNK_LIMITS = (0.25, 0.78)
+#: (bytes of a chunk, its lowest and highest normal ratio); the largest that fits into a text is used.
+#: Encoded noise packs to 0.77, 0.84 and 0.93 at these sizes, prose to 0.53, 0.72 and 0.84 at most.
+CHUNKS = ((2048, 0.25, 0.75), (512, 0.32, 0.80), (256, 0.36, 0.90))
 MAX_BAD_CHUNKS = 0.25
 MIN_WORDS = 50
 MAX_REPEATED_WORDS = 0.5
@@ -66,14 +68,18 @@ def repeated_lines(text: bytes) -> int:
 
 
 def ratios(text: bytes, compressor: zstandard.ZstdCompressor) -> tuple[float, float]:
-    """Compressed share of the whole text, and the share of its full chunks outside the chunk limits."""
+    """Compressed share of the whole text, and the share of its chunks outside the chunk limits.
+
+    A text shorter than the smallest chunk is only measured whole.
+    """
     if not text:
         return 0.0, 0.0
     whole = len(compressor.compress(text)) / len(text)
-    low, high = CHUNK_LIMITS
-    starts = range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)
-    bad = sum(not low <= len(compressor.compress(text[i : i + CHUNK_BYTES])) / CHUNK_BYTES <= high for i in starts)
-    return whole, bad / len(starts) if len(starts) else 0.0
+    for size, low, high in CHUNKS:
+        if len(text) >= size:
+            starts = [*range(0, len(text) - size, size), len(text) - size]
+            return whole, sum(not low <= len(compressor.compress(text[i : i + size])) / size <= high for i in starts) / len(starts)
+    return whole, 0.0
 
 
 def _measure(values: pa.Array, compressor: zstandard.ZstdCompressor) -> dict:
