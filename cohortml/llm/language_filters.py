@@ -135,17 +135,18 @@ def _predict(values: pa.Array, model: LanguageFilters) -> dict:
     return {
         "lang_pred": pa.array([model.languages[b] if k else UNKNOWN for b, k in zip(best, known)], pa.string()),
         "score": np.where(known, score, 0.0),
+        "share": np.where(known, hits.max(1) / np.maximum(totals, 1), 0.0),
     }
 
 
 def predict(docs: DataFrame, model: LanguageFilters, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to the columns ``keep`` (default: all but the text) for every whole text.
+    """Add ``lang_pred``, ``score`` and ``share`` to the columns ``keep`` (default: all but the text) for every whole text.
 
     The score is the best language's share of the hits of the best two: 0.5 is a tie, 1 is no
-    doubt. Null, empty and letterless texts are ``und`` with score 0. A text with letters but
+    doubt. The share is that of the text's n-grams which the best language contains. Null, empty and letterless texts are ``und`` with score 0. A text with letters but
     no known n-gram gets the first language with score 0.
     """
-    return add_columns(docs, text_col, keep, "lang_pred string, score double", lambda: lambda values: _predict(values, model))
+    return add_columns(docs, text_col, keep, "lang_pred string, score double, share double", lambda: lambda values: _predict(values, model))
 
 
 def in_fold(id_col: str | Column, folds: int, fold: int) -> Column:

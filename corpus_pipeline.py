@@ -15,17 +15,17 @@ from cohortml.llm.compression_rules import compression_rules
 from cohortml.llm.near_duplicates import near_duplicates
 from cohortml.session import job_folder
 
-#: Share of n-gram hits that the best of two languages needs; at 0.5 they are even.
-LEAST_LANGUAGE_SCORE = 0.52
+#: Share of a text's n-grams that its language must contain; prose has 0.5 and more, noise below 0.1.
+LEAST_LANGUAGE_SHARE = 0.4
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose text is clearly in one of the languages of the labelled documents."""
+    """Keep documents in a language of the labelled ones, also if two of these are too alike to tell which."""
     model = language_filters.train(docs)
     plain = docs.withColumnsRenamed({c: f"_{i}" for i, c in enumerate(docs.columns)})
     text = plain.columns[docs.columns.index("text")]
     found = language_filters.predict(plain, model, text_col=text, keep=plain.columns)
-    kept = found.where((F.col("lang_pred") != language_filters.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    kept = found.where((F.col("lang_pred") != language_filters.UNKNOWN) & (F.col("share") >= LEAST_LANGUAGE_SHARE))
     return kept.select(*[F.col(p).alias(c) for p, c in zip(plain.columns, docs.columns)])
 
 
