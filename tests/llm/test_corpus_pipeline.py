@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import corpus_pipeline
@@ -15,3 +16,10 @@ def test_texts_between_two_like_languages_are_kept(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     kept = corpus_pipeline.identify_language(spark, docs, "")
     assert sorted(r.doc_id for r in kept.collect()) == list(range(100)) and kept.columns == docs.columns
+
+
+def test_encoded_texts_have_offsets_and_decode(spark):
+    docs = spark.createDataFrame([(1, LONG[:500], "a"), (2, "é 日本", "a")], "doc_id long, text string, source string")
+    for row, text in zip(corpus_pipeline.encode(spark, docs, "").orderBy("doc_id").collect(), (LONG[:500], "é 日本")):
+        assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
+        assert len(row.starts) == len(row.ends) == row.n_tokens and row.ends[-1] == len(text)
