@@ -227,6 +227,14 @@ def test_pairs_outside_the_filter_count_in_full(docs, most_words):
     assert [found[i].score for i in range(len(TEXTS))] == pytest.approx(expected)
 
 
+def test_weights_are_fitted_on_all_training_texts(spark):
+    draw = random.Random(8)
+    texts = [" ".join(draw.choices(_WORDS[: 5 + i % 90], k=6)) for i in range(4000)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = _by_id(ngram_scores.score(docs.where("doc_id < 50"), docs, most_bits=0))
+    assert [found[i].score for i in range(50)] == pytest.approx(_pair_model_scores(texts[:50], texts))
+
+
 def test_the_filter_changes_scores_little(docs):
     found = _by_id(ngram_scores.score(docs, docs.where("doc_id != 6")))
     expected = _pair_model_scores(TEXTS, [t for i, t in enumerate(TEXTS) if i != 6])
