@@ -36,8 +36,9 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 LABELS = frozenset(("article", "main"))
-#: Elements, and words of class, id and role names, that never hold the article's own text.
-ASIDE_TAGS = frozenset("nav footer aside form button menu dialog head".split())
+#: Elements that never hold the article's own text.
+ASIDE_TAGS = frozenset("nav footer aside button menu dialog head".split())
+#: Words of class, id and role names that speak against an element, as does the tag ``form``.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer form login masthead menu "
     "nav navbar navigation newsletter notice popup promo related replies reply search share sharing sidebar signup social sponsor sponsored subscribe widget".split()
@@ -45,46 +46,72 @@ ASIDE_NAMES = frozenset(
 ASIDE = "aside"
 #: Scores where nothing was learned: per word, and per tag.
 WORD, TAG = 1.0, -0.25
+#: What a name from ``ASIDE_NAMES`` takes off each word's score in a tiny element; nothing if it holds half of the page's words.
+NAMED = 8.0
 
 
 def _kind(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's kind, its tag and names, and whether it stands beside the article."""
+    """An element's kind, its tag and names, and whether its names speak against it."""
     names = sorted({w for m in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", m.lower()) if w}) if attributes else []
-    return ".".join([tag, *names[:3]]), tag in ASIDE_TAGS or not ASIDE_NAMES.isdisjoint(names)
+    return ".".join([tag, *names[:3]]), tag not in ("html", "body") and (tag == "form" or not ASIDE_NAMES.isdisjoint(names))
 
 
-def read(html: str) -> Iterator[tuple[str, str, bool]]:
-    """The page's text and tags in order: (kind of element, text or empty for a tag, inside a labelled article).
+def read(html: str) -> list[tuple[str, str, bool, float]]:
+    """The page's text and tags in order: (kind of element, text or empty for a tag, inside a labelled article, deduction).
 
-    Text beside the article has the kind ``aside``. Inline tags are skipped, ``br`` is a space.
+    Text beside the article has the kind ``aside``. Inline tags are skipped, ``br`` is a space. The deduction
+    is what the names of the elements around a text take off the score of each of its words.
     """
-    stack: list[tuple[str, str, bool]] = []
+    parents, named, sizes = [0], [False], [0]
+    found = []
+    for kind, text, inside, element in _walk(html, parents, named):
+        sizes.extend([0] * (len(parents) - len(sizes)))
+        if text and kind != ASIDE:
+            sizes[element] += len(text.split())
+        found.append((kind, text, inside, element))
+    if not any(named):
+        return [(kind, text, inside, 0.0) for kind, text, inside, _ in found]
+    for i in range(len(sizes) - 1, 0, -1):
+        sizes[parents[i]] += sizes[i]
+    less = [0.0] * len(sizes)
+    for i in range(1, len(sizes)):
+        less[i] = max(less[parents[i]], NAMED * (1 - 2 * sizes[i] / max(sizes[0], 1)) if named[i] else 0.0)
+    return [(kind, text, inside, less[element] if text else 0.0) for kind, text, inside, element in found]
+
+
+def _walk(html: str, parents: list[int], named: list[bool]) -> Iterator[tuple[str, str, bool, int]]:
+    """Text and tags as in ``read``, with the number of the element around them; adds each element to the two lists."""
+    stack: list[tuple[str, str, bool, int]] = []
     labelled = 0
     for match in TOKEN.finditer(html):
         closing, tag, attributes = match[2], match[3], match[4]
         if tag is None:
             text = match[0]
             if text[0] != "<" or text == "<":
-                yield (stack[-1][1] if stack else "", text, labelled > 0)
+                yield (stack[-1][1] if stack else "", text, labelled > 0, stack[-1][3] if stack else 0)
             continue
         tag = tag.lower()
         if tag in INLINE:
             if tag == "br":
-                yield (stack[-1][1] if stack else "", " ", labelled > 0)
+                yield (stack[-1][1] if stack else "", " ", labelled > 0, stack[-1][3] if stack else 0)
             continue
         if closing:
             at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
             if at is not None:
-                labelled -= sum(t in LABELS for t, _, _ in stack[at:])
+                labelled -= sum(t in LABELS for t, *_ in stack[at:])
                 del stack[at:]
         elif tag not in VOID:
             if stack and stack[-1][0] in ("p", "li", "dt", "dd", "option", "td", "th", "tr") and (stack[-1][0] == tag or stack[-1][0] == "p"):
                 stack.pop()
-            kind, beside = _kind(tag, attributes)
-            beside = beside or bool(stack) and stack[-1][2] or tag == "header" and not labelled
-            stack.append((tag, ASIDE if beside else kind, beside))
+            if tag == "body" and stack and stack[-1][0] == "head":
+                stack.pop()
+            kind, against = _kind(tag, attributes)
+            beside = tag in ASIDE_TAGS or bool(stack) and stack[-1][2] or tag == "header" and not labelled
+            parents.append(stack[-1][3] if stack else 0)
+            named.append(against)
+            stack.append((tag, ASIDE if beside else kind, beside, len(parents) - 1))
             labelled += tag in LABELS
-        yield (tag, "", labelled > 0)
+        yield (tag, "", labelled > 0, 0)
 
 
 def best_run(scores: np.ndarray) -> tuple[int, int]:
@@ -98,22 +125,23 @@ def best_run(scores: np.ndarray) -> tuple[int, int]:
     return int((sums[: end + 1] == lowest[end]).argmax()), end
 
 
-def _score(kind: str, text: str, weights: dict[str, float]) -> float:
+def _score(kind: str, text: str, less: float, weights: dict[str, float]) -> float:
     """A tag's or text's score. Boxes beside the article are left out anyway, so each costs no more than a tag."""
     if not text:
         return weights.get(f"<{kind}>", TAG)
-    return TAG if kind == ASIDE else weights.get(kind, WORD) * len(text.split())
+    word = weights.get(kind, WORD) - less
+    return TAG if kind == ASIDE or less and word <= 0 else word * len(text.split())
 
 
 def main_text(html: str, weights: dict[str, float]) -> str:
     """The article's blocks, one per line, with white space inside a block as one space."""
-    tokens = list(read(html))
-    scores = np.array([_score(kind, text, weights) for kind, text, _ in tokens])
+    tokens = read(html)
+    scores = np.array([_score(kind, text, less, weights) for kind, text, _, less in tokens])
     begin, end = best_run(scores)
     lines, block = [], []
-    for kind, text, _ in [*tokens[begin:end], ("", "", False)]:
+    for kind, text, _, less in [*tokens[begin:end], ("", "", False, 0.0)]:
         if text:
-            if kind != ASIDE and weights.get(kind, WORD) > 0:
+            if kind != ASIDE and weights.get(kind, WORD) > less:
                 block.append(text)
         elif block:
             lines.append(" ".join(unescape("".join(block)).split()))
@@ -136,8 +164,8 @@ def train(pages: DataFrame, html_col: str = "html", sample_pages: int = 2000, mo
         for batch in blocks(batches, html_col):
             found: Counter = Counter()
             for html in batch[html_col].to_pylist():
-                for kind, text, inside in read(html or ""):
-                    if kind not in LABELS and kind != ASIDE:
+                for kind, text, inside, less in read(html or ""):
+                    if kind not in LABELS and kind != ASIDE and not less:
                         found[kind if text else f"<{kind}>", inside] += len(text.split()) if text else 1
             keys = list(found)
             yield pa.RecordBatch.from_pydict(
