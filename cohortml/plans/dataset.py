@@ -64,7 +64,9 @@ class Cohort:
 
     @property
     def spark(self) -> SparkSession:
-        return self.raw["encounter"].sparkSession
+        """The session of the raw tables, or of the loaded stages where there are none."""
+        frames = [*self.raw.values(), *self.__dict__.values()]
+        return next(f.sparkSession for f in frames if isinstance(f, DataFrame))
 
     # -- loading ---------------------------------------------------------------------
     @cached_property
