@@ -16,6 +16,8 @@ from cohortml.llm import (
     language_filters,
     main_text,
     ngram_scores,
+    quality_classifier,
+    ranked_search,
     source_mix,
 )
 from cohortml.llm.compression_rules import compression_rules
@@ -87,3 +89,17 @@ def weighted_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_mix.mix_sources(sized).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
     )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that best fit each benchmark item by the words they share."""
+    return ranked_search.search(spark.read.parquet(f"{data_dir}/benchmark.parquet"), _documents(spark, data_dir))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality by its words; one fold of three is held out of training."""
+    docs, labels = _documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
+    held_out = in_fold("doc_id", 3, 1)
+    weights = quality_classifier.train(docs, labels.where(~held_out), "quality")
+    scored = quality_classifier.score(docs, weights, keep=["doc_id"])
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
