@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from cohortml.llm.arrow_text import add_columns, flat, lists
-from cohortml.llm.cached_encoder import CachedEncoder
+from cohortml.llm.cached_encoder import worker_encoder
 
 #: Contractions, letters, numbers, other signs (each with a leading space), and white space.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -64,57 +64,67 @@ def definition(tokens: list[bytes]) -> str:
     )
 
 
-def character_spans(ids: np.ndarray, lengths: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First and past-the-last character of each token; tokens that share a character all cover it."""
-    ends = np.cumsum(lengths[ids])
-    character = np.cumsum(text & 0xC0 != 0x80) - 1
-    return character[ends - lengths[ids]].astype(np.int32), (character[ends - 1] + 1).astype(np.int32)
+class TokenBytes:
+    """The bytes of all tokens in a row, from which those of any ids are gathered."""
 
+    def __init__(self, tokens: list[bytes]):
+        self.lengths = np.array([len(t) for t in tokens], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.data = np.frombuffer(b"".join(tokens), np.uint8)
 
-def _encode(values: pa.Array, encoder: CachedEncoder, lengths: np.ndarray | None) -> dict:
-    ids, offsets = encoder.ids(values)
-    columns = {"ids": lists(ids, offsets)}
-    if lengths is not None:
+    def join(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """The joined bytes of each run of ids between two offsets."""
+        lengths = self.lengths[ids]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        found = self.data[np.repeat(self.starts[ids] - ends[:-1], lengths) + np.arange(ends[-1])]
+        return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(ends[offsets].astype(np.int32)), pa.py_buffer(found)])
+
+    def spans(self, ids: np.ndarray, offsets: np.ndarray, values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """First and past-the-last character in its text of each token; tokens that share a character all cover it."""
         data, edges = flat(values)
-        spans = [
-            character_spans(ids[a:b], lengths, data[c:d]) for a, b, c, d in zip(offsets[:-1], offsets[1:], edges[:-1], edges[1:])
-        ]
-        columns |= {name: lists(np.concatenate([s[k] for s in spans]), offsets) for k, name in enumerate(("starts", "ends"))}
-    return columns
+        character = np.cumsum(data & 0xC0 != 0x80)
+        before = np.repeat(np.concatenate([[0], character])[edges[:-1]], np.diff(offsets))
+        ends = np.cumsum(self.lengths[ids])
+        return (character[ends - self.lengths[ids]] - 1 - before).astype(np.int32), (character[ends - 1] - before).astype(np.int32)
 
 
 def encode(
-    docs: DataFrame, ranks: str | None = None, text_col: str = "text", keep: list[str] | None = None, offsets: bool = True
+    docs: DataFrame,
+    ranks: str | None = None,
+    text_col: str = "text",
+    keep: list[str] | None = None,
+    offsets: bool = True,
+    decoded: bool = False,
 ) -> DataFrame:
     """Token ids of every whole text, as column ``ids``, beside the columns ``keep`` (default: all but the text).
 
     With ``offsets``, arrays ``starts`` and ``ends`` give the characters that each token
-    covers. A null or empty text has no tokens. Strings that other vocabularies reserve are
+    covers. With ``decoded``, the ids are decoded again where they were made, as by ``decode``. A null or empty text has
+    no tokens. Strings that other vocabularies reserve are
     ordinary text. Columns of ``keep`` named like a result are replaced by it.
     The rank file is read where the job is started and sent along with it.
     """
     tokens = read_ranks(ranks or rank_file())
-    model, lengths = definition(tokens), np.array([len(t) for t in tokens]) if offsets else None
+    model = definition(tokens)
 
     def make():
-        encoder = CachedEncoder(model)
-        return lambda values: _encode(values, encoder, lengths)
+        encoder, token_bytes = worker_encoder(model), TokenBytes(tokens)
 
-    added = "ids array<int>, starts array<int>, ends array<int>" if offsets else "ids array<int>"
-    return add_columns(docs, text_col, keep, added, make)
+        def derive(values: pa.Array) -> dict:
+            ids, edges = encoder.ids(values)
+            columns = {"ids": lists(ids, edges)}
+            if offsets:
+                columns |= {name: lists(places, edges) for name, places in zip(("starts", "ends"), token_bytes.spans(ids, edges, values))}
+            return columns | ({"decoded": token_bytes.join(ids, edges)} if decoded else {})
 
+        return derive
 
-def _decode(batches: Iterable[pa.RecordBatch], tokens: list[bytes]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, 256):
-            part = batch.slice(start, 256)
-            texts = [b"".join([tokens[i] for i in row.tolist()]) for row in map(_values, part["ids"])]
-            columns = {c: part[c] for c in part.schema.names} | {"decoded": pa.array(texts, pa.binary())}
-            yield pa.RecordBatch.from_pydict(columns)
+    added = "ids array<int>" + ", starts array<int>, ends array<int>" * offsets + ", decoded binary" * decoded
+    return add_columns(docs, text_col, keep, added, make)
 
 
-def _values(row: pa.ListScalar) -> np.ndarray:
-    return row.values.to_numpy() if row.is_valid else np.empty(0, np.int32)
+#: Rows that are decoded at a time.
+ROWS = 256
 
 
 def decode(encoded: DataFrame, ranks: str | None = None) -> DataFrame:
@@ -125,5 +135,14 @@ def decode(encoded: DataFrame, ranks: str | None = None) -> DataFrame:
     """
     tokens = read_ranks(ranks or rank_file())
     others = encoded.drop("decoded")
-    schema = T.StructType([*others.schema, T.StructField("decoded", T.BinaryType())])
-    return others.mapInArrow(lambda batches: _decode(batches, tokens), schema)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        token_bytes = TokenBytes(tokens)
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS):
+                part = batch.slice(start, ROWS)
+                sizes = part["ids"].value_lengths().fill_null(0).to_numpy()
+                found = token_bytes.join(part["ids"].flatten().to_numpy(), np.concatenate([[0], np.cumsum(sizes)]))
+                yield pa.RecordBatch.from_pydict({c: part[c] for c in part.schema.names} | {"decoded": found})
+
+    return others.mapInArrow(run, T.StructType([*others.schema, T.StructField("decoded", T.BinaryType())]))

@@ -5,7 +5,8 @@ Parquet tables, so it can be in any store that Spark reaches, and a lost executo
 are written again before the job ends:
 
 ``codebook``   one row per id in use: id, code length in bits. Canonical codes follow from these.
-``documents``  one row per document in ascending id order: document id, position, number of ids,
+``documents``  one row per document in ascending id order: document id, part of the table, number of ids in
+               this part before it, number of its own ids,
                its codes from the highest bit of the first byte on, and the bit offset of
                every ``STEP``-th id. Each document is a block that can be read alone, and
                decoding can start at each of these offsets.
@@ -14,16 +15,17 @@ are written again before the job ends:
 from __future__ import annotations
 
 import os
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortml.llm.arrow_text import blocks, lists
-from cohortml.llm.cached_encoder import CachedEncoder
+from cohortml.llm.cached_encoder import worker_encoder
 from cohortml.session import job_folder
 
 STEP = 256
@@ -121,7 +123,7 @@ def tokenize(docs: DataFrame, tokenizer: str | None = None, end_id: int = 2, id_
     definition = Path(tokenizer or word_tokenizer()).read_text()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = CachedEncoder(definition)
+        encoder = worker_encoder(definition)
         for batch in blocks(batches, text_col):
             ids, offsets = encoder.ids(batch[text_col])
             ids = np.insert(ids, offsets[1:], end_id).astype("<u4")
@@ -158,12 +160,28 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pydict({"id": pa.array(used, pa.int64()), "n": pa.array(total[used], pa.int64())})
 
 
+def _range_starts(tokens: DataFrame, id_col: str, parts: int) -> list:
+    """Where to cut the document ids into about ``parts`` ranges of equal size."""
+    ranged = tokens.select(id_col).where(F.col(id_col).isNotNull()).repartitionByRange(parts, id_col)
+    return sorted(r[1] for r in ranged.groupBy(F.spark_partition_id()).agg(F.min(id_col)).collect())[1:]
+
+
+def _running_total(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fill ``before`` with the ids of all earlier documents of the task."""
+    total = 0
+    for batch in batches:
+        ends = total + np.cumsum(batch["n_tokens"].to_numpy())
+        before = pa.array(np.concatenate([[total], ends[:-1]])[: len(ends)], pa.int64())
+        total = int(ends[-1]) if len(ends) else total
+        yield pa.RecordBatch.from_pydict({c: before if c == "before" else batch[c] for c in batch.schema.names})
+
+
 def write_ids(tokens: DataFrame, path: str, id_col: str = "doc_id", max_bits: int = MAX_BITS) -> None:
     """Write documents with a binary column ``ids`` (see ``tokenize``) as Huffman codes to the folder ``path``.
 
     ``tokens`` is read three times, so it should be a stored table. Only the counts per id reach
-    the driver, at most one row for each id of the vocabulary. Rows without a document id
-    come first, and repeated ids stay next to each other.
+    the driver, at most one row for each id of the vocabulary, and one document id per written part.
+    Rows without a document id come first, and repeated ids stay next to each other.
     """
     spark = tokens.sparkSession
     counts = tokens.select("ids").mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).orderBy("id").collect()
@@ -171,15 +189,20 @@ def write_ids(tokens: DataFrame, path: str, id_col: str = "doc_id", max_bits: in
     lengths = code_lengths(totals, max_bits)
     book = Codebook(ids, lengths)
     spark.createDataFrame(list(zip(ids.tolist(), lengths.tolist())), "id long, length long").coalesce(1).write.parquet(f"{path}/codebook")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    starts_of_parts = _range_starts(tokens, id_col, parts)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches, "ids"):
             flat_ids, offsets = _ids(batch["ids"])
             data, starts, bits = book.pack(flat_ids, offsets)
             marks = [bits[a:b:STEP] for a, b in zip(offsets[:-1], offsets[1:])]
+            part = [0 if key is None else bisect_right(starts_of_parts, key) for key in batch[id_col].to_pylist()]
             yield pa.RecordBatch.from_pydict(
                 {
                     id_col: batch[id_col],
+                    "part": pa.array(part, pa.int32()),
+                    "before": pa.nulls(len(part), pa.int64()),
                     "n_tokens": pa.array(np.diff(offsets), pa.int64()),
                     "codes": pa.array([data[a:b] for a, b in zip(starts[:-1], starts[1:])], pa.binary()),
                     "marks": lists(np.concatenate(marks).astype(np.int64), np.cumsum([0, *map(len, marks)])),
@@ -187,17 +210,19 @@ def write_ids(tokens: DataFrame, path: str, id_col: str = "doc_id", max_bits: in
             )
 
     kind = tokens.schema[id_col].dataType.simpleString()
-    coded = tokens.select(id_col, "ids").mapInArrow(run, f"`{id_col}` {kind}, n_tokens long, codes binary, marks array<long>")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    coded.repartitionByRange(parts, id_col).sortWithinPartitions(id_col).withColumn(
-        "position", F.monotonically_increasing_id()
-    ).write.parquet(f"{path}/documents")
+    schema = f"`{id_col}` {kind}, part int, before long, n_tokens long, codes binary, marks array<long>"
+    coded = tokens.select(id_col, "ids").mapInArrow(run, schema)
+    ordered = coded.repartitionById(parts, "part").sortWithinPartitions(id_col)
+    ordered.mapInArrow(_running_total, schema).write.parquet(f"{path}/documents")
 
 
 def read_ids(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataFrame:
     """Documents of a written folder: id, ``start`` (ids of all documents before it), ``n_tokens``, binary ``ids``."""
     rows = spark.read.parquet(f"{path}/codebook").collect()
     book = Codebook(np.array([r["id"] for r in rows], np.int64), np.array([r["length"] for r in rows], np.int64))
+    stored = spark.read.parquet(f"{path}/documents")
+    sizes = dict(stored.groupBy("part").agg(F.sum("n_tokens")).collect())
+    starts = np.concatenate([[0], np.cumsum([sizes.get(part, 0) for part in range(max(sizes, default=0) + 1)])])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = book.table()
@@ -211,24 +236,17 @@ def read_ids(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataFram
             last = np.cumsum(runs)[runs > 0] - 1
             counts[last] = ((n - 1) % STEP + 1)[runs > 0]
             ids, ends = unpack(b"".join(codes), marks, counts, book, table), np.cumsum(n)
-            out = {c: batch[c] for c in (id_col, "position", "n_tokens")}
-            yield pa.RecordBatch.from_pydict(out | {"ids": pa.array([ids[b - k : b].tobytes() for b, k in zip(ends, n)], pa.binary())})
+            yield pa.RecordBatch.from_pydict(
+                {
+                    id_col: batch[id_col],
+                    "start": pa.array(starts[batch["part"].to_numpy()] + batch["before"].to_numpy()),
+                    "n_tokens": batch["n_tokens"],
+                    "ids": pa.array([ids[b - k : b].tobytes() for b, k in zip(ends, n)], pa.binary()),
+                }
+            )
 
-    stored = spark.read.parquet(f"{path}/documents")
-    part = F.shiftright("position", 33)
-    sums = stored.groupBy(part.alias("part")).agg(F.sum("n_tokens").alias("n"))
-    # One row per written partition, so this window over all of them is small.
-    before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    inside = F.sum("n_tokens").over(Window.partitionBy("part").orderBy("position")) - F.col("n_tokens")
-    starts = (
-        stored.select("position", "n_tokens", part.alias("part"))
-        .withColumn("inside", inside)
-        .join(F.broadcast(sums.select("part", before.alias("before"))), "part")
-        .select("position", (F.col("before") + F.col("inside")).alias("start"))
-    )
     kind = stored.schema[id_col].dataType.simpleString()
-    decoded = stored.mapInArrow(run, f"`{id_col}` {kind}, position long, n_tokens long, ids binary")
-    return decoded.join(starts, "position").select(id_col, "start", "n_tokens", "ids")
+    return stored.mapInArrow(run, f"`{id_col}` {kind}, start long, n_tokens long, ids binary")
 
 
 def store_tokens(docs: DataFrame, path: str | None = None, tokenizer: str | None = None, end_id: int = 2) -> str:

@@ -47,8 +47,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of each document's byte-level BPE ids, and the digest of the text decoded from them."""
-    encoded = byte_bpe.encode(_documents(spark, data_dir), keep=["doc_id"])
-    return byte_bpe.decode(encoded).select(
+    return byte_bpe.encode(_documents(spark, data_dir), keep=["doc_id"], decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
