@@ -34,6 +34,8 @@ END = np.uint64(0x5851F42D4C957F2C)
 #: Each level's counts are this many times those of the level below.
 BASE = 1.5
 BITS_PER_ENTRY = 10
+#: The level of the count 2: a filter from this level up holds all pairs that occur again.
+ALL = 2
 PROBES = 4
 SEGMENTS = 256
 WEIGHTS = np.array([0.0, 0.0003, 0.001, 0.003, 0.01, 0.03, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9])
@@ -85,6 +87,10 @@ def level(counts):
     return 1 + np.floor(np.log(np.maximum(counts, 1)) / math.log(BASE) + 1e-9).astype(np.int64)
 
 
+def _level_column(count: str) -> Column:
+    return (F.floor(F.log(F.col(count).cast("double")) / math.log(BASE) + 1e-9) + 1).cast("int")
+
+
 def typical_counts(levels: int = 120) -> np.ndarray:
     """The count that stands for each level: the middle of the whole numbers in it; 0 for none."""
     lows = np.ceil(BASE ** np.arange(levels) - 1e-9)
@@ -134,18 +140,36 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.select(text_col).mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def count_pairs(docs: DataFrame, frequent: Broadcast, text_col: str = "text") -> DataFrame:
-    """``before, word, n``: how often each token follows each other one in all of ``docs``, by their codes."""
+def _pairs_of(docs: DataFrame, frequent: Broadcast, text_col: str, trained: bool) -> DataFrame:
+    """``before, word, n, wanted`` of each pair in ``docs``, by codes: its count, or 0 with ``wanted`` = 1 if ``docs`` are only to be scored.
+
+    A pair with a word that is not frequent is always wanted.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        limit = np.uint64(2 * len(frequent.value.hashes))
         for batch in blocks(batches, text_col):
             found = tokens(batch[text_col])[0]
             first, second = frequent.value.codes(before(found)), frequent.value.codes(found)
             _, at, n = np.unique(pairs(first, second), return_index=True, return_counts=True)
-            columns = {"before": first[at].view(np.int64), "word": second[at].view(np.int64), "n": n.astype(np.int64)}
+            first, second = first[at], second[at]
+            wanted = (first >= limit) | (second >= limit) if trained else np.ones(len(at), bool)
+            columns = {"before": first.view(np.int64), "word": second.view(np.int64), "n": n * trained, "wanted": wanted.astype(np.int32)}
             yield pa.RecordBatch.from_pydict({name: pa.array(column) for name, column in columns.items()})
 
-    return docs.select(text_col).mapInArrow(run, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("n"))
+    return docs.select(text_col).mapInArrow(run, "before long, word long, n long, wanted int")
+
+
+def count_pairs(training: DataFrame, others: DataFrame, frequent: Broadcast, text_col: str = "text") -> DataFrame:
+    """``before, word, n``: how often each token follows each other one in all of ``training``, by their codes.
+
+    Most pairs occur once. Of these only the ones that some text has to look up are returned: those that texts
+    outside the training (``others``) have as well, and those with a word that is not frequent. A training text knows
+    of each other pair that it is there once.
+    """
+    found = _pairs_of(training, frequent, text_col, True).union(_pairs_of(others, frequent, text_col, False))
+    counts = found.groupBy("before", "word").agg(F.sum("n").alias("n"), F.max("wanted").alias("wanted"))
+    return counts.where("n > 1 or n = 1 and wanted = 1").drop("wanted")
 
 
 def build_filter(counts: DataFrame, most_bits: int = 1 << 30) -> CountFilter:
@@ -153,9 +177,8 @@ def build_filter(counts: DataFrame, most_bits: int = 1 << 30) -> CountFilter:
 
     If that would be too many entries, pairs need a higher count, as low as the size allows.
     """
-    steps = (F.floor(F.log(F.col("n").cast("double")) / math.log(BASE) + 1e-9) + 1).cast("int")
-    sizes = counts.where("n > 1").groupBy(steps.alias("level")).count().orderBy("level").collect()
-    least, entries = 2, sum(r["level"] * r["count"] for r in sizes)
+    sizes = counts.where("n > 1").groupBy(_level_column("n").alias("level")).count().orderBy("level").collect()
+    least, entries = ALL, sum(r["level"] * r["count"] for r in sizes)
     for r in sizes:
         if entries * BITS_PER_ENTRY <= most_bits:
             break
@@ -173,7 +196,7 @@ def build_filter(counts: DataFrame, most_bits: int = 1 << 30) -> CountFilter:
                 bits[_bits(grams, at, probe, segment_bits)] = True
         return pa.table({"segment": pa.array([key[0].as_py()], pa.int32()), "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
 
-    kept = counts.where(steps >= least).select("gram", "n", F.expr(f"cast((shiftrightunsigned(gram, 1) ^ shiftrightunsigned(gram, 33)) & {SEGMENTS - 1} as int)").alias("segment"))
+    kept = counts.where((F.col("n") > 1) & (_level_column("n") >= least)).select("gram", "n", F.expr(f"cast((shiftrightunsigned(gram, 1) ^ shiftrightunsigned(gram, 33)) & {SEGMENTS - 1} as int)").alias("segment"))
     parts = kept.groupBy("segment").applyInArrow(fill, "segment int, bits binary")
     data = np.zeros((SEGMENTS, segment_bits // 8), np.uint8)
     for row in parts.toLocalIterator():
@@ -194,7 +217,7 @@ def split_words(single: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
 
 
 def with_word_counts(counts: DataFrame, frequent: Broadcast, others: DataFrame) -> DataFrame:
-    """``gram, n, n_before, n_word``: the key of each pair, its count and those of its two words.
+    """``gram, n, n_before, n_word, plain``: the key of each pair, its count, those of its two words, and whether both are frequent.
 
     Frequent words, which have many pairs each, are looked up in place. In the join with the others,
     pairs that have their count already get odd keys, which no word has, and so spread evenly.
@@ -206,7 +229,7 @@ def with_word_counts(counts: DataFrame, frequent: Broadcast, others: DataFrame)
             yield pa.RecordBatch.from_pydict({c: batch[c] for c in ("before", "word", "n")} | found)
 
     counts = counts.mapInArrow(run, "before long, word long, n long, n_before long, n_word long")
-    done = counts.where("n_before > 0 and n_word > 0")
+    done = counts.where("n_before > 0 and n_word > 0").withColumn("plain", F.lit(True))
     if not others.isEmpty():
         counts = counts.where("n_before = 0 or n_word = 0")
         for side in ("before", "word"):
@@ -214,8 +237,8 @@ def with_word_counts(counts: DataFrame, frequent: Broadcast, others: DataFrame)
             rest = others.select(F.col("word").alias("key"), F.col("n").alias("found"))
             counts = counts.withColumn("key", key).join(rest, "key", "left")
             counts = counts.withColumn(f"n_{side}", F.coalesce("found", f"n_{side}")).drop("key", "found")
-        done = done.unionByName(counts)
-    return done.select(F.expr(PAIR).alias("gram"), "n", "n_before", "n_word")
+        done = done.unionByName(counts.withColumn("plain", F.lit(False)))
+    return done.select(F.expr(PAIR).alias("gram"), "n", "n_before", "n_word", "plain")
 
 
 def _class(counts):
@@ -227,25 +250,40 @@ def _class_column(count: Column) -> Column:
     return F.floor(F.log2(F.greatest(count, F.lit(1)).cast("double")) + 1e-9).cast("int")
 
 
-def fit_weights(counts: DataFrame, size: int) -> np.ndarray:
+def fit_weights(counts: DataFrame, single: DataFrame, size: int) -> np.ndarray:
     """The best interpolation weight per frequency class of the first word, over all pairs of all training documents.
 
     Each occurrence is judged by the counts without it. ``size`` is the divisor of add-one probabilities.
+    Without itself, a pair that occurs once is not there, so of these only the number per class matters: what
+    the words of a class (``single``) have beyond the pairs in ``counts`` that occur more often.
     """
+    again = counts.where("n > 1")
     after = F.least((F.col("n") - 1) / F.greatest(F.col("n_before") - 1, F.lit(1)), F.lit(1.0))
-    parts = counts.select("n", after.alias("after"), (F.col("n_word") / size).alias("alone"), _class_column(F.col("n_before") - 1).alias("class"))
-    gains = [F.sum(F.col("n") * F.log(float(w) * F.col("after") + float(1 - w) * F.col("alone"))) for w in WEIGHTS]
+    parts = again.select("n", after.alias("after"), (F.col("n_word") / size).alias("alone"), _class_column(F.col("n_before") - 1).alias("class"))
+    gains = [F.sum(F.col("n") * (F.log(float(w) * F.col("after") + float(1 - w) * F.col("alone")) - F.log("alone"))) for w in WEIGHTS]
+    totals = single.groupBy(_class_column(F.col("n") - 1).alias("class")).agg(F.sum("n").alias("n")).collect()
+    found = {row["class"]: row for row in parts.groupBy("class").agg(F.sum("n"), *gains).collect()}
     best = np.zeros(64)
-    for row in parts.groupBy("class").agg(*gains).collect():
-        best[row["class"]] = WEIGHTS[int(np.argmax(row[1:]))]
+    for row in totals:
+        repeated, *sums = found[row["class"]][1:] if row["class"] in found else [0] * (1 + len(WEIGHTS))
+        best[row["class"]] = WEIGHTS[int(np.argmax(np.array(sums) + (row["n"] - repeated) * np.log(1 - WEIGHTS)))]
     return best
 
 
 def score(
-    docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text", most_bits: int = 1 << 30, most_words: int = 1_000_000
+    docs: DataFrame,
+    training: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    most_bits: int = 1 << 30,
+    most_words: int = 1_000_000,
+    trained: Column | None = None,
 ) -> DataFrame:
     """Score every whole text of ``docs`` with a model of the texts of ``training``.
 
+    ``trained`` says which rows of ``docs`` are in ``training`` too (by default none is known to be). It changes no
+    score, but saves looking up what such a text tells by itself: that each of its pairs occurs.
+
     Returns id, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (the exact
     add-one log10 probability of the tokens one by one) and ``score`` (that of the model).
     Null and empty texts are one end. Repeated rows are scored alike.
@@ -263,8 +301,9 @@ def score(
     hashes = table["word"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     frequent = spark.sparkContext.broadcast(FrequentWords(hashes[order], table["n"].to_numpy()[order]))
-    counts = stored(with_word_counts(count_pairs(training, frequent, text_col), frequent, others), folder, "pairs")
-    weights = fit_weights(counts, size)
+    trained = F.lit(False) if trained is None else F.coalesce(trained, F.lit(False))
+    counts = stored(with_word_counts(count_pairs(training, docs.where(~trained), frequent, text_col), frequent, others), folder, "pairs")
+    weights = fit_weights(counts, single, size)
     shared = spark.sparkContext.broadcast(build_filter(counts, most_bits))
     discounts, odds = np.log10(1 - weights), weights / (1 - weights)
 
@@ -279,11 +318,17 @@ def score(
             more = np.where(known, discounts[_class(n)], 0.0)
             after = np.minimum(typical[levels[sure]] / n_before[sure], 1.0)
             more[sure] += np.log10(1 + odds[_class(n_before[sure])] * after * size / (n[sure] + 1))
-            left = np.stack([~known, ~sure], 1).reshape(-1)
+            # A pair of frequent words in a training text occurs at least once. What it gains by that is added here;
+            # if the filter leaves out more than such pairs, the join adds the rest.
+            once = known & (n_before > 0) & ~sure & np.repeat(batch["trained"].to_numpy(zero_copy_only=False), np.diff(offsets))
+            more[once] += np.log10(1 + odds[_class(n_before[once])] / n_before[once] * size / (n[once] + 1))
+            open_pairs = ~sure & ~once if pair_counts.least <= ALL else ~sure
+            left = np.stack([~known, open_pairs], 1).reshape(-1)
             places = np.concatenate([[0], np.cumsum(left)])[2 * offsets]
             yield pa.RecordBatch.from_pydict(
                 {
                     id_col: batch[id_col],
+                    "trained": batch["trained"],
                     "n_tokens": pa.array(np.diff(offsets), pa.int64()),
                     "known": pa.array(np.add.reduceat(known, offsets[:-1], dtype=np.int64)),
                     "gain": pa.array(np.add.reduceat(np.log10(n + 1.0), offsets[:-1])),
@@ -293,22 +338,29 @@ def score(
             )
 
     kind = docs.schema[id_col].dataType.simpleString()
-    schema = f"`{id_col}` {kind}, n_tokens long, known long, gain double, more double, left array<long>"
-    scored = stored(docs.select(id_col, text_col).mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()), folder, "scored")
+    schema = f"`{id_col}` {kind}, trained boolean, n_tokens long, known long, gain double, more double, left array<long>"
+    scored = stored(docs.select(id_col, text_col, trained.alias("trained")).mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()), folder, "scored")
     by_class = lambda values, count: F.element_at(F.array(*[F.lit(float(v)) for v in values]), _class_column(F.col(count)) + 1)
-    after = F.least(F.col("n") / F.col("n_before"), F.lit(1.0))
-    pair_gain = F.log10(1 + by_class(odds, "n_before") * after * size / (F.col("n_word") + 1))
-    terms = counts.select("gram", pair_gain.cast("float").cast("double").alias("value"))
-    terms = terms.union(others.select("word", F.col("n").cast("double")))
+
+    def pair_gain(count: Column) -> Column:
+        after = F.least(count / F.col("n_before"), F.lit(1.0))
+        return F.log10(1 + by_class(odds, "n_before") * after * size / (F.col("n_word") + 1))
+
+    # Nobody asks for pairs of frequent words that the filter holds.
+    asked = counts.where(~F.col("plain") | (_level_column("n") < shared.value.least))
+    once = F.when(F.col("plain"), pair_gain(F.lit(1))).otherwise(0.0)
+    terms = asked.select("gram", pair_gain(F.col("n")).alias("value"), once.alias("once"))
+    terms = terms.union(others.select("word", F.col("n").cast("double"), F.lit(0.0)))
     is_word = F.col("gram").bitwiseAND(1) == 0
+    gained = F.col("value") - F.when(F.col("trained"), F.col("once")).otherwise(0.0)
     joined = (
-        scored.select("row", F.explode("left").alias("gram"))
+        scored.select("row", "trained", F.explode("left").alias("gram"))
         .join(terms, "gram")
         .groupBy("row")
         .agg(
             F.count_if(is_word).alias("joined_known"),
             F.sum(F.when(is_word, F.log10(F.col("value") + 1)).otherwise(0.0)).alias("joined_gain"),
-            F.sum(F.when(is_word, by_class(discounts, "value")).otherwise(F.col("value"))).alias("joined_more"),
+            F.sum(F.when(is_word, by_class(discounts, "value")).otherwise(gained)).alias("joined_more"),
         )
     )
     base = F.col("gain") + F.coalesce("joined_gain", F.lit(0.0)) - F.col("n_tokens") * math.log10(size)

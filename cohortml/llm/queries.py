@@ -33,7 +33,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable each document is under a model of the others; one fold of seven is held out of training."""
     docs = _documents(spark, data_dir)
     held_out = in_fold("doc_id", 7, 2)
-    scores = ngram_scores.score(docs, docs.where(~held_out))
+    scores = ngram_scores.score(docs, docs.where(~held_out), trained=~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

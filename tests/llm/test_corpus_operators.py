@@ -220,9 +220,11 @@ def _pair_model_scores(texts, training):
     return [sum(log10(a, b) for a, b in zip(own(t), own(t)[1:])) for t in texts]
 
 
+@pytest.mark.parametrize("trained", [None, "doc_id != 6"])
 @pytest.mark.parametrize("most_words", [0, 100, 1_000_000])
-def test_pairs_outside_the_filter_count_in_full(docs, most_words):
-    found = _by_id(ngram_scores.score(docs, docs.where("doc_id != 6"), most_bits=0, most_words=most_words))
+def test_pairs_outside_the_filter_count_in_full(docs, most_words, trained):
+    known = None if trained is None else F.expr(trained)
+    found = _by_id(ngram_scores.score(docs, docs.where("doc_id != 6"), most_bits=0, most_words=most_words, trained=known))
     expected = _pair_model_scores(TEXTS, [t for i, t in enumerate(TEXTS) if i != 6])
     assert [found[i].score for i in range(len(TEXTS))] == pytest.approx(expected)
 
@@ -235,8 +237,10 @@ def test_weights_are_fitted_on_all_training_texts(spark):
     assert [found[i].score for i in range(50)] == pytest.approx(_pair_model_scores(texts[:50], texts))
 
 
-def test_the_filter_changes_scores_little(docs):
-    found = _by_id(ngram_scores.score(docs, docs.where("doc_id != 6")))
+@pytest.mark.parametrize("trained", [None, "doc_id != 6"])
+def test_the_filter_changes_scores_little(docs, trained):
+    known = None if trained is None else F.expr(trained)
+    found = _by_id(ngram_scores.score(docs, docs.where("doc_id != 6"), trained=known))
     expected = _pair_model_scores(TEXTS, [t for i, t in enumerate(TEXTS) if i != 6])
     assert [found[i].score for i in range(len(TEXTS))] == pytest.approx(expected, rel=0.02)
 
