@@ -53,8 +53,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Byte-level BPE ids of every document in the mix, with offsets and the digest of the text decoded from them."""
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, keep=["doc_id", "source"]))
-    return decoded.withColumns({"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}).drop("decoded")
+    encoded = byte_bpe.encode(docs, keep=["doc_id", "source"], decoded=True)
+    return encoded.withColumns({"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}).drop("decoded")
 
 
 STAGES = [
