@@ -23,7 +23,7 @@ from cohortml.operators import features as FE
 from cohortml.operators import metrics as M
 from cohortml.operators import quality as Q
 from cohortml.operators import sampling as S
-from cohortml.plans.dataset import Cohort, CohortSpec, quarantine_times, write_quarantine
+from cohortml.plans.dataset import Cohort, CohortSpec, quarantine_times
 from cohortml.ml import bagged as BG
 from cohortml.ml import forest as RF
 from cohortml.ml import logistic as LR
@@ -53,10 +53,9 @@ def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 # -- loading ---------------------------------------------------------------------------
 
-def _set_aside(spark, job, loaded):
-    """The typed rows of an extract, once its invalid rows are written to the job's quarantine."""
-    loaded.quarantine.write.parquet(f"{job_folder(spark, job)}/quarantine")
-    return loaded.rows
+def _stored(spark, job, loaded):
+    """The typed rows of an extract, once they and its invalid rows are written to the job's folder."""
+    return loaded.stored(job_folder(spark, job)).rows
 
 
 def repair_records(spark, data_dir):
@@ -66,13 +65,13 @@ def repair_records(spark, data_dir):
 
 def load_encounters(spark, data_dir):
     """Inpatient encounters typed by position, with validated times."""
-    return _set_aside(spark, "load_encounters", X.load_encounters(_raw(spark, data_dir, "encounter")))
+    return _stored(spark, "load_encounters", X.load_encounters(_raw(spark, data_dir, "encounter")))
 
 
 def merge_outpatient(spark, data_dir):
     """Inpatient rows plus repaired outpatient records, duplicates kept."""
     c = cohort(spark, data_dir)
-    write_quarantine(c, job_folder(spark, "merge_outpatient"), ("encounter", "outpatient"))
+    D.store_sources(c, job_folder(spark, "merge_outpatient"), ("encounter", "outpatient"))
     return c.encounters
 
 
@@ -83,17 +82,17 @@ def load_encounter_codes(spark, data_dir):
 
 def load_medications(spark, data_dir):
     """Medication fulfilments typed by position, with validated times."""
-    return _set_aside(spark, "load_medications", X.load_medications(_raw(spark, data_dir, "medication_fulfillment")))
+    return _stored(spark, "load_medications", X.load_medications(_raw(spark, data_dir, "medication_fulfillment")))
 
 
 def load_labs(spark, data_dir):
     """Lab results typed by position; invalid values as 0.0."""
-    return _set_aside(spark, "load_labs", X.load_labs(_raw(spark, data_dir, "lab_results")))
+    return _stored(spark, "load_labs", X.load_labs(_raw(spark, data_dir, "lab_results")))
 
 
 def load_vitals(spark, data_dir):
     """Vital signs typed by position, units converted, BMI derived."""
-    return _set_aside(spark, "load_vitals", X.load_vitals(_raw(spark, data_dir, "vital_sign")))
+    return _stored(spark, "load_vitals", X.load_vitals(_raw(spark, data_dir, "vital_sign")))
 
 
 def normalize_units(spark, data_dir):

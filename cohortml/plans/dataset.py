@@ -9,7 +9,7 @@ beside its feature vocabulary.
 from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +45,7 @@ class Cohort:
     raw: dict[str, DataFrame]
     spec: CohortSpec = field(default_factory=CohortSpec)
     allowlist: DataFrame | None = None
+    sources: dict[str, X.Loaded] = field(default_factory=dict, repr=False)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str, spec: CohortSpec | None = None) -> "Cohort":
@@ -73,12 +74,16 @@ class Cohort:
     def outpatient_records(self) -> DataFrame:
         return repair_records(self.raw["outpatient_lines"], self.spec.marker)
 
+    def loaded(self, source: str) -> X.Loaded:
+        """One source (see ``SOURCES``) with its typed rows and those set aside."""
+        if source not in self.sources:
+            self.sources[source] = SOURCES[source](self)
+        return self.sources[source]
+
     @cached_property
     def encounters(self) -> DataFrame:
-        inpatient = X.load_encounters(self.raw["encounter"]).rows
-        if not self.spec.with_outpatient:
-            return inpatient
-        return inpatient.unionByName(X.load_outpatient(self.outpatient_records).rows)
+        inpatient = self.loaded("encounter").rows
+        return inpatient.unionByName(self.loaded("outpatient").rows) if self.spec.with_outpatient else inpatient
 
     @cached_property
     def stored_encounters(self) -> DataFrame:
@@ -93,15 +98,15 @@ class Cohort:
 
     @cached_property
     def medications(self) -> DataFrame:
-        return X.load_medications(self.raw["medication_fulfillment"]).rows
+        return self.loaded("medication").rows
 
     @cached_property
     def labs(self) -> DataFrame:
-        return X.load_labs(self.raw["lab_results"], self.spec.invalid).rows
+        return self.loaded("lab").rows
 
     @cached_property
     def vitals(self) -> DataFrame:
-        return X.load_vitals(self.raw["vital_sign"]).rows
+        return self.loaded("vital").rows
 
     # -- cohort ----------------------------------------------------------------------
     @cached_property
@@ -200,22 +205,41 @@ class Cohort:
         return C.labelled_dataset(self.labels, self.vectors)
 
 
+#: The sources with event times, in the order of the quarantine.
+SOURCES = {
+    "encounter": lambda cohort: X.load_encounters(cohort.raw["encounter"]),
+    "outpatient": lambda cohort: X.load_outpatient(cohort.outpatient_records),
+    "medication": lambda cohort: X.load_medications(cohort.raw["medication_fulfillment"]),
+    "lab": lambda cohort: X.load_labs(cohort.raw["lab_results"], cohort.spec.invalid),
+    "vital": lambda cohort: X.load_vitals(cohort.raw["vital_sign"]),
+}
+
+
+def store_sources(cohort: Cohort, out_dir: str, sources: tuple[str, ...] = tuple(SOURCES)) -> None:
+    """Write typed and set-aside rows of each source to ``<out_dir>/typed/<source>``; the cohort then reads them from there.
+
+    So each extract is scanned, parsed and repaired once. Do this before using any later stage.
+    """
+    for source in sources:
+        cohort.sources[source] = cohort.loaded(source).stored(f"{out_dir}/typed/{source}", whole_rows=False)
+
+
 def build_dataset(cohort: Cohort, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write the labelled dataset and its vocabulary under ``out_dir``; return both.
 
-    Rows with invalid times and malformed records go to ``<out_dir>/quarantine``.
+    The typed extracts go to ``<out_dir>/typed``, and rows with invalid times and malformed records to
+    ``<out_dir>/quarantine``.
 
     Outputs are written with overwrite, so a rerun after a stop replaces them instead of
     adding rows. The returned DataFrames read the written tables back.
     """
     spark = cohort.spark
-    write_quarantine(cohort, out_dir)
+    store_sources(cohort, out_dir)
+    quarantine_times(cohort).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    cohort.stored_encounters = cohort.encounters
     cohort.vocabulary.write.mode("overwrite").parquet(f"{out_dir}/feature_vocabulary")
     cohort.labelled.write.mode("overwrite").parquet(f"{out_dir}/labelled_dataset")
-    return (
-        spark.read.parquet(f"{out_dir}/labelled_dataset"),
-        spark.read.parquet(f"{out_dir}/feature_vocabulary"),
-    )
+    return read_dataset(spark, out_dir)
 
 
 def read_dataset(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -230,44 +254,14 @@ def with_ml_features(dataset: DataFrame, features_col: str = "features") -> Data
     return dataset.withColumn(features_col, FE.to_ml_vector())
 
 
-def write_quarantine(cohort: Cohort, out_dir: str, sources: tuple[str, ...] | None = None) -> None:
-    """Write the rows that loading leaves out, of all or the named sources, to ``<out_dir>/quarantine``."""
-    rows = quarantine_times(cohort)
-    rows = rows if sources is None else rows.where(F.col("source").isin(*sources))
-    rows.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-
-
 def quarantine_times(cohort: Cohort) -> DataFrame:
     """Rows of the timed extracts whose event time is invalid, with their raw text.
 
     ``source, record_key, raw_ts, reason``; outpatient records with fewer than six fields
     are ``malformed`` with a null raw_ts.
     """
-    raw = cohort.raw
-
-    def timed(name: str, source: str, key_pos: int, ts_pos: int) -> DataFrame:
-        df = raw[name]
-        return X.time_quarantine(df, ts_pos).select(
-            F.lit(source).alias("source"),
-            X.at(df, key_pos).cast("string").alias("record_key"),
-            X.at(df, ts_pos).alias("raw_ts"),
-            F.col("reason"),
-        )
-
-    outpatient = X.load_outpatient(cohort.outpatient_records).quarantine.select(
-        F.lit("outpatient").alias("source"),
-        F.col("line_id").cast("string").alias("record_key"),
-        "raw_ts",
-        "reason",
-    )
     parts = [
-        timed("encounter", "encounter", 1, 6),
-        outpatient,
-        timed("medication_fulfillment", "medication", 0, 6),
-        timed("lab_results", "lab", 0, 2),
-        timed("vital_sign", "vital", 0, 2),
+        cohort.loaded(source).table.where(F.col("status") == X.QUARANTINED).select(F.lit(source).alias("source"), "record_key", "raw_ts", "reason")
+        for source in SOURCES
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)

@@ -1,134 +1,53 @@
 """Ingest job: every raw extract to a typed table plus a quarantine table.
 
-Each source is scanned once: typed columns and raw columns travel together with a
-``status`` (``loaded`` or ``quarantined``), and one write partitioned by status produces
-both tables. Typed columns are null on quarantined rows and raw columns null on loaded
+Each source is scanned once. Typed and set-aside rows travel together with a ``status``, and one write
+partitioned by it produces both tables. Raw columns are null on loaded
 rows, which costs almost nothing in Parquet. Writes overwrite, so a rerun after a stop
 replaces the outputs instead of appending twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortml.functions.parsing import event_time, numeric_value
 from cohortml.sources import extracts as X
+from cohortml.sources.extracts import LOADED, QUARANTINED
 from cohortml.sources.repair import repair_records
 
-LOADED, QUARANTINED = "loaded", "quarantined"
-
-
-def _typed_with_time(raw: DataFrame, time_pos: int, typed: list[tuple[str, Column]]) -> DataFrame:
-    """Typed columns (null when the time is invalid), ts, the raw row (null when valid), status."""
-    ts = event_time(X.at(raw, time_pos))
-    ok = ts.isNotNull()
-    raw_struct = F.struct(*[F.col(f"`{c}`") for c in raw.columns])
-    return raw.select(
-        *[F.when(ok, expr).alias(name) for name, expr in typed],
-        F.when(ok, ts).alias("ts"),
-        F.when(~ok, raw_struct).alias("raw"),
-        F.when(ok, F.lit(None).cast("string")).otherwise(F.lit(X.INVALID_TIME)).alias("reason"),
-        F.when(ok, F.lit(LOADED)).otherwise(F.lit(QUARANTINED)).alias("status"),
-    )
-
 
-def staged_sources(raw: dict[str, DataFrame], marker: str = "Exact") -> dict[str, tuple[DataFrame, DataFrame, list[str]]]:
-    """Per source: (raw rows for counting, staged rows with status, typed column names)."""
-    enc = raw["encounter"]
-    meds = raw["medication_fulfillment"]
-    labs = raw["lab_results"]
-    vit = raw["vital_sign"]
-    dx = raw["encounter_dx"]
-    records = repair_records(raw["outpatient_lines"], marker)
-
-    fielded = X.outpatient_fields(records)
-    complete = F.size("fields") >= 6
-    op_ts = event_time(F.when(complete, F.get("fields", 5)))
-    op_ok = op_ts.isNotNull()
-    outpatient = fielded.select(
-        F.when(op_ok, F.get("fields", 1)).alias("encounter_id"),
-        F.when(op_ok, F.get("fields", 2)).alias("patient_id"),
-        F.when(op_ok, op_ts).alias("ts"),
-        F.when(op_ok, F.lit(True)).alias("outpatient"),
-        F.when(~op_ok, F.struct("line_id", "file_name", "line_no", "record")).alias("raw"),
-        F.when(op_ok, F.lit(None).cast("string"))
-        .when(complete, F.lit(X.INVALID_TIME))
-        .otherwise(F.lit(X.MALFORMED))
-        .alias("reason"),
-        F.when(op_ok, F.lit(LOADED)).otherwise(F.lit(QUARANTINED)).alias("status"),
-    )
-    vital_cols = [(name, expr) for name, expr in zip(
-        ["height_m", "weight_kg", *X.VITAL_MEASURES, "bmi"], X.vital_measure_exprs(vit)
-    )]
+def loaded_sources(raw: dict[str, DataFrame], marker: str = "Exact") -> dict[str, X.Loaded]:
+    """Every source with its typed and set-aside rows."""
     return {
-        "encounter": (
-            enc,
-            _typed_with_time(enc, 6, [("encounter_id", X.at(enc, 1)), ("patient_id", X.at(enc, 2)), ("outpatient", F.lit(False))]),
-            ["encounter_id", "patient_id", "ts", "outpatient"],
-        ),
-        "outpatient": (records, outpatient, ["encounter_id", "patient_id", "ts", "outpatient"]),
-        "encounter_dx": (
-            dx,
-            dx.select(
-                X.at(dx, 0).alias("dx_id"), X.at(dx, 5).alias("encounter_id"), X.at(dx, 1).alias("code"),
-                F.lit(None).cast("string").alias("reason"), F.lit(LOADED).alias("status"),
-            ),
-            ["dx_id", "encounter_id", "code"],
-        ),
-        "medication": (
-            meds,
-            _typed_with_time(
-                meds, 6,
-                [("fulfillment_id", X.at(meds, 0)), ("patient_id", X.at(meds, 2)), ("medicine", X.at(meds, 7))],
-            ),
-            ["fulfillment_id", "patient_id", "ts", "medicine"],
-        ),
-        "lab": (
-            labs,
-            _typed_with_time(
-                labs, 2,
-                [
-                    ("result_id", X.at(labs, 0)), ("patient_id", X.at(labs, 1)), ("lab_name", X.at(labs, 7)),
-                    ("loinc_code", X.at(labs, 10)), ("value", numeric_value(X.at(labs, 14))),
-                ],
-            ),
-            ["result_id", "patient_id", "ts", "lab_name", "loinc_code", "value"],
-        ),
-        "vital": (
-            vit,
-            _typed_with_time(vit, 2, [("vital_id", X.at(vit, 0)), ("patient_id", X.at(vit, 1)), *vital_cols]),
-            ["vital_id", "patient_id", "ts", "height_m", "weight_kg", *X.VITAL_MEASURES, "bmi"],
-        ),
+        "encounter": X.load_encounters(raw["encounter"]),
+        "outpatient": X.load_outpatient(repair_records(raw["outpatient_lines"], marker)),
+        "encounter_dx": X.load_code_rows(raw["encounter_dx"]),
+        "medication": X.load_medications(raw["medication_fulfillment"]),
+        "lab": X.load_labs(raw["lab_results"]),
+        "vital": X.load_vitals(raw["vital_sign"]),
     }
 
 
 def ingest_extracts(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write ``<out_dir>/<source>`` partitioned by status; return the per-source report.
 
-    Report columns: source, raw_rows, loaded, quarantined (loaded + quarantined = raw_rows).
+    Report columns: source, raw_rows, loaded, quarantined (loaded + quarantined = raw_rows). All are counted
+    in what was written.
     """
     reports = []
-    for source, (raw_rows, staged, _) in staged_sources(raw).items():
-        path = f"{out_dir}/{source}"
-        staged.write.mode("overwrite").partitionBy("status").parquet(path)
-        written = spark.read.parquet(path)
-        counts = written.groupBy().agg(
-            F.count_if(F.col("status") == LOADED).cast("bigint").alias("loaded"),
-            F.count_if(F.col("status") == QUARANTINED).cast("bigint").alias("quarantined"),
+    for source, loaded in loaded_sources(raw).items():
+        written = loaded.stored(f"{out_dir}/{source}").table
+        reports.append(
+            written.agg(
+                F.lit(source).alias("source"),
+                F.count("*").alias("raw_rows"),
+                F.count_if(F.col("status") == LOADED).alias("loaded"),
+                F.count_if(F.col("status") == QUARANTINED).alias("quarantined"),
+            )
         )
-        total = raw_rows.agg(F.count("*").cast("bigint").alias("raw_rows"))
-        reports.append(_report(source, total, counts))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
-
-
-def _report(source: str, total: DataFrame, counts: DataFrame) -> DataFrame:
-    """One report row; the raw row count is a single number taken on the driver."""
-    t = total.first()["raw_rows"]
-    return counts.select(F.lit(source).alias("source"), F.lit(t).cast("bigint").alias("raw_rows"), "loaded", "quarantined")
+    return reduce(DataFrame.unionByName, reports)
 
 
 def typed_table(spark: SparkSession, out_dir: str, source: str, columns: list[str]) -> DataFrame:

@@ -21,13 +21,13 @@ def load_encounter_files(spark: SparkSession, inpatient: str, outpatient: str, o
     """Typed encounters of two folders of text files, each with its file and opening line.
 
     ``encounter_id, patient_id, ts, outpatient, file_name, line_no``. Malformed records and invalid
-    times are written to ``<out_dir>/quarantine`` with file name and line number.
+    times are set aside with file name and line number. Both kinds of rows are written to ``<out_dir>/inpatient``
+    and ``<out_dir>/outpatient``.
     """
     kinds = [
-        X.load_encounter_records(repair_records(numbered_lines(spark, path), marker), time_field, is_outpatient)
-        for path, time_field, is_outpatient in ((inpatient, 6, False), (outpatient, 5, True))
+        X.load_encounter_records(repair_records(numbered_lines(spark, path), marker), time_field, name == "outpatient").stored(f"{out_dir}/{name}")
+        for name, path, time_field in (("inpatient", inpatient, 6), ("outpatient", outpatient, 5))
     ]
-    kinds[0].quarantine.unionByName(kinds[1].quarantine).write.parquet(f"{out_dir}/quarantine")
     return kinds[0].rows.unionByName(kinds[1].rows)
 
 

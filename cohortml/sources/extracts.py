@@ -1,8 +1,9 @@
 """Raw clinical extracts: reading by column position, typing and quarantine.
 
 Each extract is read by zero-based column position, never by header name, because the
-source files' headers are not reliable. A loader returns the typed rows and, separately,
-the raw rows it set aside (``reason`` says why), so nothing is silently dropped.
+source files' headers are not reliable. A loader types every row in one plan and marks those
+that it sets aside (``reason`` says why), so nothing is silently dropped and no extract
+is scanned once for its good rows and once more for the others.
 
 Positions:
 
@@ -51,26 +52,66 @@ INVALID_TIME = "invalid_time"
 MALFORMED = "malformed"
 
 
+LOADED, QUARANTINED = "loaded", "quarantined"
+
+
 @dataclass
 class Loaded:
-    """Typed rows of an extract and the raw rows set aside, with a ``reason`` column."""
+    """All rows of an extract in one table.
 
-    rows: DataFrame
-    quarantine: DataFrame
+    ``table`` has the typed ``columns`` and, for a row that is set aside, its ``record_key``, ``raw_ts`` and whole
+    ``raw`` row as text, and the ``reason``. ``status`` tells the two kinds apart.
+    """
+
+    table: DataFrame
+    columns: list[str]
+
+    @property
+    def rows(self) -> DataFrame:
+        """The typed rows."""
+        return self.table.where(F.col("status") == LOADED).select(*self.columns)
+
+    @property
+    def quarantine(self) -> DataFrame:
+        """The raw rows set aside, with ``reason``."""
+        return self.table.where(F.col("status") == QUARANTINED).select("raw.*", "reason")
+
+    def stored(self, path: str, whole_rows: bool = True) -> Loaded:
+        """Write the table to ``path``, with a folder for each status, and read it back from there.
+
+        An earlier table is replaced. Without ``whole_rows``, rows set aside keep only their key and time, and
+        columns that nothing else needs are never read.
+        """
+        table = self.table if whole_rows else self.table.drop("raw")
+        table.write.mode("overwrite").partitionBy("status").parquet(path)
+        return Loaded(table.sparkSession.read.schema(table.schema).parquet(path), self.columns)
+
+
+def _marked(parsed: DataFrame, typed: dict[str, Column], ts: Column, key: Column, raw_ts: Column, raw: list, reason: Column) -> Loaded:
+    """The table of ``Loaded`` from rows whose time ``ts`` is parsed already; it is null on rows to set aside."""
+    bad = ts.isNull()
+    table = parsed.select(
+        *[column.alias(name) for name, column in typed.items()],
+        F.when(bad, key.cast("string")).alias("record_key"),
+        F.when(bad, raw_ts).alias("raw_ts"),
+        F.when(bad, F.struct(*raw)).alias("raw"),
+        F.when(bad, reason).alias("reason"),
+        F.when(bad, F.lit(QUARANTINED)).otherwise(F.lit(LOADED)).alias("status"),
+    )
+    return Loaded(table, list(typed))
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an input read as fewer partitions than the cluster's cores over all of them.
+    """Spread an input that is read by a single task over all cores.
 
     A small extract stored as one file with one row group is scanned by a single task, so
-    all of its parsing would run on one core. Large extracts span many files and row
-    groups and are returned unchanged, so at scale this adds no shuffle. Column pruning
+    all of its parsing would run on one core. Anything larger is returned unchanged, however many cores
+    there are, so at scale this adds no shuffle. Column pruning
     and filters still reach the scan through the round-robin repartition.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if df.rdd.getNumPartitions() > 1:
         return df
-    return df.repartition(cores)
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
 # Extracts whose rows are parsed before their first shuffle, where spreading pays off.
@@ -135,28 +176,19 @@ def parsed_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
     return df.select("*", F.explode(F.array(expr)).alias(name))
 
 
-def _split_on_time(raw: DataFrame, time_pos: int, typed: list[Column]) -> Loaded:
-    timed = parsed_once(raw, event_time(at(raw, time_pos)), "_ts")
-    rows = timed.filter(F.col("_ts").isNotNull()).select(*typed, F.col("_ts").alias("ts"))
-    return Loaded(rows, time_quarantine(raw, time_pos))
-
-
-def time_quarantine(raw: DataFrame, time_pos: int) -> DataFrame:
-    """Raw rows whose event time at ``time_pos`` is invalid, with ``reason``."""
-    return raw.filter(event_time(at(raw, time_pos)).isNull()).withColumn(
-        "reason", F.lit(INVALID_TIME)
-    )
+def _timed(raw: DataFrame, time_pos: int, typed: dict[str, Column], key_pos: int = 0) -> Loaded:
+    """Typed columns in this order, ``ts`` standing for the event time at ``time_pos``; rows without a valid one are set aside."""
+    parsed = parsed_once(raw, event_time(at(raw, time_pos)), "_ts")
+    ts = F.col("_ts")
+    typed = {name: ts if name == "ts" else column for name, column in typed.items()}
+    whole = [F.col(f"`{c}`") for c in raw.columns]
+    return _marked(parsed, typed, ts, at(raw, key_pos), at(raw, time_pos), whole, F.lit(INVALID_TIME))
 
 
 def load_encounters(raw: DataFrame) -> Loaded:
     """Inpatient encounters: encounter_id, patient_id, ts, outpatient (false)."""
-    loaded = _split_on_time(
-        raw, 6, [at(raw, 1).alias("encounter_id"), at(raw, 2).alias("patient_id")]
-    )
-    rows = loaded.rows.select(
-        "encounter_id", "patient_id", "ts", F.lit(False).alias("outpatient")
-    )
-    return Loaded(rows, loaded.quarantine)
+    typed = {"encounter_id": at(raw, 1), "patient_id": at(raw, 2), "ts": None, "outpatient": F.lit(False)}
+    return _timed(raw, 6, typed, key_pos=1)
 
 
 def outpatient_fields(records: DataFrame) -> DataFrame:
@@ -169,7 +201,7 @@ def outpatient_fields(records: DataFrame) -> DataFrame:
 def load_outpatient(records: DataFrame) -> Loaded:
     """Outpatient encounters from repaired records, without the lines that they come from."""
     loaded = load_encounter_records(records)
-    return Loaded(loaded.rows.drop("file_name", "line_no"), loaded.quarantine)
+    return Loaded(loaded.table, [c for c in loaded.columns if c not in ("file_name", "line_no")])
 
 
 def load_encounter_records(records: DataFrame, time_field: int = 5, outpatient: bool = True) -> Loaded:
@@ -182,28 +214,17 @@ def load_encounter_records(records: DataFrame, time_field: int = 5, outpatient:
     fielded = outpatient_fields(records)
     complete = F.size("fields") > time_field
     raw_ts = F.when(complete, F.get("fields", time_field))
-    ts = event_time(raw_ts)
-    typed = (
-        parsed_once(fielded, ts, "ts")
-        .filter(F.col("ts").isNotNull())
-        .select(
-            F.get("fields", 1).alias("encounter_id"),
-            F.get("fields", 2).alias("patient_id"),
-            "ts",
-            F.lit(outpatient).alias("outpatient"),
-            "file_name",
-            "line_no",
-        )
-    )
-    quarantine = fielded.filter(ts.isNull()).select(
-        "line_id",
-        "file_name",
-        "line_no",
-        "record",
-        raw_ts.alias("raw_ts"),
-        F.when(complete, F.lit(INVALID_TIME)).otherwise(F.lit(MALFORMED)).alias("reason"),
-    )
-    return Loaded(typed, quarantine)
+    typed = {
+        "encounter_id": F.get("fields", 1),
+        "patient_id": F.get("fields", 2),
+        "ts": F.col("_ts"),
+        "outpatient": F.lit(outpatient),
+        "file_name": F.col("file_name"),
+        "line_no": F.col("line_no"),
+    }
+    whole = ["line_id", "file_name", "line_no", "record", raw_ts.alias("raw_ts")]
+    reason = F.when(complete, F.lit(INVALID_TIME)).otherwise(F.lit(MALFORMED))
+    return _marked(parsed_once(fielded, event_time(raw_ts), "_ts"), typed, F.col("_ts"), F.col("line_id"), raw_ts, whole, reason)
 
 
 def merge_outpatient(
@@ -220,6 +241,12 @@ def merge_outpatient(
     return inpatient.unionByName(outpatient)
 
 
+def load_code_rows(raw: DataFrame) -> Loaded:
+    """dx_id, encounter_id and code of the diagnosis extract, which has nothing to validate."""
+    codes = load_encounter_codes(raw, with_dx_id=True)
+    return Loaded(codes.withColumns({"raw": F.lit(None).cast("string"), "reason": F.lit(None).cast("string"), "status": F.lit(LOADED)}), codes.columns)
+
+
 def load_encounter_codes(raw: DataFrame, with_dx_id: bool = False) -> DataFrame:
     """Encounter and diagnosis code pairs exactly as stored (no validation)."""
     cols = [at(raw, 5).alias("encounter_id"), at(raw, 1).alias("code")]
@@ -230,14 +257,8 @@ def load_encounter_codes(raw: DataFrame, with_dx_id: bool = False) -> DataFrame:
 
 def load_medications(raw: DataFrame) -> Loaded:
     """fulfillment_id, patient_id, ts, medicine (as stored)."""
-    loaded = _split_on_time(
-        raw,
-        6,
-        [at(raw, 0).alias("fulfillment_id"), at(raw, 2).alias("patient_id"), at(raw, 7).alias("medicine")],
-    )
-    return Loaded(
-        loaded.rows.select("fulfillment_id", "patient_id", "ts", "medicine"), loaded.quarantine
-    )
+    typed = {"fulfillment_id": at(raw, 0), "patient_id": at(raw, 2), "ts": None, "medicine": at(raw, 7)}
+    return _timed(raw, 6, typed)
 
 
 def load_labs(raw: DataFrame, invalid: str = "zero", with_received_at: bool = False) -> Loaded:
@@ -245,20 +266,15 @@ def load_labs(raw: DataFrame, invalid: str = "zero", with_received_at: bool = Fa
 
     Invalid numeric text becomes 0.0 (``invalid="zero"``) or null (``"null"``).
     """
-    typed = [
-        at(raw, 0).alias("result_id"),
-        at(raw, 1).alias("patient_id"),
-        at(raw, 7).alias("lab_name"),
-        at(raw, 10).alias("loinc_code"),
-        numeric_value(at(raw, 14), invalid).alias("value"),
-    ]
-    if with_received_at:
-        typed.append(at(raw, 15).alias("received_at"))
-    loaded = _split_on_time(raw, 2, typed)
-    cols = ["result_id", "patient_id", "ts", "lab_name", "loinc_code", "value"]
-    if with_received_at:
-        cols.append("received_at")
-    return Loaded(loaded.rows.select(*cols), loaded.quarantine)
+    typed = {
+        "result_id": at(raw, 0),
+        "patient_id": at(raw, 1),
+        "ts": None,
+        "lab_name": at(raw, 7),
+        "loinc_code": at(raw, 10),
+        "value": numeric_value(at(raw, 14), invalid),
+    }
+    return _timed(raw, 2, typed | ({"received_at": at(raw, 15)} if with_received_at else {}))
 
 
 VITAL_MEASURES = ("systolic_bp", "diastolic_bp", "pulse", "respiration", "temperature")
@@ -280,8 +296,5 @@ def vital_measures(raw: DataFrame) -> list[Column]:
 
 def load_vitals(raw: DataFrame) -> Loaded:
     """vital_id, patient_id, ts, height_m, weight_kg, five measurements and bmi."""
-    loaded = _split_on_time(
-        raw, 2, [at(raw, 0).alias("vital_id"), at(raw, 1).alias("patient_id"), *vital_measures(raw)]
-    )
-    cols = ["vital_id", "patient_id", "ts", "height_m", "weight_kg", *VITAL_MEASURES, "bmi"]
-    return Loaded(loaded.rows.select(*cols), loaded.quarantine)
+    measures = dict(zip(["height_m", "weight_kg", *VITAL_MEASURES, "bmi"], vital_measure_exprs(raw)))
+    return _timed(raw, 2, {"vital_id": at(raw, 0), "patient_id": at(raw, 1), "ts": None} | measures)

@@ -57,7 +57,7 @@ def start_lab_ingest(raw_labs: DataFrame, out_dir: str, checkpoint: str, availab
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        loaded = X.load_labs(batch, "zero", with_received_at=True)
+        loaded = X.load_labs(batch, "zero", with_received_at=True).stored(_batch_path(out_dir, "typed", batch_id))
         _write(loaded.quarantine, out_dir, "quarantine", batch_id)
         cols = ["patient_id", "ts", "lab_name", "loinc_code", "value", "received_at"]
         earliest = loaded.rows.groupBy("result_id").agg(
@@ -183,7 +183,7 @@ def start_outpatient_files(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        loaded = X.load_outpatient(repair_records(batch, marker))
+        loaded = X.load_outpatient(repair_records(batch, marker)).stored(_batch_path(out_dir, "typed", batch_id))
         _write(loaded.rows, out_dir, "encounters", batch_id)
         _write(loaded.quarantine, out_dir, "quarantine", batch_id)
 
