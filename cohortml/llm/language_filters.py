@@ -98,15 +98,18 @@ def train(
     if not languages:
         return LanguageFilters([], np.zeros(1 << 8, np.uint8), np.zeros(0))
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, texts_per_language / sizes[lang]))])
+    # Columns are told apart by number, since labels may differ in case only.
+    number = F.create_map(*[F.lit(x) for i, lang in enumerate(languages) for x in (lang, i)])
     draw = F.pmod(F.xxhash64(text_col), F.lit(1 << 30)) / float(1 << 30)
     counts = (
         labelled.where(draw < share[F.col(lang_col)])
         .mapInArrow(lambda batches: _count(batches, text_col, lang_col), "lang string, gram long, n long")
+        .withColumn("number", number[F.col("lang")])
         .groupBy("gram")
-        .pivot("lang", languages)
+        .pivot("number", list(range(len(languages))))
         .sum("n")
         .na.fill(0)
-        .orderBy(F.desc(sum(F.col(f"`{lang}`") for lang in languages)), "gram")
+        .orderBy(F.desc(sum(F.col(str(i)) for i in range(len(languages)))), "gram")
         .limit(most_ngrams)
         .toArrow()
     )
