@@ -382,37 +382,37 @@ def logistic_regression(spark, data_dir):
 
 
 def _bagged(spark, data_dir):
-    """The bagged ensemble fitted with its defaults, saved and reloaded."""
+    """The bagged ensemble fitted with its defaults, saved by feature names and reloaded."""
     c = cohort(spark, data_dir)
     s = S.Split(cut_lineage(c.labelled))
     model = BG.fit_bagged(stable_layout(s.train), c.vocabulary_size)
     path = job_folder(spark, "bagged_lr_fit")
-    model.save(path)
+    model.named(c.vocabulary).save(path)
     return c, BG.BaggedLogisticModel.load(spark, path)
 
 
 def bagged_lr_fit(spark, data_dir):
     """Member coefficients of the bagged logistic ensemble (after a save and reload)."""
-    c, model = _bagged(spark, data_dir)
-    return BG.member_coefficients(model, c.vocabulary)
+    _, model = _bagged(spark, data_dir)
+    return BG.member_coefficients(model)
 
 
 def bagged_mean_margin(spark, data_dir):
     """Labelled patients scored by the ensemble's mean margin."""
     c, model = _bagged(spark, data_dir)
-    return model.score(c.labelled, "margin")
+    return model.numbered(c.vocabulary).score(c.labelled, "margin")
 
 
 def bagged_mean_probability(spark, data_dir):
     """Labelled patients scored by the ensemble's mean probability."""
     c, model = _bagged(spark, data_dir)
-    return model.score(c.labelled, "probability")
+    return model.numbered(c.vocabulary).score(c.labelled, "probability")
 
 
 def bagged_vote(spark, data_dir):
     """Labelled patients scored by the ensemble's majority vote."""
     c, model = _bagged(spark, data_dir)
-    return model.score(c.labelled, "vote")
+    return model.numbered(c.vocabulary).score(c.labelled, "vote")
 
 
 def _forest(spark, data_dir):
@@ -522,7 +522,7 @@ def forest_vote_comparison(spark, data_dir):
 def bagged_member_agreement(spark, data_dir):
     """Per labelled patient: the three combiners' decisions and how many members agree with each."""
     c, model = _bagged(spark, data_dir)
-    return model.agreement(c.labelled)
+    return model.numbered(c.vocabulary).agreement(c.labelled)
 
 
 def yearly_risk_forecast(spark, data_dir):

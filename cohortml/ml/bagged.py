@@ -6,6 +6,8 @@ resample but keeps the training rows and their partitions as they are.
 
 Scoring works from a coefficient table ``member, feature_index, coefficient`` plus one
 intercept per member, so a model can be saved as a table, reloaded, or given by hand.
+Feature numbers belong to one dataset's vocabulary. To score another dataset, keep the model by feature
+names (``named``) and give it that dataset's numbers (``numbered``); a name that either side lacks counts 0.
 Three combiners are offered:
 
 - ``margin`` (default): mean margin m; raw = m, probability = sigmoid(m);
@@ -17,13 +19,14 @@ from __future__ import annotations
 
 import json
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortml.ml.logistic import fit_logistic, with_features
 from cohortml.operators.sampling import SEED, bag_weight
+from cohortml.session import job_folder
 
 #: Largest model, in bytes of its coefficients, that is sent whole to every executor.
 BROADCAST_BYTES = 256 << 20
@@ -36,13 +39,28 @@ def sigmoid(x):
 
 @dataclass
 class BaggedLogisticModel:
-    """Members as a coefficient table, with intercepts and the decision threshold."""
+    """Members as a coefficient table, with intercepts (by default 0) and the decision threshold."""
 
-    coefficients: DataFrame  # member, feature_index, coefficient
-    intercepts: list[float]
-    size: int
+    coefficients: DataFrame  # member, feature_index (or feature), coefficient
+    intercepts: list[float] | None = None
+    size: int = 0
     threshold: float = 0.5
 
+    def __post_init__(self):
+        if self.intercepts is None:
+            last = self.coefficients.agg(F.max("member")).first()[0]
+            self.intercepts = [0.0] * (0 if last is None else last + 1)
+
+    def named(self, vocabulary: DataFrame) -> "BaggedLogisticModel":
+        """This model with feature names for numbers, so that it no longer depends on the vocabulary."""
+        table = self.coefficients.join(vocabulary, "feature_index").select("member", "feature", "coefficient")
+        return replace(self, coefficients=table)
+
+    def numbered(self, vocabulary: DataFrame) -> "BaggedLogisticModel":
+        """A model by feature names with the numbers of ``vocabulary`` (``feature, feature_index``), ready to score its dataset."""
+        table = self.coefficients.join(vocabulary, "feature").select("member", "feature_index", "coefficient")
+        return replace(self, coefficients=table)
+
     @property
     def members(self) -> int:
         return len(self.intercepts)
@@ -162,27 +180,28 @@ def fit_bagged(
 ) -> BaggedLogisticModel:
     """Fit one weighted logistic regression per bag (concurrently, as separate jobs).
 
+    Each member is written to the shared folder as soon as it is fitted, so only those being fitted are in memory.
+
     ``train`` has ``patient_id, label, size, indices, values``. Rows with weight 0 are
     left out of their bag, as they would be from a resample.
     """
     spark = train.sparkSession
     data = with_features(train)
+    folder = job_folder(spark, "bagged-members")
 
-    def one(bag: int):
+    def one(bag: int) -> float:
         rows = data.withColumn("weight", bag_weight(F.lit(bag), seed)).filter(F.col("weight") > 0)
         model = fit_logistic(rows, reg_param, max_iter, weight_col="weight")
-        return bag, model.coefficients.toArray().tolist(), float(model.intercept)
+        table = spark.createDataFrame([(model.coefficients.toArray().tolist(),)], "w array<double>")
+        table.select(F.posexplode("w").alias("feature_index", "coefficient")).write.parquet(f"{folder}/member={bag}")
+        return float(model.intercept)
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, bags))) as pool:
-        fitted = sorted(pool.map(one, range(bags)))
-    table = spark.createDataFrame(
-        [(bag, coefs) for bag, coefs, _ in fitted], "member int, w array<double>"
-    ).select("member", F.posexplode("w").alias("feature_index", "coefficient"))
-    return BaggedLogisticModel(table, [b for _, _, b in fitted], size, threshold)
-
-
-def member_coefficients(model: BaggedLogisticModel, vocabulary: DataFrame) -> DataFrame:
-    """``member, feature, coefficient`` for every member and vocabulary feature."""
-    return model.coefficients.join(vocabulary, "feature_index", "inner").select(
-        F.col("member").cast("int"), "feature", "coefficient"
-    )
+        intercepts = list(pool.map(one, range(bags)))
+    table = spark.read.schema("feature_index int, coefficient double, member int").parquet(folder)
+    return BaggedLogisticModel(table, intercepts, size, threshold)
+
+
+def member_coefficients(model: BaggedLogisticModel) -> DataFrame:
+    """``member, feature, coefficient`` for every member and feature of a model by names."""
+    return model.coefficients.select(F.col("member").cast("int"), "feature", "coefficient")

@@ -185,13 +185,17 @@ class Baseline:
         )
 
 
+ABLATION = "family string, n_features bigint, n_test bigint, test_accuracy double, test_auroc double"
+
+
 def family_ablation(cohort, seed: int = SEED, families=("dx", "med", "lab", "vital")) -> DataFrame:
     """Logistic regression on one feature family at a time, and on all of them.
 
     The feature table is built once and checkpointed; each family's dataset is that table
     restricted to the family's prefix, with its own vocabulary and vectors, so patients
     with no feature of the family drop out. One row per family: n_features, n_test,
-    test_accuracy and test_auroc (from scores) on the imbalanced test set.
+    test_accuracy and test_auroc (from scores) on the imbalanced test set. A family without any training
+    or test rows is not judged: its n_test is 0 and its metrics are null.
     """
     from cohortml.operators.cohort import labelled_dataset
     from cohortml.operators.features import feature_vocabulary, patient_vectors
@@ -204,6 +208,9 @@ def family_ablation(cohort, seed: int = SEED, families=("dx", "med", "lab", "vit
         vocab, size = feature_vocabulary(chosen)
         dataset = labelled_dataset(labels, patient_vectors(chosen, vocab, size))
         split = Split(cut_lineage(dataset), seed)
+        if split.train.isEmpty() or split.test_imbalanced.isEmpty():
+            parts.append(labels.sparkSession.createDataFrame([(family, size, 0, None, None)], ABLATION))
+            continue
         model = fit_logistic(with_features(stable_layout(split.train)), 0.1, TUNED_MAX_ITER)
         scored = score_logistic(model, split.test_imbalanced).withColumn("family", F.lit(family))
         parts.append(
