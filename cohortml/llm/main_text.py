@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
 from html import unescape
 
 import numpy as np
@@ -23,16 +24,17 @@ from cohortml.llm.arrow_text import add_columns, blocks
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    |<(script|style|template|noscript|svg|iframe|textarea|title|select|math|object)\b[^>]*>.*?(?:</\1\s*>|\Z)
+    |<(script|style|template|noscript|svg|iframe|textarea|title|select|annotation|annotation-xml)\b[^>]*>.*?(?:</\1\s*>|\Z)
     |<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>
     |<[!?/][^>]*>?
     |[^<]+|<""",
     re.S | re.I | re.X,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?([^"'>]*)""", re.I)
-#: Elements that run on in the same line of text; all others end a block.
+#: Elements that run on in the same line of text, formulas included; all others end a block.
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark object param q s samp small span strike strong sub sup time tt u var wbr "
+    "math mfrac mi mn mo mover mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 LABELS = frozenset(("article", "main"))
@@ -43,75 +45,119 @@ ASIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer form login masthead menu "
     "nav navbar navigation newsletter notice popup promo related replies reply search share sharing sidebar signup social sponsor sponsored subscribe widget".split()
 )
+#: Those that also speak against a part of a line.
+ADVERTS = frozenset("ad ads advert advertisement promo sponsor sponsored".split())
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 ASIDE = "aside"
 #: Scores where nothing was learned: per word, and per tag.
 WORD, TAG = 1.0, -0.25
-#: What a name from ``ASIDE_NAMES`` takes off each word's score in a tiny element; nothing if it holds half of the page's words.
-NAMED = 8.0
+#: If leaving out the elements with such names left less than this part of their words, the names mean nothing on the page.
+LEAST_REST = 0.02
+
+
+def _names(attributes: str) -> list[str]:
+    """The words of an element's class, id and role names."""
+    return sorted({w for m in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", m.lower()) if w})
 
 
 def _kind(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's kind, its tag and names, and whether its names speak against it."""
-    names = sorted({w for m in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", m.lower()) if w}) if attributes else []
+    names = _names(attributes) if attributes else []
     return ".".join([tag, *names[:3]]), tag not in ("html", "body") and (tag == "form" or not ASIDE_NAMES.isdisjoint(names))
 
 
-def read(html: str) -> list[tuple[str, str, bool, float]]:
-    """The page's text and tags in order: (kind of element, text or empty for a tag, inside a labelled article, deduction).
-
-    Text beside the article has the kind ``aside``. Inline tags are skipped, ``br`` is a space. The deduction
-    is what the names of the elements around a text take off the score of each of its words.
+@dataclass
+class Outline:
+    """The elements of a page, numbered as they open; 0 stands for the page itself."""
+
+    parents: list[int] = field(default_factory=lambda: [0])
+    named: list[bool] = field(default_factory=lambda: [False])
+    headings: list[tuple[str, int]] = field(default_factory=list)
+
+    def add(self, parent: int, named: bool) -> int:
+        self.parents.append(parent)
+        self.named.append(named)
+        return len(self.parents) - 1
+
+    def left_out(self, words: list[int]) -> list[bool]:
+        """Whether each element is, or lies in, one whose name speaks against it. ``words`` has the length of each element's own text.
+
+        An element around the page's main heading is a wrapper of the article, whatever its name and size.
+        The main heading is the first of the highest rank, if possible one outside such elements.
+        """
+        inside = [False] * len(self.parents)
+        for i in range(1, len(inside)):
+            inside[i] = self.named[i] or inside[self.parents[i]]
+        wrappers = {0}
+        if self.headings:
+            _, _, _, at = min((tag, inside[i], order, i) for order, (tag, i) in enumerate(self.headings))
+            while at:
+                wrappers.add(at)
+                at = self.parents[at]
+        out = [False] * len(self.parents)
+        for i in range(1, len(out)):
+            out[i] = out[self.parents[i]] or self.named[i] and i not in wrappers
+        dropped = sum(n for n, gone in zip(words, out) if gone)
+        return out if sum(words) - dropped >= LEAST_REST * dropped else [False] * len(out)
+
+
+def read(html: str) -> list[tuple[str, str, bool]]:
+    """The page's text and tags in order: (kind of element, text or empty for a tag, inside a labelled article).
+
+    Whatever is beside the article has the kind ``aside``. Inline tags are skipped, ``br`` is a space.
     """
-    parents, named, sizes = [0], [False], [0]
-    found = []
-    for kind, text, inside, element in _walk(html, parents, named):
-        sizes.extend([0] * (len(parents) - len(sizes)))
-        if text and kind != ASIDE:
-            sizes[element] += len(text.split())
-        found.append((kind, text, inside, element))
-    if not any(named):
-        return [(kind, text, inside, 0.0) for kind, text, inside, _ in found]
-    for i in range(len(sizes) - 1, 0, -1):
-        sizes[parents[i]] += sizes[i]
-    less = [0.0] * len(sizes)
-    for i in range(1, len(sizes)):
-        less[i] = max(less[parents[i]], NAMED * (1 - 2 * sizes[i] / max(sizes[0], 1)) if named[i] else 0.0)
-    return [(kind, text, inside, less[element] if text else 0.0) for kind, text, inside, element in found]
-
-
-def _walk(html: str, parents: list[int], named: list[bool]) -> Iterator[tuple[str, str, bool, int]]:
-    """Text and tags as in ``read``, with the number of the element around them; adds each element to the two lists."""
-    stack: list[tuple[str, str, bool, int]] = []
+    outline = Outline()
+    found = list(_walk(html, outline))
+    if not any(outline.named):
+        return [token[:3] for token in found]
+    words, headings = [0] * len(outline.parents), {i for _, i in outline.headings}
+    for kind, text, _, element in found:
+        if text and kind != ASIDE and element not in headings:
+            words[element] += len(text.split())
+    out = outline.left_out(words)
+    return [(ASIDE if out[element] else kind, text, inside) for kind, text, inside, element in found]
+
+
+def _walk(html: str, outline: Outline) -> Iterator[tuple[str, str, bool, int]]:
+    """Text and tags as in ``read``, with the number of the element around them, which is added to the outline."""
+    stack: list[tuple[str, str, bool, int]] = [("", "", False, 0)]
     labelled = 0
     for match in TOKEN.finditer(html):
         closing, tag, attributes = match[2], match[3], match[4]
         if tag is None:
             text = match[0]
             if text[0] != "<" or text == "<":
-                yield (stack[-1][1] if stack else "", text, labelled > 0, stack[-1][3] if stack else 0)
+                yield (stack[-1][1], text, labelled > 0, stack[-1][3])
             continue
         tag = tag.lower()
-        if tag in INLINE:
-            if tag == "br":
-                yield (stack[-1][1] if stack else "", " ", labelled > 0, stack[-1][3] if stack else 0)
-            continue
+        inline = tag in INLINE
+        if tag == "br":
+            yield (stack[-1][1], " ", labelled > 0, stack[-1][3])
         if closing:
-            at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if at is not None:
+            at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), None)
+            if at is not None and not (inline and any(t not in INLINE for t, *_ in stack[at + 1 :])):
                 labelled -= sum(t in LABELS for t, *_ in stack[at:])
                 del stack[at:]
+        elif inline:
+            # Of these, only those that open or might be in an advert matter; the others leave no trace.
+            advert = bool(attributes) and tag not in VOID and not ADVERTS.isdisjoint(_names(attributes))
+            if advert or tag not in VOID and stack[-1][0] == tag:
+                stack.append((tag, stack[-1][1], stack[-1][2], outline.add(stack[-1][3], advert)))
         elif tag not in VOID:
-            if stack and stack[-1][0] in ("p", "li", "dt", "dd", "option", "td", "th", "tr") and (stack[-1][0] == tag or stack[-1][0] == "p"):
-                stack.pop()
-            if tag == "body" and stack and stack[-1][0] == "head":
+            top = next(i for i in range(len(stack) - 1, -1, -1) if stack[i][0] not in INLINE)
+            if stack[top][0] in ("p", "li", "dt", "dd", "option", "td", "th", "tr") and stack[top][0] in (tag, "p"):
+                del stack[top:]
+            if tag == "body" and stack[-1][0] == "head":
                 stack.pop()
             kind, against = _kind(tag, attributes)
-            beside = tag in ASIDE_TAGS or bool(stack) and stack[-1][2] or tag == "header" and not labelled
-            parents.append(stack[-1][3] if stack else 0)
-            named.append(against)
-            stack.append((tag, ASIDE if beside else kind, beside, len(parents) - 1))
+            beside = tag in ASIDE_TAGS or stack[-1][2] or tag == "header" and not labelled
+            element = outline.add(stack[-1][3], against)
+            if tag in HEADINGS and not beside:
+                outline.headings.append((tag, element))
+            stack.append((tag, ASIDE if beside else kind, beside, element))
             labelled += tag in LABELS
-        yield (tag, "", labelled > 0, 0)
+        if not inline:
+            yield (tag, "", labelled > 0, stack[-1][3])
 
 
 def best_run(scores: np.ndarray) -> tuple[int, int]:
@@ -125,23 +171,21 @@ def best_run(scores: np.ndarray) -> tuple[int, int]:
     return int((sums[: end + 1] == lowest[end]).argmax()), end
 
 
-def _score(kind: str, text: str, less: float, weights: dict[str, float]) -> float:
-    """A tag's or text's score. Boxes beside the article are left out anyway, so each costs no more than a tag."""
-    if not text:
-        return weights.get(f"<{kind}>", TAG)
-    word = weights.get(kind, WORD) - less
-    return TAG if kind == ASIDE or less and word <= 0 else word * len(text.split())
+def _score(kind: str, text: str, weights: dict[str, float]) -> float:
+    """A tag's or text's score. Boxes beside the article are left out anyway, so their texts cost as little as a tag and their tags nothing."""
+    if kind == ASIDE:
+        return TAG if text else 0.0
+    return weights.get(kind, WORD) * len(text.split()) if text else weights.get(f"<{kind}>", TAG)
 
 
 def main_text(html: str, weights: dict[str, float]) -> str:
     """The article's blocks, one per line, with white space inside a block as one space."""
     tokens = read(html)
-    scores = np.array([_score(kind, text, less, weights) for kind, text, _, less in tokens])
-    begin, end = best_run(scores)
+    begin, end = best_run(np.array([_score(kind, text, weights) for kind, text, _ in tokens]))
     lines, block = [], []
-    for kind, text, _, less in [*tokens[begin:end], ("", "", False, 0.0)]:
+    for kind, text, _ in [*tokens[begin:end], ("", "", False)]:
         if text:
-            if kind != ASIDE and weights.get(kind, WORD) > less:
+            if kind != ASIDE and weights.get(kind, WORD) > 0:
                 block.append(text)
         elif block:
             lines.append(" ".join(unescape("".join(block)).split()))
@@ -164,8 +208,8 @@ def train(pages: DataFrame, html_col: str = "html", sample_pages: int = 2000, mo
         for batch in blocks(batches, html_col):
             found: Counter = Counter()
             for html in batch[html_col].to_pylist():
-                for kind, text, inside, less in read(html or ""):
-                    if kind not in LABELS and kind != ASIDE and not less:
+                for kind, text, inside in read(html or ""):
+                    if kind not in LABELS and kind != ASIDE:
                         found[kind if text else f"<{kind}>", inside] += len(text.split()) if text else 1
             keys = list(found)
             yield pa.RecordBatch.from_pydict(
