@@ -9,7 +9,7 @@ by their full sets. At a similarity of 0.8 a pair is missed about twice in a mil
 
 Large groups never become all pairs. Exact copies of a set are one node. In every bucket
 the nodes are compared with its smallest node first; only nodes that are still in different
-groups afterwards are compared with each other, and of these only pairs that share one
+groups afterwards are compared with each other, and of these only pairs that meet in one
 of their rarest shingles, without which they could not reach the threshold.
 """
 
@@ -133,7 +133,26 @@ def _full_sets(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFr
     return docs.select(id_col, text_col).mapInArrow(run, f"node {kind}, shingles array<long>")
 
 
-def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+#: A key with more than this part of all rows is dealt over ``PARTS`` tasks; there are at most 1 / HOT such keys.
+HOT, PARTS = 0.001, 32
+
+
+def spread_join(many: DataFrame, one: DataFrame, key: str, by: str, counts: DataFrame) -> DataFrame:
+    """``many`` joined to ``one``, which has few rows per key, without sending a frequent key to one task.
+
+    ``counts`` (``key, rows``) tells how often keys occur in ``many``. Rows of a frequent key are dealt by the column
+    ``by``, and each share meets its own copy of the key's row.
+    """
+    total = counts.agg(F.sum("rows")).first()[0] or 0
+    hot = F.broadcast(counts.where(F.col("rows") > max(total * HOT, 1000)).select(key, F.lit(True).alias("hot")))
+    part = F.when(F.col("hot"), F.pmod(F.xxhash64(by), F.lit(PARTS)).cast("int")).otherwise(0)
+    parts = F.when(F.col("hot"), F.sequence(F.lit(0), F.lit(PARTS - 1))).otherwise(F.array(F.lit(0)))
+    dealt = many.join(hot, key, "left").withColumn("part", part).drop("hot")
+    copied = one.join(hot, key, "left").withColumn("part", F.explode(parts)).drop("hot")
+    return dealt.join(copied, [key, "part"]).drop("part")
+
+
+def _rare_shingles(sets: DataFrame, percent: int, folder: str) -> DataFrame:
     """``node, own, rare``: how many shingles only this set has, and its next rarest ones, rarest first.
 
     If two sets must share k shingles, a set of n can lack n - k of them, so of the first n - k + 1
@@ -141,8 +160,8 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     could be linked; a set with too many shingles of its own has no row.
     """
     each = sets.select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    common = each.groupBy("shingle").agg(F.count("*").alias("rows")).where("rows > 1")
-    ranked = each.join(common, "shingle").groupBy("node").agg(F.first("n").alias("n"), F.sort_array(F.collect_list(F.struct("rows", "shingle"))).alias("common"))
+    common = stored(each.groupBy("shingle").agg(F.count("*").alias("rows")).where("rows > 1"), folder, "common")
+    ranked = spread_join(each, common, "shingle", "node", common).groupBy("node").agg(F.first("n").alias("n"), F.sort_array(F.collect_list(F.struct("rows", "shingle"))).alias("common"))
     own = F.col("n") - F.size("common")
     spare = F.floor(F.col("n") * (100 - percent) / 100) + 1 - own
     # Half of each hash is enough: chance agreements only add comparisons.
@@ -172,21 +191,24 @@ def near_duplicates(
     )
     buckets = classes.select("node", "n", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min(F.struct("node", "n")).alias("hub"), F.count("*").alias("rows")).where("rows > 1")
-    members = stored(buckets.join(shared, "bucket").select("bucket", "node", "n", F.col("hub.node").alias("hub"), F.col("hub.n").alias("hub_n")), folder, "members")
+    shared = stored(shared, folder, "shared")
+    members = stored(spread_join(buckets, shared, "bucket", "node", shared.select("bucket", "rows")).select("bucket", "node", "n", F.col("hub.node").alias("hub"), F.col("hub.n").alias("hub_n")), folder, "members")
     sets = stored(
         _full_sets(docs.join(members.select(F.col("node").alias(id_col)).distinct(), id_col, "left_semi"), size, id_col, text_col),
         folder,
         "sets",
-    ).groupBy("node").agg(F.first("shingles").alias("shingles"))
+    )
 
     def alike(a: str, b: str):
         return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
-        """Those of the pairs (a, b) that are links by their full sets."""
+        """Those of the pairs (a, b) that are links by their full sets. Many pairs can have the same ``b``."""
+        pairs = stored(pairs.select("a", "b"), folder, f"{name}-pairs")
         one, two = (sets.select(F.col("node").alias(k), F.col("shingles").alias(f"set_{k}")) for k in ("a", "b"))
         both = F.size(F.array_intersect("set_a", "set_b"))
-        links = pairs.join(one, "a").join(two, "b").where(both * 100 >= (F.size("set_a") + F.size("set_b") - both) * percent)
+        counts = pairs.groupBy("b").agg(F.count("*").alias("rows"))
+        links = spread_join(pairs.join(one, "a"), two, "b", "a", counts).where(both * 100 >= (F.size("set_a") + F.size("set_b") - both) * percent)
         return stored(links.select("a", "b"), folder, name)
 
     hubs = members.where((F.col("node") != F.col("hub")) & alike("n", "hub_n")).select(F.col("node").alias("a"), F.col("hub").alias("b")).groupBy("a", "b").count()
@@ -213,16 +235,15 @@ def near_duplicates(
         .where("groups > 1").select("bucket", "main")
     )
     mixed = stored(grouped.join(largest, "bucket"), folder, "mixed")
-    mixed = stored(mixed.join(_rare_shingles(sets.join(mixed.select("node").distinct(), "node", "left_semi"), percent), "node"), folder, "rare")
-    a, b = (mixed.select("bucket", "main", *[F.col(c).alias(f"{c}_{k}") for c in ("node", "n", "root", "own", "rare")]) for k in ("a", "b"))
+    mixed = stored(mixed.join(_rare_shingles(sets.join(mixed.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), percent, folder), "node"), folder, "rare")
+    each = mixed.select("bucket", "main", "node", "n", "root", "own", F.posexplode("rare").alias("at", "shingle"))
+    a, b = (each.select("bucket", "shingle", *[F.col(c).alias(f"{c}_{k}") for c in ("node", "n", "root", "own", "at")], *["main"] * (k == "a")) for k in ("a", "b"))
     needed = F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent))
-    first_a, first_b = (
-        F.slice(f"rare_{k}", F.lit(1), F.greatest(F.col(f"n_{k}") - needed + 1 - F.col(f"own_{k}"), F.lit(0)).cast("int")) for k in ("a", "b")
-    )
+    early_a, early_b = (F.col(f"at_{k}") < F.col(f"n_{k}") - needed + 1 - F.col(f"own_{k}") for k in ("a", "b"))
     once = (F.col("root_b") == F.col("main")) | (F.col("node_a") > F.col("node_b"))
     rest = (
-        a.where("root_a != main").join(b.drop("main"), "bucket")
-        .where((F.col("root_a") != F.col("root_b")) & once & alike("n_a", "n_b") & F.arrays_overlap(first_a, first_b))
+        a.where("root_a != main").join(b, ["bucket", "shingle"])
+        .where((F.col("root_a") != F.col("root_b")) & once & alike("n_a", "n_b") & early_a & early_b)
         .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
         .distinct()
     )
