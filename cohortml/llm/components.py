@@ -50,7 +50,8 @@ def components(links: DataFrame, folder: str | None = None) -> DataFrame:
             break
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         hooks = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent")).where("parent < node")
-        ends = follow(hooks, folder, f"ends-{turn}")
+        # Many nodes can hook to one. Stored, the hooks are plain rows, which a skewed join can split.
+        ends = follow(stored(hooks, folder, f"hooks-{turn}"), folder, f"ends-{turn}")
         if total is None:
             total = ends
         else:
