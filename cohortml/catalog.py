@@ -14,6 +14,7 @@ in ``cohortml.operators``, ``cohortml.ml`` and ``cohortml.plans`` take every par
 from __future__ import annotations
 
 import hashlib
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,15 +28,20 @@ from cohortml.plans.dataset import Cohort, CohortSpec, quarantine_times
 from cohortml.ml import bagged as BG
 from cohortml.ml import forest as RF
 from cohortml.ml import logistic as LR
+from cohortml.ml import stages as ST
 from cohortml.plans import attrition as AT
 from cohortml.plans import dataset as D
 from cohortml.plans import ingest as IN
 from cohortml.plans import experiments as E
 from cohortml.plans import forecast as FO
+from cohortml.plans import progression as PR
+from cohortml.plans import release as RE
 from cohortml.session import cut_lineage, job_folder, stable_layout
 from cohortml.sources import extracts as X
 
 DEFAULT = CohortSpec()
+#: Hides patients in releases made without a secret of their own; it ends with this process.
+PASSING_SECRET = secrets.token_bytes(32)
 
 
 def _run_key(data_dir: str) -> str:
@@ -538,3 +544,42 @@ def risk_factors(spark, data_dir):
 def target_candidates(spark, data_dir):
     """Per diagnosis code: possible cases, and those with enough history, if it were the study's target."""
     return FO.target_candidates(cohort(spark, data_dir))
+
+
+def forecast_backtest(spark, data_dir):
+    """Forecast risks against the heart failures of the following year, at four yearly dates."""
+    return FO.forecast_backtest(_typed_once(spark, data_dir, "forecast_backtest"))
+
+
+def forecast_reasons(spark, data_dir):
+    """The three findings that raise each patient's forecast risk most."""
+    return FO.forecast_reasons(_typed_once(spark, data_dir, "forecast_reasons"))
+
+
+def time_to_heart_failure(spark, data_dir):
+    """Share of patients still free of heart failure, by days since each circulatory diagnosis."""
+    return PR.time_to_heart_failure(cohort(spark, data_dir))
+
+
+def heart_failure_pathways(spark, data_dir):
+    """Sequences of diagnoses that commonly lead up to heart failure."""
+    return PR.heart_failure_pathways(cohort(spark, data_dir))
+
+
+def deidentified_events(spark, data_dir, secret: bytes = PASSING_SECRET):
+    """The study's events under pseudonyms and moved dates; give a secret to get the same ones in a later process."""
+    c = _typed_once(spark, data_dir, "typed_events")
+    return RE.deidentified_events(c, secret, job_folder(spark, "deidentified_events"))
+
+
+def feature_stage_passthrough(spark, data_dir):
+    """Labelled patients' vectors after the pipeline stage that passes them on unchanged."""
+    vectors = D.with_ml_features(cohort(spark, data_dir).labelled, "vector").select("patient_id", "vector")
+    return ST.vector_parts(ST.FeatureStage().transform(vectors), "features", keep=["patient_id"])
+
+
+def _typed_once(spark, data_dir, job) -> Cohort:
+    """A cohort whose typed extracts are written first, for jobs that read the events several times."""
+    c = cohort(spark, data_dir)
+    D.store_sources(c, job_folder(spark, job))
+    return c

@@ -31,3 +31,9 @@ class FeatureStage(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.withColumn(self.getOutputCol(), F.col(self.getInputCol()))
+
+
+def vector_parts(dataset: DataFrame, vector_col: str, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` with ``size, indices, values`` of a sparse vector column; zero entries stay."""
+    stored = F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))), "v struct<size int, indices array<int>, values array<double>>")
+    return dataset.select(*keep, stored["v"].alias("_v")).select(*keep, "_v.size", "_v.indices", "_v.values")

@@ -9,19 +9,23 @@ falls in the ``AHEAD_DAYS`` from that date on.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortml.ml.logistic import fit_logistic, score_logistic, with_features
+from cohortml.ml.logistic import coefficient_table, fit_logistic, score_logistic, with_features
 from cohortml.operators import features as FE
 from cohortml.operators.cohort import DAY_MS
+from cohortml.operators.ranking import dense_index
 from cohortml.plans.dataset import Cohort
 from cohortml.session import cut_lineage, stable_layout
 
 HISTORY_DAYS, AHEAD_DAYS = 1825, 365
 DATE = "2013-01-01T00:00:00Z"
+BACKTEST_DATES = tuple(f"{year}-01-01T00:00:00Z" for year in range(2010, 2014))
 
 
 def days_from(date: str, days: int) -> Column:
@@ -62,13 +66,21 @@ def _vectors(patients: DataFrame, features: DataFrame, vocabulary: DataFrame, si
     )
 
 
+REASONS = "patient_id string, rank int, feature string, score double, score_without double"
+
+
 @dataclass
 class RiskModel:
-    """A fitted forecast with its vocabulary; ``model`` is None if all training labels were equal."""
+    """A fitted forecast with its vocabulary.
+
+    ``model`` is None if all training labels were equal; ``only_label`` is then that label, or
+    None if there were no training patients.
+    """
 
     model: LogisticRegressionModel | None
     vocabulary: DataFrame
     size: int
+    only_label: float | None = None
 
     def score(self, patients: DataFrame, features: DataFrame) -> DataFrame:
         """``patient_id, label, score``; features that the vocabulary lacks are ignored."""
@@ -77,6 +89,27 @@ class RiskModel:
         rows = _vectors(patients, features, self.vocabulary, self.size)
         return score_logistic(self.model, rows).select("patient_id", "label", "score")
 
+    def reasons(self, patients: DataFrame, features: DataFrame, most: int = 3) -> DataFrame:
+        """The features without which a patient's score would fall furthest.
+
+        ``patient_id, rank, feature, score, score_without``. A model adds up its coefficients times the
+        feature values, so the score without a feature follows from the patient's own sum.
+        """
+        if self.model is None:
+            return patients.sparkSession.createDataFrame([], REASONS)
+        scored = self.model.transform(with_features(_vectors(patients, features, self.vocabulary, self.size))).select(
+            "patient_id", vector_to_array("probability")[1].alias("score"), vector_to_array("rawPrediction")[1].alias("margin")
+        )
+        raising = features.join(coefficient_table(self.model, self.vocabulary), "feature").select(
+            "patient_id", "feature", (F.col("coefficient") * F.col("value")).alias("share")
+        ).where("share > 0")
+        without = 1 / (1 + F.exp(F.col("share") - F.col("margin")))
+        lower = raising.join(scored, "patient_id").withColumn("score_without", without).where("score_without < score")
+        rank = F.row_number().over(Window.partitionBy("patient_id").orderBy("score_without", "feature"))
+        return lower.withColumn("rank", rank).where(F.col("rank") <= most).select(
+            "patient_id", "rank", "feature", "score", "score_without"
+        )
+
     def save(self, folder: str) -> None:
         """Write the vocabulary and the model, if there is one, to a new folder."""
         self.vocabulary.write.parquet(f"{folder}/vocabulary")
@@ -97,7 +130,7 @@ def fit_risk_model(study: Cohort, date: str = DATE, shift: int = -AHEAD_DAYS, re
     vocabulary, size = FE.feature_vocabulary(features)
     labels = patients.agg(F.min("label").alias("low"), F.max("label").alias("high")).first()
     if labels.low == labels.high:
-        return RiskModel(None, vocabulary, size)
+        return RiskModel(None, vocabulary, size, labels.low)
     rows = with_features(stable_layout(_vectors(patients, features, vocabulary, size)))
     return RiskModel(fit_logistic(rows, reg_param, max_iter=50, fit_intercept=True), vocabulary, size)
 
@@ -109,6 +142,45 @@ def yearly_risk_forecast(study: Cohort, folder: str, date: str = DATE) -> DataFr
     return model.score(cohort_at(study, date), features_at(study, date))
 
 
+def forecast_reasons(study: Cohort, date: str = DATE, most: int = 3) -> DataFrame:
+    """For each patient of the cohort at ``date``, the findings that raise the forecast risk most (see ``RiskModel.reasons``)."""
+    return fit_risk_model(study, date).reasons(cohort_at(study, date), cut_lineage(features_at(study, date)), most)
+
+
+def in_bands(patients: DataFrame, bands: int = 10) -> DataFrame:
+    """``patients`` with ``band``: 1 for the highest ``risk``, in sizes that differ by one at most, larger bands first.
+
+    Equal to ``ntile`` over all rows, which would put them all into one task.
+    """
+    ranked, total = dense_index(patients, [F.desc("risk"), F.col("patient_id")], "_at")
+    small, larger = divmod(total, bands)
+    at, in_larger = F.col("_at"), larger * (small + 1)
+    band = F.when(at < in_larger, F.floor(at / (small + 1))).otherwise(larger + F.floor((at - in_larger) / max(small, 1)))
+    return ranked.withColumn("band", (band + 1).cast("int")).drop("_at")
+
+
+def forecast_backtest(study: Cohort, dates: tuple[str, ...] = BACKTEST_DATES) -> DataFrame:
+    """Forecast risks against what happened in the year after each of ``dates``, by tenths of the cohort.
+
+    ``date, band, patients, expected, cases``: band 1 has the highest risks, ``expected`` is their
+    sum and ``cases`` counts those who did fall ill. Each model learns from the cohort a year before
+    its date. If that had one label only, this is everyone's risk; if it had no patients, the date has no rows.
+    """
+    parts = []
+    for date in dates:
+        model = fit_risk_model(study, date)
+        patients = model.score(cohort_at(study, date), features_at(study, date))
+        if model.model is None:
+            patients = patients.where(F.lit(model.only_label is not None))
+        risk = F.coalesce("score", F.lit(model.only_label).cast("double"))
+        parts.append(
+            in_bands(patients.withColumn("risk", risk))
+            .groupBy(days_from(date, 0).alias("date"), "band")
+            .agg(F.count("*").alias("patients"), F.sum("risk").alias("expected"), F.count_if(F.col("label") == 1.0).alias("cases"))
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def risk_factors(study: Cohort, date: str = DATE) -> DataFrame:
     """How often, and with what mean value, later cases and controls have each feature.
 

@@ -586,3 +586,24 @@ def number_or_zero_sql(column: str) -> str:
 def with_steps(select: str, steps: str = "encounters") -> str:
     """A query over the shared steps (``encounters`` or ``cohort``) followed by ``select``."""
     return _with(_ENCOUNTERS if steps == "encounters" else _COHORT, select)
+
+TIME_TO_HEART_FAILURE = _with(
+    _COHORT
+    + f""",
+last_events AS (SELECT patient_id, max(ts) AS last_ts FROM events GROUP BY patient_id),
+starts AS (
+  SELECT patient_id, code, min(ts) AS start_ts FROM diag
+  WHERE {_num0('code')} > 390 AND {_num0('code')} < 495 AND code <> '428.0' GROUP BY patient_id, code),
+follow_ups AS (
+  SELECT code, s.index_ts IS NOT NULL AS failed,
+         (epoch_us(coalesce(s.index_ts, l.last_ts)) - epoch_us(start_ts)) // 86400000000 AS day
+  FROM starts JOIN status s USING (patient_id) JOIN last_events l USING (patient_id)
+  WHERE s.index_ts IS NULL OR s.index_ts > start_ts),
+failure_days AS (SELECT code, day, count(*) AS failures FROM follow_ups WHERE failed GROUP BY code, day),
+risk_sets AS (
+  SELECT d.code, d.day, d.failures, count(*) AS at_risk
+  FROM failure_days d JOIN follow_ups f ON f.code = d.code AND f.day >= d.day GROUP BY d.code, d.day, d.failures)""",
+    """SELECT code, day::INT AS day, at_risk, failures,
+       product(1 - failures / at_risk) OVER (PARTITION BY code ORDER BY day) AS event_free
+FROM risk_sets""",
+)

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cohortml import catalog
+from cohortml.ml.logistic import coefficient_table
 from cohortml.operators.metrics import auroc
 from cohortml.plans import forecast
 from cohortml.plans.dataset import Cohort
@@ -88,3 +91,46 @@ def test_target_candidates_equal_a_plain_count(study, events):
         expected[code][0] += 1
         expected[code][1] += begins[patient] < ts - dt.timedelta(365)
     assert {r.code: [r.cases, r.usable_cases] for r in forecast.target_candidates(study).collect()} == dict(expected)
+
+
+def test_reasons_are_the_features_whose_absence_lowers_the_score_most(study):
+    model = forecast.fit_risk_model(study)
+    patients, features = forecast.cohort_at(study), forecast.features_at(study)
+    coefficients = {r.feature: r.coefficient for r in coefficient_table(model.model, model.vocabulary).collect()}
+    held = defaultdict(dict)
+    for r in features.collect():
+        if r.feature in coefficients:
+            held[r.patient_id][r.feature] = coefficients[r.feature] * r.value
+    expected = {}
+    for r in model.score(patients, features).collect():
+        margin = model.model.intercept + sum(held[r.patient_id].values())
+        without = sorted((1 / (1 + math.exp(share - margin)), f) for f, share in held[r.patient_id].items() if share > 0)
+        for rank, (score, feature) in enumerate(without[:3], 1):
+            expected[r.patient_id, rank] = (feature, pytest.approx(r.score), pytest.approx(score))
+    rows = forecast.forecast_reasons(study).collect()
+    assert rows and {(r.patient_id, r.rank): (r.feature, r.score, r.score_without) for r in rows} == expected
+
+
+def test_bands_equal_ntile(spark):
+    for count in (0, 3, 10, 47):
+        rows = spark.range(count).selectExpr("cast(id as string) as patient_id", "cast(id % 7 as double) as risk")
+        tiles = rows.withColumn("band", F.ntile(10).over(Window.orderBy(F.desc("risk"), "patient_id")))
+        assert sorted(map(tuple, forecast.in_bands(rows).collect())) == sorted(map(tuple, tiles.collect()))
+
+
+def test_backtest_counts_each_cohort_once(study):
+    dates = ("2004-01-01T00:00:00Z", "2005-06-01T00:00:00Z", "2013-01-01T00:00:00Z")
+    rows = forecast.forecast_backtest(study, dates).collect()
+    assert {r.date.year for r in rows} == {2013}  # the earlier dates have no training patients
+    cohort = forecast.cohort_at(study).collect()
+    assert sum(r.patients for r in rows) == len(cohort) and sum(r.cases for r in rows) == sum(r.label for r in cohort)
+    risks = [r.expected / r.patients for r in sorted(rows, key=lambda r: r.band)]
+    assert risks == sorted(risks, reverse=True)
+
+
+def test_one_training_label_is_everyones_risk(study):
+    """Without any target diagnosis all training labels are 0."""
+    none = study.sharing(study.spec.but(target="no such code"))
+    rows = forecast.forecast_backtest(none, ("2013-01-01T00:00:00Z",)).collect()
+    assert len(rows) == 10 and all(r.expected == 0.0 and r.cases == 0 for r in rows)
+    assert forecast.forecast_reasons(none).count() == 0
