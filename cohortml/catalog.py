@@ -34,6 +34,7 @@ from cohortml.plans import dataset as D
 from cohortml.plans import ingest as IN
 from cohortml.plans import experiments as E
 from cohortml.plans import forecast as FO
+from cohortml.plans import matching as MA
 from cohortml.plans import progression as PR
 from cohortml.plans import release as RE
 from cohortml.session import cut_lineage, job_folder, stable_layout
@@ -556,6 +557,11 @@ def forecast_reasons(spark, data_dir):
     return FO.forecast_reasons(_typed_once(spark, data_dir, "forecast_reasons"))
 
 
+def matched_study(spark, data_dir):
+    """Cases and controls observed over the same period, scored by models that learned from other pairs."""
+    return MA.matched_study(_typed_once(spark, data_dir, "matched_study"))
+
+
 def time_to_heart_failure(spark, data_dir):
     """Share of patients still free of heart failure, by days since each circulatory diagnosis."""
     return PR.time_to_heart_failure(cohort(spark, data_dir))
