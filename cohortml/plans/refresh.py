@@ -31,6 +31,8 @@ from cohortml.sources import extracts as X
 from cohortml.sources.repair import repair_records
 
 BUCKETS = 64
+#: Feature rows that one task writes, on average; a bucket with more is written by several.
+ROWS_PER_FILE = 2_000_000
 
 
 def bucket_of(col: str, buckets: int = BUCKETS):
@@ -174,8 +176,9 @@ class FeatureStore:
         for p in parts[1:]:
             merged = merged.unionByName(p)
         merged = cut_lineage(merged)
+        parts_each = -(-merged.count() // (len(buckets) * ROWS_PER_FILE))
         (
-            merged.repartition("bucket")
+            merged.repartition("bucket", bucket_of("patient_id", self.buckets * parts_each))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket")

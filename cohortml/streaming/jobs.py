@@ -46,6 +46,17 @@ def read_table(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
 
 # -- lab results -------------------------------------------------------------------------
 
+def _written_before(spark: SparkSession, out_dir: str, ids: DataFrame, batch_id: int) -> DataFrame:
+    """Those of a batch's result ids that earlier batches have written.
+
+    The batch is the small side, so Spark can broadcast it and leave the written ids where they are.
+    Written files are sorted by id: those outside the batch's range of ids are skipped by their statistics.
+    """
+    low, high = ids.agg(F.min("result_id"), F.max("result_id")).first()
+    written = spark.read.parquet(f"{out_dir}/labs").filter(F.col("batch_id") < batch_id)
+    return written.filter(F.col("result_id").between(low, high)).select("result_id").join(ids, "result_id", "left_semi")
+
+
 def start_lab_ingest(raw_labs: DataFrame, out_dir: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Typed lab results in arrival order, each result_id once, from its earliest delivery.
 
@@ -63,11 +74,10 @@ def start_lab_ingest(raw_labs: DataFrame, out_dir: str, checkpoint: str, availab
         earliest = loaded.rows.groupBy("result_id").agg(
             F.min_by(F.struct(*cols), "received_at").alias("r")
         ).select("result_id", *[F.col(f"r.{c}").alias(c) for c in cols])
-        table = f"{out_dir}/labs"
-        if _exists(spark, table):
-            seen = spark.read.parquet(table).filter(F.col("batch_id") < batch_id).select("result_id")
-            earliest = earliest.join(seen, "result_id", "left_anti")
-        _write(earliest, out_dir, "labs", batch_id)
+        if _exists(spark, f"{out_dir}/labs"):
+            repeated = _written_before(spark, out_dir, loaded.rows.select("result_id"), batch_id)
+            earliest = earliest.join(repeated, "result_id", "left_anti")
+        _write(earliest.sortWithinPartitions("result_id"), out_dir, "labs", batch_id)
 
     return _start(raw_labs, handle, checkpoint, available_now)
 

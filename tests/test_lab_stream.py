@@ -1,4 +1,4 @@
-"""Daily lab counts from a stream whose clock is the arrival time. All rows are made up for the test."""
+"""Lab results arriving as a stream, and their daily counts by arrival time. All rows are made up for the test."""
 
 from __future__ import annotations
 
@@ -45,3 +45,13 @@ def test_days_are_emitted_once_and_late_rows_are_left_out(spark, scratch_dir):
     assert _run(spark, scratch_dir, batches) == {0: 2, 40: 1}
     emitted = J.read_table(spark, f"{scratch_dir}/out", "windows").collect()
     assert [(r.batch_id, r.n) for r in emitted] == [(1, 2)]
+
+
+def test_each_result_is_kept_once_from_its_first_delivery(spark, scratch_dir):
+    batches = [_rows((5, 0, 3), (5, 0, 1), (9, 0, 1)), _rows((9, 0, 4), (2, 1, 4), (7, 1, 5)), _rows((2, 1, 9), (5, 0, 9)), _rows((12, 2, 9))]
+    for rows in batches:
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/source")
+        stream = spark.readStream.schema(SCHEMA).parquet(f"{scratch_dir}/source")
+        J.start_lab_ingest(stream, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint", available_now=True).awaitTermination()
+    found = J.lab_ingest_result(spark, f"{scratch_dir}/out").collect()
+    assert sorted((r.result_id, (r.received_at - dt.datetime(2014, 1, 1)).days) for r in found) == [(2, 4), (5, 1), (7, 5), (9, 1), (12, 9)]
