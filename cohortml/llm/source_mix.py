@@ -8,7 +8,9 @@ document of the target, and no document is taken more often than its expectation
 
 The running sum is a document's rank in its source times the expectation. Ranks come from a
 range-partitioned table and one offset per partition and source, so a source that holds
-most documents is spread over as many tasks as any other rows.
+most documents is spread over as many tasks as any other rows. Only keys are sorted. The
+documents themselves are never laid out by size, since readers take thousands of rows at
+a time, and that many of the longest texts would fill a task's memory.
 """
 
 from __future__ import annotations
@@ -73,12 +75,14 @@ def mix_sources(
     """
     spark = docs.sparkSession
     docs = docs.drop("source_size", "target", "copies")
-    table = job_folder(spark, "source-mix")
-    order = [F.col(c) for c in dict.fromkeys((source_col, size_col, tie_col))]
-    docs.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order).sortWithinPartitions(
-        *order
-    ).withColumn("_at", F.monotonically_increasing_id()).write.parquet(table)
-    stored = spark.read.parquet(table)
+    folder = job_folder(spark, "source-mix")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/documents")
+    documents = spark.read.parquet(f"{folder}/documents")
+    order = list(dict.fromkeys((source_col, size_col, tie_col)))
+    documents.select("_row", *order).repartitionByRange(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), *order
+    ).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()).write.parquet(f"{folder}/order")
+    stored = spark.read.parquet(f"{folder}/order")
     part = F.shiftright("_at", 33)
 
     pieces = stored.groupBy(F.col(source_col).alias("_source"), part.alias("_part")).agg(
@@ -104,9 +108,9 @@ def mix_sources(
     placed = stored.join(F.broadcast(pieces), stored[source_col].eqNullSafe(pieces["_source"]) & (part == pieces["_part"]))
     rank = F.col("_at") + F.col("_before")
     passed = lambda n: F.floor(n * F.col("_rate") + F.col("_offset"))
-    return placed.withColumn("copies", passed(rank + 1) - passed(rank)).select(
-        *docs.columns, "source_size", "target", "copies"
-    )
+    drawn = placed.select("_row", "source_size", "target", (passed(rank + 1) - passed(rank)).alias("copies"))
+    # Every row is in both; a left join never lays the documents out in the order of the other side.
+    return documents.join(drawn, "_row", "left").select(*docs.columns, "source_size", "target", "copies")
 
 
 def take_copies(mixed: DataFrame) -> DataFrame:

@@ -106,6 +106,14 @@ def test_source_mix_meets_its_targets(spark):
     assert max(r.copies for r in found.values()) <= 3
 
 
+def test_the_mix_does_not_gather_long_documents(spark):
+    """Tasks read thousands of rows at a time, so the longest texts must not lie side by side."""
+    rows = spark.range(0, 4000, 1, 8).selectExpr("id AS doc_id", "'a' AS source", "1 + (id * 7919) % 4000 AS size")
+    long = [r["size"] > 3600 for r in source_mix.mix_sources(rows).collect()]
+    assert sum(long) == 400
+    assert max(sum(long[at : at + 400]) for at in range(0, 4000, 100)) < 100
+
+
 def test_shares_are_capped_and_the_excess_shared_again():
     assert source_mix.share_out({"a": 10, "b": 990}, {"a": 1, "b": 1}, 3) == {"a": 30.0, "b": 970.0}
     assert source_mix.share_out({"a": 0, None: 5}, {"a": 1, None: 2}, 3) == {"a": 0.0, None: 5.0}
