@@ -1,8 +1,8 @@
 """Cohort attrition: how many patients and events survive each stage, per parameter set.
 
-The typed extracts are loaded and checkpointed once; each combination of outpatient
-inclusion and prediction gap then reuses them, so the raw extracts are scanned once
-however many combinations are compared.
+The typed extracts are written once, and so are the diagnoses and index dates of each
+outpatient setting. The gaps then reuse them, so the raw extracts are scanned once and codes
+are joined to their encounters once per setting, however many gaps are compared.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortml.operators.cohort import DAY_MS
-from cohortml.plans.dataset import Cohort, CohortSpec
-from cohortml.session import cut_lineage
+from cohortml.plans.dataset import Cohort, store_sources
+from cohortml.session import job_folder
 
 # The gap the study intends (365 days) and the one it effectively applied: 365 days of
 # milliseconds computed in 32-bit integer arithmetic wraps to 1,471,228,928 ms (about 17 days).
@@ -23,20 +23,15 @@ def cohort_attrition(base: Cohort, gaps_ms=GAPS_MS, outpatient=(True, False)) ->
     """One row per (with_outpatient, gap_ms) with counts at each stage."""
     spec = base.spec.but(with_outpatient=True)
     full = base.sharing(spec)
-    shared = {
-        "codes": cut_lineage(full.codes),
-        "medications": cut_lineage(full.medications),
-        "labs": cut_lineage(full.labs),
-        "vitals": cut_lineage(full.vitals),
-    }
-    encounters = cut_lineage(full.encounters)
+    store_sources(full, job_folder(base.spark, "cohort_attrition"))
+    shared = {name: getattr(full, name) for name in ("codes", "medications", "labs", "vitals")}
     rows = []
     for with_outpatient in outpatient:
-        enc = encounters if with_outpatient else encounters.filter(~F.col("outpatient"))
+        enc = full.encounters if with_outpatient else full.encounters.filter(~F.col("outpatient"))
+        setting = base.sharing(spec.but(with_outpatient=with_outpatient), encounters=enc, **shared)
+        found = {"diagnoses": setting.shared_diagnoses, "shared_diagnoses": setting.shared_diagnoses, "index_dates": setting.index_dates}
         for gap in gaps_ms:
-            c = base.sharing(
-                spec.but(with_outpatient=with_outpatient, gap_ms=gap), encounters=enc, stored_encounters=enc, **shared
-            )
+            c = base.sharing(spec.but(with_outpatient=with_outpatient, gap_ms=gap), encounters=enc, **found, **shared)
             diag = c.diagnoses.agg(F.count("*").alias("n")).first()["n"]
             status = c.status.agg(F.count("*").alias("p"), F.sum("label").alias("c")).first()
             kept = c.censored.filter(F.col("source") == "dx").agg(F.count("*").alias("n")).first()["n"]

@@ -6,7 +6,7 @@ import pytest
 
 from cohortml import catalog
 from cohortml.ml.bagged import BaggedLogisticModel
-from cohortml.operators.cohort import index_dates
+from cohortml.operators.cohort import index_dates, mark_censored
 from cohortml.plans.dataset import Cohort
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
@@ -49,3 +49,21 @@ def test_censoring_does_not_shuffle_events(spark, small_dir):
     plan = plan_of(catalog.censor_events(spark, small_dir))
     assert "BroadcastHashJoin" in plan and "LeftOuter" in plan
     assert "SortMergeJoin" not in plan, plan
+
+
+def test_diagnoses_are_joined_once_for_all_stages(spark, small_dir):
+    study = Cohort.from_folder(spark, small_dir)
+    assert "Join" not in plan_of(study.status) and "Join" not in plan_of(study.shared_diagnoses)
+    assert sorted(study.shared_diagnoses.collect(), key=str) == sorted(study.diagnoses.collect(), key=str)
+
+
+def test_index_dates_are_broadcast_beyond_the_session_threshold(spark, small_dir):
+    study = Cohort.from_folder(spark, small_dir)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in plan_of(study.marked)
+        shuffled = mark_censored(study.events, study.index_dates, study.spec.gap_ms)
+        assert study.marked.exceptAll(shuffled.select(study.marked.columns)).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
