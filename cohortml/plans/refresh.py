@@ -11,7 +11,8 @@ features. So each batch:
    labs and vital signs, plus the patients of any stored encounter that a new diagnosis
    code refers to;
 3. recomputes the features of exactly those patients from the whole store (reads are
-   pruned to their buckets);
+   pruned to their buckets; if very many patients are affected, the features are picked, not the
+   events, which spares a shuffle of the whole store);
 4. merges them into the feature table, which is partitioned by the same patient bucket:
    only the affected buckets are rewritten (dynamic partition overwrite), with the
    affected patients' old rows replaced and rows that no longer hold gone.
@@ -33,6 +34,8 @@ from cohortml.sources.repair import repair_records
 BUCKETS = 64
 #: Feature rows that one task writes, on average; a bucket with more is written by several.
 ROWS_PER_FILE = 2_000_000
+#: Affected patients that are sent whole to every executor, to pick their events where they are stored.
+BROADCAST_PATIENTS = 1_000_000
 
 
 def bucket_of(col: str, buckets: int = BUCKETS):
@@ -107,7 +110,9 @@ class FeatureStore:
         for name, df in typed.items():
             key = "enc_bucket" if name == "codes" else "bucket"
             path = f"{self._typed_path(name)}/batch_id={batch_id}"
-            df.repartitionByRange(partitions, key).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
+            # Bucket numbers give the ranges, so the batch is parsed once, not first sampled for them.
+            at = F.floor(F.col(key) * min(partitions, self.buckets) / self.buckets).cast("int")
+            df.repartitionById(min(partitions, self.buckets), at).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
             written[name] = self.spark.read.parquet(path)
         return written
 
@@ -127,11 +132,14 @@ class FeatureStore:
 
     # -- step 3 ------------------------------------------------------------------------
     def _recompute(self, affected: DataFrame, buckets: list[int]) -> DataFrame:
+        few = affected.count() <= BROADCAST_PATIENTS
+
         def restrict(name: str, schema: str) -> DataFrame:
             df = self._typed(name)
             if df is None:
                 return self.spark.createDataFrame([], schema)
-            return df.filter(F.col("bucket").isin(buckets)).join(affected, "patient_id", "left_semi")
+            df = df.filter(F.col("bucket").isin(buckets))
+            return df.join(F.broadcast(affected), "patient_id", "left_semi") if few else df
 
         encounters = restrict(
             "encounters", "encounter_id string, patient_id string, ts timestamp, outpatient boolean, bucket int, enc_bucket int"
@@ -139,9 +147,6 @@ class FeatureStore:
         codes = self._typed("codes")
         if codes is None:
             codes = self.spark.createDataFrame([], "encounter_id string, code string, enc_bucket int")
-        codes = codes.join(
-            encounters.select("enc_bucket", "encounter_id").distinct(), ["enc_bucket", "encounter_id"], "left_semi"
-        )
         loaded = {
             "encounters": encounters.select("encounter_id", "patient_id", "ts", "outpatient"),
             "codes": codes.select("encounter_id", "code"),
@@ -157,7 +162,8 @@ class FeatureStore:
                 "diastolic_bp double, pulse double, respiration double, temperature double, bmi double, bucket int",
             ).drop("bucket"),
         }
-        return Cohort({}, self.spec).sharing(self.spec, **loaded).features
+        features = Cohort({}, self.spec).sharing(self.spec, **loaded).features
+        return features if few else features.join(affected, "patient_id", "left_semi")
 
     # -- step 4 ------------------------------------------------------------------------
     def _merge(self, fresh: DataFrame, affected: DataFrame, buckets: list[int]) -> None:
