@@ -67,3 +67,8 @@ def test_index_dates_are_broadcast_beyond_the_session_threshold(spark, small_dir
         assert study.marked.exceptAll(shuffled.select(study.marked.columns)).isEmpty()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_training_vectors_are_built_once(spark, small_dir):
+    experiment = catalog._experiment(spark, small_dir)
+    assert "features" in experiment.train.columns and "from_json" not in plan_of(experiment.train)
