@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 BLOCK_BYTES = 2 << 20
-SEGMENT_BYTES = 1 << 20
+#: Bytes that are hashed at a time: few enough for a processor's cache.
+SEGMENT_BYTES = 1 << 16
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True

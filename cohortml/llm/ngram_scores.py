@@ -19,6 +19,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,8 @@ BITS_PER_ENTRY = 10
 ALL = 2
 PROBES = 4
 SEGMENTS = 256
+#: Pairs that a task gathers before it counts them, and rows that it sends at a time.
+GATHERED, SENT = 1 << 21, 1 << 17
 WEIGHTS = np.array([0.0, 0.0003, 0.001, 0.003, 0.01, 0.03, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9])
 _ONE = np.uint64(1)
 PAIR = "((shiftleft(before, 32) | shiftrightunsigned(before, 32)) ^ word) | 1L"
@@ -50,8 +53,8 @@ def tokens(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def before(found: np.ndarray) -> np.ndarray:
-    """The token before each token; the first follows an end."""
-    return np.concatenate([[END & ~_ONE], found[:-1]])
+    """The token (or code) before each one of whole texts. These end with an end, which the first one follows."""
+    return np.roll(found, 1)
 
 
 def pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -69,10 +72,22 @@ class FrequentWords:
     hashes: np.ndarray
     counts: np.ndarray
 
+    @cached_property
+    def starts(self) -> np.ndarray:
+        """The place of the first hash with each value of the highest bits, which few hashes share."""
+        bits = len(self.hashes).bit_length()
+        return np.searchsorted(self.hashes >> np.uint64(64 - bits), np.arange(1 << bits, dtype=np.uint64)).astype(np.int32)
+
     def codes(self, found: np.ndarray) -> np.ndarray:
         if not len(self.hashes):
             return found
-        at = np.minimum(np.searchsorted(self.hashes, found), len(self.hashes) - 1)
+        last = len(self.hashes) - 1
+        at = np.minimum(self.starts[(found >> np.uint64(64 - len(self.hashes).bit_length())).astype(np.int64)], last)
+        low = np.flatnonzero(self.hashes[at] < found)
+        while len(low):
+            low = low[at[low] < last]
+            at[low] += 1
+            low = low[self.hashes[at[low]] < found[low]]
         return np.where(self.hashes[at] == found, at.astype(np.uint64) << _ONE, found)
 
     def count(self, codes: np.ndarray) -> np.ndarray:
@@ -118,15 +133,25 @@ class CountFilter:
     least: int
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
+        # Repeated n-grams have the highest levels, so each is probed once.
+        grams, places = np.unique(grams, return_inverse=True)
         out, left = np.zeros(len(grams), np.int64), np.arange(len(grams))
-        at = 0
+        start, at = _segment(grams) * self.segment_bits, 0
         while len(left):
             at += 1
             for probe in range(PROBES):
-                bit = _segment(grams[left]) * self.segment_bits + _bits(grams[left], at, probe, self.segment_bits)
-                left = left[(self.data[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1).astype(bool)]
-            out[left] += 1
-        return out
+                bit = start + _bits(grams, at, probe, self.segment_bits)
+                found = np.flatnonzero(self.data[bit >> 3] & np.uint8(128) >> (bit & 7).astype(np.uint8))
+                if len(found) < len(left):
+                    left, grams, start = left[found], grams[found], start[found]
+            out[left] = at
+        return out[places]
+
+
+def _sent(**columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The columns in batches of a few megabytes."""
+    for i in range(0, len(next(iter(columns.values()))), SENT):
+        yield pa.RecordBatch.from_pydict({name: pa.array(column[i : i + SENT]) for name, column in columns.items()})
 
 
 def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -135,7 +160,7 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, text_col):
             unique, n = np.unique(tokens(batch[text_col])[0], return_counts=True)
-            yield pa.RecordBatch.from_pydict({"word": pa.array(unique.view(np.int64)), "n": pa.array(n.astype(np.int64))})
+            yield from _sent(word=unique.view(np.int64), n=n)
 
     return docs.select(text_col).mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -146,16 +171,34 @@ def _pairs_of(docs: DataFrame, frequent: Broadcast, text_col: str, trained: bool
     A pair with a word that is not frequent is always wanted.
     """
 
+    def rows(first: np.ndarray, second: np.ndarray, n: np.ndarray, wanted: bool) -> Iterator[pa.RecordBatch]:
+        return _sent(before=first.view(np.int64), word=second.view(np.int64), n=n * trained, wanted=np.full(len(n), wanted, np.int32))
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         limit = np.uint64(2 * len(frequent.value.hashes))
+
+        def split(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """Keys of the pairs of frequent words, and both words of the other pairs."""
+            second = frequent.value.codes(tokens(batch[text_col])[0])
+            first = before(second)
+            plain = (first < limit) & (second < limit)
+            return pairs(first[plain], second[plain]), first[~plain], second[~plain]
+
+        held = []
         for batch in blocks(batches, text_col):
-            found = tokens(batch[text_col])[0]
-            first, second = frequent.value.codes(before(found)), frequent.value.codes(found)
+            keys, first, second = split(batch)
             _, at, n = np.unique(pairs(first, second), return_index=True, return_counts=True)
-            first, second = first[at], second[at]
-            wanted = (first >= limit) | (second >= limit) if trained else np.ones(len(at), bool)
-            columns = {"before": first.view(np.int64), "word": second.view(np.int64), "n": n * trained, "wanted": wanted.astype(np.int32)}
-            yield pa.RecordBatch.from_pydict({name: pa.array(column) for name, column in columns.items()})
+            yield from rows(first[at], second[at], n, True)
+            held.append(keys)
+            if sum(map(len, held)) >= GATHERED:
+                yield from plain_rows(held)
+                held = []
+        yield from plain_rows(held)
+
+    def plain_rows(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        # Codes of frequent words are so small that the key holds both.
+        keys, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
+        return rows(keys >> np.uint64(32), keys & np.uint64(0xFFFFFFFE), n, not trained)
 
     return docs.select(text_col).mapInArrow(run, "before long, word long, n long, wanted int")
 
@@ -311,8 +354,9 @@ def score(
         words, pair_counts, typical = frequent.value, shared.value, typical_counts()
         for batch in blocks(batches, text_col):
             found, offsets = tokens(batch[text_col])
-            first, second = words.codes(before(found)), words.codes(found)
-            n_before, n, both = words.count(first), words.count(second), pairs(first, second)
+            second = words.codes(found)
+            n, both = words.count(second), pairs(before(second), second)
+            n_before = before(n)
             levels = pair_counts.levels(both)
             known, sure = n > 0, (n > 0) & (n_before > 0) & (levels >= pair_counts.least)
             more = np.where(known, discounts[_class(n)], 0.0)
