@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 BLOCK_BYTES = 2 << 20
+#: For work that needs many times the memory of its text.
+SMALL_BLOCK_BYTES = 1 << 19
 #: Bytes that are hashed at a time: few enough for a processor's cache.
 SEGMENT_BYTES = 1 << 16
 
@@ -115,13 +117,13 @@ def lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
 
 
 def add_columns(
-    docs: DataFrame, text_col: str, keep: list[str] | None, added: str, make: Callable[[], Callable[[pa.Array], dict]]
+    docs: DataFrame, text_col: str, keep: list[str] | None, added: str, make: Callable[[], Callable[[pa.Array], dict]], limit: int = BLOCK_BYTES
 ) -> DataFrame:
     """The columns ``keep`` (default: all but the text) and those that tasks derive from whole texts.
 
     ``added`` is the schema of the new columns. ``make`` is called once per task and returns a
     function from a block of texts to the new columns. Columns of ``keep`` that are named
-    like a new one, in upper or lower case, are left out.
+    like a new one, in upper or lower case, are left out. A block has about ``limit`` bytes of text.
     """
     new = T.StructType.fromDDL(added)
     taken = {name.lower() for name in new.names}
@@ -129,7 +131,7 @@ def add_columns(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         derive = make()
-        for batch in blocks(batches, text_col):
+        for batch in blocks(batches, text_col, limit):
             yield pa.RecordBatch.from_pydict({c: batch[c] for c in keep} | derive(batch[text_col]))
 
     schema = T.StructType([*(docs.schema[c] for c in keep), *new])

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from cohortml.llm.arrow_text import add_columns, flat, lists
+from cohortml.llm.arrow_text import SMALL_BLOCK_BYTES, add_columns, flat, lists
 from cohortml.llm.cached_encoder import worker_encoder
 
 #: Contractions, letters, numbers, other signs (each with a leading space), and white space.
@@ -120,7 +120,7 @@ def encode(
         return derive
 
     added = "ids array<int>" + ", starts array<int>, ends array<int>" * offsets + ", decoded binary" * decoded
-    return add_columns(docs, text_col, keep, added, make)
+    return add_columns(docs, text_col, keep, added, make, SMALL_BLOCK_BYTES)
 
 
 #: Rows that are decoded at a time.

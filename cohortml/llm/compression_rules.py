@@ -15,7 +15,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from cohortml.llm.arrow_text import SPACE, add_columns, flat, mix, sums_by_row, words
+from cohortml.llm.arrow_text import SMALL_BLOCK_BYTES, SPACE, add_columns, flat, mix, sums_by_row, words
 
 #: (documents shorter than so many bytes, lowest and highest normal ratio at zstandard level 3)
 LIMITS = (
@@ -123,4 +123,4 @@ def compression_rules(docs: DataFrame, text_col: str = "text", keep: list[str] |
         compressor = zstandard.ZstdCompressor(level=3)
         return lambda values: _measure(values, compressor)
 
-    return add_columns(docs, text_col, keep, SCHEMA, make)
+    return add_columns(docs, text_col, keep, SCHEMA, make, SMALL_BLOCK_BYTES)

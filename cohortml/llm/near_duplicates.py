@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortml.llm.arrow_text import blocks, lists, mix, words
+from cohortml.llm.arrow_text import SMALL_BLOCK_BYTES, blocks, lists, mix, words
 from cohortml.llm.components import components, stored
 from cohortml.session import job_folder
 
@@ -31,7 +31,7 @@ BANDS, ROWS = 72, 8
 SLOTS = BANDS * ROWS
 EMPTY = np.uint32(0xFFFFFFFF)
 #: Shingles whose permutations are held in memory at a time.
-GROUP = 1 << 15
+GROUP = 1 << 13
 
 
 def shingle_sets(values: pa.Array, size: int) -> list[np.ndarray]:
@@ -104,7 +104,7 @@ def sketch(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFrame:
     """Per row: id, number of distinct shingles, a digest of their set, and the keys of its bands."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, text_col):
+        for batch in blocks(batches, text_col, SMALL_BLOCK_BYTES):
             sets = shingle_sets(batch[text_col], size)
             full = np.array([len(s) > 0 for s in sets])
             keys = band_keys(signatures(sets))[full].view(np.int64)
@@ -124,7 +124,7 @@ def sketch(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFrame:
 
 def _full_sets(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, text_col):
+        for batch in blocks(batches, text_col, SMALL_BLOCK_BYTES):
             sets = shingle_sets(batch[text_col], size)
             values = np.concatenate([*sets, np.empty(0, np.uint64)]).view(np.int64)
             yield pa.RecordBatch.from_pydict({"node": batch[id_col], "shingles": lists(values, np.cumsum([0, *map(len, sets)]))})
