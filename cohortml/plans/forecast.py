@@ -21,7 +21,7 @@ from cohortml.operators import features as FE
 from cohortml.operators.cohort import DAY_MS
 from cohortml.operators.ranking import dense_index
 from cohortml.plans.dataset import Cohort
-from cohortml.session import cut_lineage, stable_layout
+from cohortml.session import cut_lineage, job_folder, stable_layout
 
 HISTORY_DAYS, AHEAD_DAYS = 1825, 365
 DATE = "2013-01-01T00:00:00Z"
@@ -38,15 +38,24 @@ def in_history(date: str, shift: int = 0) -> Column:
     return (F.col("ts") >= days_from(date, shift - HISTORY_DAYS)) & (F.col("ts") < days_from(date, shift))
 
 
+def _free(date: str, shift: int) -> Column:
+    """Whether the first target diagnosis, if any, is not before the date."""
+    return F.col("index_ts").isNull() | (F.col("index_ts") >= days_from(date, shift))
+
+
+def _label(date: str, shift: int) -> Column:
+    """1.0 if the first target diagnosis is earlier than a year after the date, else 0.0."""
+    soon = F.coalesce(F.col("index_ts") < days_from(date, shift + AHEAD_DAYS), F.lit(False))
+    return soon.cast("double").alias("label")
+
+
 def cohort_at(study: Cohort, date: str = DATE, shift: int = 0) -> DataFrame:
     """``patient_id, label`` of patients diagnosed with anything in the history but not with the target before."""
     is_target = F.col("code") == F.lit(study.spec.target)
     patients = study.shared_diagnoses.groupBy("patient_id").agg(
         F.max(in_history(date, shift)).alias("seen"), F.min(F.when(is_target, F.col("ts"))).alias("index_ts")
     )
-    free = F.col("index_ts").isNull() | (F.col("index_ts") >= days_from(date, shift))
-    soon = F.coalesce(F.col("index_ts") < days_from(date, shift + AHEAD_DAYS), F.lit(False))
-    return patients.where(F.col("seen") & free).select("patient_id", soon.cast("double").alias("label"))
+    return patients.where(F.col("seen") & _free(date, shift)).select("patient_id", _label(date, shift))
 
 
 def features_at(study: Cohort, date: str = DATE, shift: int = 0) -> DataFrame:
@@ -84,9 +93,12 @@ class RiskModel:
 
     def score(self, patients: DataFrame, features: DataFrame) -> DataFrame:
         """``patient_id, label, score``; features that the vocabulary lacks are ignored."""
+        return self.score_vectors(patients if self.model is None else _vectors(patients, features, self.vocabulary, self.size))
+
+    def score_vectors(self, rows: DataFrame) -> DataFrame:
+        """``patient_id, label, score`` of patients with their vectors over this model's vocabulary."""
         if self.model is None:
-            return patients.select("patient_id", "label", F.lit(None).cast("double").alias("score"))
-        rows = _vectors(patients, features, self.vocabulary, self.size)
+            return rows.select("patient_id", "label", F.lit(None).cast("double").alias("score"))
         return score_logistic(self.model, rows).select("patient_id", "label", "score")
 
     def reasons(self, patients: DataFrame, features: DataFrame, most: int = 3) -> DataFrame:
@@ -128,10 +140,15 @@ def fit_risk_model(study: Cohort, date: str = DATE, shift: int = -AHEAD_DAYS, re
     patients = cut_lineage(cohort_at(study, date, shift))
     features = cut_lineage(features_at(study, date, shift).join(patients.select("patient_id"), "patient_id", "left_semi"))
     vocabulary, size = FE.feature_vocabulary(features)
-    labels = patients.agg(F.min("label").alias("low"), F.max("label").alias("high")).first()
+    return fit_vectors(_vectors(patients, features, vocabulary, size), vocabulary, size, reg_param)
+
+
+def fit_vectors(rows: DataFrame, vocabulary: DataFrame, size: int, reg_param: float = 0.1, stored: bool = False) -> RiskModel:
+    """Learn from patients with labels and vectors; ``stored`` if they come straight from a written table."""
+    labels = rows.agg(F.min("label").alias("low"), F.max("label").alias("high")).first()
     if labels.low == labels.high:
         return RiskModel(None, vocabulary, size, labels.low)
-    rows = with_features(stable_layout(_vectors(patients, features, vocabulary, size)))
+    rows = with_features(stable_layout(rows, stored=stored))
     return RiskModel(fit_logistic(rows, reg_param, max_iter=50, fit_intercept=True), vocabulary, size)
 
 
@@ -159,17 +176,63 @@ def in_bands(patients: DataFrame, bands: int = 10) -> DataFrame:
     return ranked.withColumn("band", (band + 1).cast("int")).drop("_at")
 
 
+def history_vectors(study: Cohort, moments: list[tuple[str, int]]) -> tuple[DataFrame, DataFrame, int]:
+    """Cohorts and feature vectors at several dates from one pass over the events, with their vocabulary and its size.
+
+    One row per patient who was seen before any of the ``moments`` (date and shift): ``patient_id, seen, index_ts,
+    entries``, written as a table. ``seen`` tells for each moment whether its history has a diagnosis, and each
+    entry has a ``feature_index`` and the feature's value in each history (see ``vectors_at``).
+    """
+    histories = [in_history(date, shift) for date, shift in moments]
+    is_target = F.col("code") == F.lit(study.spec.target)
+    patients = study.shared_diagnoses.groupBy("patient_id").agg(
+        *[F.max(h).alias(f"_seen{k}") for k, h in enumerate(histories)], F.min(F.when(is_target, F.col("ts"))).alias("index_ts")
+    )
+    seen = [F.coalesce(f"_seen{k}", F.lit(False)) for k in range(len(moments))]
+    patients = patients.where(reduce(Column.__or__, seen)).select("patient_id", F.array(*seen).alias("seen"), "index_ts")
+    events = study.events.where(reduce(Column.__or__, histories))
+    vocabulary, size = FE.feature_vocabulary(
+        FE.named_events(events).select(F.concat("source", F.lit(":"), "name").alias("feature"))
+    )
+    entries = FE.period_features(events, histories).withColumn("feature", F.concat("family", F.lit(":"), "name"))
+    entries = entries.join(vocabulary, "feature").groupBy("patient_id").agg(
+        F.array_sort(F.collect_list(F.struct("feature_index", "by_period"))).alias("entries")
+    )
+    path = job_folder(study.spark, "histories")
+    patients.join(entries, "patient_id", "left").write.parquet(path)
+    return study.spark.read.parquet(path), vocabulary, size
+
+
+def vectors_at(histories: DataFrame, size: int, k: int, date: str, shift: int = 0) -> DataFrame:
+    """``patient_id, label, size, indices, values`` of the cohort at moment ``k`` of ``history_vectors``, which is this one."""
+    found = F.filter(F.coalesce("entries", F.array()), lambda e: e["by_period"][k].isNotNull())
+    return histories.where(F.col("seen")[k] & _free(date, shift)).select(
+        "patient_id",
+        _label(date, shift),
+        F.lit(max(size, 1)).alias("size"),
+        F.transform(found, lambda e: e["feature_index"]).alias("indices"),
+        F.transform(found, lambda e: e["by_period"][k]).alias("values"),
+    )
+
+
 def forecast_backtest(study: Cohort, dates: tuple[str, ...] = BACKTEST_DATES) -> DataFrame:
     """Forecast risks against what happened in the year after each of ``dates``, by tenths of the cohort.
 
     ``date, band, patients, expected, cases``: band 1 has the highest risks, ``expected`` is their
     sum and ``cases`` counts those who did fall ill. Each model learns from the cohort a year before
     its date. If that had one label only, this is everyone's risk; if it had no patients, the date has no rows.
+    All cohorts share one vocabulary; a feature that a model's training cohort lacks has the coefficient 0.
     """
+    moments = [(date, shift) for date in dates for shift in (-AHEAD_DAYS, 0)]
+    times = study.spark.range(1).select(F.array(*[F.unix_micros(days_from(*m)) for m in moments])).first()[0]
+    distinct = {time: moment for time, moment in zip(times, moments)}
+    histories, vocabulary, size = history_vectors(study, list(distinct.values()))
+    place = {moment: list(distinct).index(time) for time, moment in zip(times, moments)}
     parts = []
     for date in dates:
-        model = fit_risk_model(study, date)
-        patients = model.score(cohort_at(study, date), features_at(study, date))
+        train, cohort = (vectors_at(histories, size, place[date, shift], date, shift) for shift in (-AHEAD_DAYS, 0))
+        model = fit_vectors(train, vocabulary, size, stored=True)
+        patients = model.score_vectors(cohort)
         if model.model is None:
             patients = patients.where(F.lit(model.only_label is not None))
         risk = F.coalesce("score", F.lit(model.only_label).cast("double"))

@@ -134,3 +134,16 @@ def test_one_training_label_is_everyones_risk(study):
     rows = forecast.forecast_backtest(none, ("2013-01-01T00:00:00Z",)).collect()
     assert len(rows) == 10 and all(r.expected == 0.0 and r.cases == 0 for r in rows)
     assert forecast.forecast_reasons(none).count() == 0
+
+
+def test_vectors_of_several_dates_equal_those_of_each_date(study):
+    moments = [("2013-01-01T00:00:00Z", -365), ("2013-01-01T00:00:00Z", 0), ("2011-07-01T00:00:00+02:00", 0)]
+    histories, vocabulary, size = forecast.history_vectors(study, moments)
+    names = {r.feature_index: r.feature for r in vocabulary.collect()}
+    for k, (date, shift) in enumerate(moments):
+        rows = forecast.vectors_at(histories, size, k, date, shift).collect()
+        assert {r.patient_id: r.label for r in rows} == {r.patient_id: r.label for r in forecast.cohort_at(study, date, shift).collect()}
+        found = {(r.patient_id, names[i]): v for r in rows for i, v in zip(r.indices, r["values"])}
+        cohort = {r.patient_id for r in rows}
+        expected = {(r.patient_id, r.feature): r.value for r in forecast.features_at(study, date, shift).collect() if r.patient_id in cohort}
+        assert found == pytest.approx(expected) and all(list(r.indices) == sorted(r.indices) for r in rows)
