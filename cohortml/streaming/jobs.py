@@ -11,7 +11,7 @@ Inputs are streaming DataFrames with the raw extract columns (read with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -46,6 +46,15 @@ def read_table(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
 
 # -- lab results -------------------------------------------------------------------------
 
+def _first_deliveries(rows: DataFrame, *keys: str) -> DataFrame:
+    """One row for each key, its earliest delivery; they are sorted by key within each partition.
+
+    Rows are shuffled and sorted once. An aggregate that keeps whole rows would sort them before the shuffle as well.
+    """
+    arrival = Window.partitionBy(*keys).orderBy(F.col("received_at").asc_nulls_last())
+    return rows.withColumn("_earlier", F.lag(F.lit(True)).over(arrival)).where(F.col("_earlier").isNull()).drop("_earlier")
+
+
 def _written_before(spark: SparkSession, out_dir: str, ids: DataFrame, batch_id: int) -> DataFrame:
     """Those of a batch's result ids that earlier batches have written.
 
@@ -86,7 +95,7 @@ def lab_ingest_result(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_table(spark, out_dir, "labs").drop("batch_id")
 
 
-ARRIVALS = "result_id bigint, lab_name string, received_at timestamp, batch_id bigint, day int"
+ARRIVALS = "result_id bigint, lab_name string, received_at timestamp, day int, batch_id bigint"
 
 
 def _utc_day(time: str):
@@ -102,8 +111,7 @@ def _clock(spark: SparkSession, out_dir: str, before: int | None = None):
 
 def _day_counts(arrivals: DataFrame) -> DataFrame:
     """Counts per day and lab name, each result once, under the name of its earliest delivery."""
-    results = arrivals.groupBy("day", "result_id").agg(F.min_by(F.struct("lab_name"), "received_at").alias("r"))
-    counts = results.groupBy("day", F.col("r.lab_name").alias("lab_name")).agg(F.count("*").alias("n"))
+    counts = _first_deliveries(arrivals, "day", "result_id").groupBy("day", "lab_name").agg(F.count("*").alias("n"))
     return counts.select(F.timestamp_seconds(F.col("day").cast("bigint") * 86_400).alias("window_start"), "lab_name", "n")
 
 
@@ -115,7 +123,7 @@ def start_lab_window_counts(
     A delivery counts only if it arrived at most ``lateness_days`` after its result time;
     each result_id counts once. The clock is the arrival time, not the event time, so a
     result dated in the future closes no other day. Countable rows wait in a table
-    partitioned by day. When the clock has passed a day's end by ``lateness_days``, nothing can
+    sorted by day within its files, so that final days are skipped without a folder for each day. When the clock has passed a day's end by ``lateness_days``, nothing can
     be added to it any more, and the batch that moved the clock emits its counts.
     """
 
@@ -123,9 +131,8 @@ def start_lab_window_counts(
         spark = batch.sparkSession
         typed = X.load_labs(batch, "zero", with_received_at=True).rows
         on_time = typed.filter(F.col("received_at") <= F.col("ts") + F.expr(f"INTERVAL {lateness_days} DAYS"))
-        on_time.select("result_id", "lab_name", "received_at", _utc_day("ts").alias("day")).write.mode(
-            "overwrite"
-        ).partitionBy("day").parquet(_batch_path(out_dir, "arrivals", batch_id))
+        arrivals = on_time.select("result_id", "lab_name", "received_at", _utc_day("ts").alias("day"))
+        _write(arrivals.sortWithinPartitions("day"), out_dir, "arrivals", batch_id)
         _write(batch.agg(F.max(_utc_day("received_at")).alias("latest")), out_dir, "clock", batch_id)
         closed = open_arrivals(spark, out_dir, lateness_days, before=batch_id).filter(
             (F.col("batch_id") <= batch_id) & ~_is_open(_clock(spark, out_dir, batch_id + 1), lateness_days)

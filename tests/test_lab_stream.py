@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from cohortml.streaming import jobs as J
 
@@ -55,3 +56,16 @@ def test_each_result_is_kept_once_from_its_first_delivery(spark, scratch_dir):
         J.start_lab_ingest(stream, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint", available_now=True).awaitTermination()
     found = J.lab_ingest_result(spark, f"{scratch_dir}/out").collect()
     assert sorted((r.result_id, (r.received_at - dt.datetime(2014, 1, 1)).days) for r in found) == [(2, 4), (5, 1), (7, 5), (9, 1), (12, 9)]
+
+
+def test_waiting_arrivals_have_no_folder_for_each_day(spark, scratch_dir):
+    days = range(40)
+    assert _run(spark, scratch_dir, [_rows(*[(n, n, n) for n in days])]) == {n: 1 for n in days}
+    assert not list(Path(scratch_dir).glob("out/arrivals/*/day=*"))
+
+
+def test_first_deliveries_take_one_sort(spark):
+    rows = spark.createDataFrame(_rows((5, 0, 3), (5, 0, 1), (5, 0, 1), (9, 0, 2)), SCHEMA)
+    first = J._first_deliveries(rows, "result_id")
+    assert first._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+    assert sorted((r.result_id, (r.received_at - dt.datetime(2014, 1, 1)).days) for r in first.collect()) == [(5, 1), (9, 2)]
