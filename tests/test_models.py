@@ -12,7 +12,7 @@ from cohortml.ml.forest import fit_forest, load_forest, score_forest, tree_summa
 from cohortml.ml.logistic import fit_logistic, score_logistic, with_features
 from cohortml.operators.metrics import auroc
 from cohortml.plans.experiments import Experiment
-from cohortml.session import stable_layout
+from cohortml.session import layout_partitions, stable_layout
 
 
 @pytest.fixture(scope="module")
@@ -153,3 +153,8 @@ def test_layout_ignores_the_shuffle_setting(spark, planted):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert layouts[0] == layouts[1] and len({part for part, _ in layouts[0]}) > 8
+
+
+def test_large_training_sets_get_fuller_partitions():
+    rows = (0, 10_000, 160_000, 1_000_000, 3_000_000)
+    assert [layout_partitions(n, 10_000) for n in rows] == [1, 1, 16, 16, 30]
