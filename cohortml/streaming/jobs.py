@@ -11,7 +11,7 @@ Inputs are streaming DataFrames with the raw extract columns (read with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -46,24 +46,27 @@ def read_table(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
 
 # -- lab results -------------------------------------------------------------------------
 
-def _first_deliveries(rows: DataFrame, *keys: str) -> DataFrame:
+def _first_deliveries(rows: DataFrame, *keys: str, among: Column | None = None) -> DataFrame:
     """One row for each key, its earliest delivery; they are sorted by key within each partition.
 
+    With the condition ``among``, rows that don't meet it are all kept; one of the keys has to tell them apart.
     Rows are shuffled and sorted once. An aggregate that keeps whole rows would sort them before the shuffle as well.
     """
     arrival = Window.partitionBy(*keys).orderBy(F.col("received_at").asc_nulls_last())
-    return rows.withColumn("_earlier", F.lag(F.lit(True)).over(arrival)).where(F.col("_earlier").isNull()).drop("_earlier")
+    first = F.col("_earlier").isNull()
+    found = rows.withColumn("_earlier", F.lag(F.lit(True)).over(arrival)).where(first if among is None else first | ~among)
+    return found.drop("_earlier")
 
 
 def _written_before(spark: SparkSession, out_dir: str, ids: DataFrame, batch_id: int) -> DataFrame:
-    """Those of a batch's result ids that earlier batches have written.
+    """Those of a batch's result ids that earlier batches have written, with their ``status``.
 
     The batch is the small side, so Spark can broadcast it and leave the written ids where they are.
     Written files are sorted by id: those outside the batch's range of ids are skipped by their statistics.
     """
     low, high = ids.agg(F.min("result_id"), F.max("result_id")).first()
-    written = spark.read.parquet(f"{out_dir}/labs").filter(F.col("batch_id") < batch_id)
-    return written.filter(F.col("result_id").between(low, high)).select("result_id").join(ids, "result_id", "left_semi")
+    written = read_table(spark, out_dir, "results").filter((F.col("batch_id") < batch_id) & (F.col("status") == X.LOADED))
+    return written.filter(F.col("result_id").between(low, high)).select("status", "result_id").join(ids, "result_id", "left_semi")
 
 
 def start_lab_ingest(raw_labs: DataFrame, out_dir: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
@@ -73,26 +76,29 @@ def start_lab_ingest(raw_labs: DataFrame, out_dir: str, checkpoint: str, availab
     written by earlier batches are dropped however late the re-delivery comes. Rows with
     an invalid time go to the ``quarantine`` table with their raw values. Late rows (long
     after their result time) are kept.
+
+    A batch is read, parsed and shuffled once, and written once: the ``results`` table has a folder
+    for typed rows and one for those set aside (see ``Loaded.stored``).
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        loaded = X.load_labs(batch, "zero", with_received_at=True).stored(_batch_path(out_dir, "typed", batch_id))
-        _write(loaded.quarantine, out_dir, "quarantine", batch_id)
-        cols = ["patient_id", "ts", "lab_name", "loinc_code", "value", "received_at"]
-        earliest = loaded.rows.groupBy("result_id").agg(
-            F.min_by(F.struct(*cols), "received_at").alias("r")
-        ).select("result_id", *[F.col(f"r.{c}").alias(c) for c in cols])
-        if _exists(spark, f"{out_dir}/labs"):
-            repeated = _written_before(spark, out_dir, loaded.rows.select("result_id"), batch_id)
-            earliest = earliest.join(repeated, "result_id", "left_anti")
-        _write(earliest.sortWithinPartitions("result_id"), out_dir, "labs", batch_id)
+        loaded = X.load_labs(batch, "zero", with_received_at=True)
+        new = _first_deliveries(loaded.table, "status", "result_id", among=F.col("status") == X.LOADED)
+        if _exists(spark, f"{out_dir}/results"):
+            repeated = _written_before(spark, out_dir, batch.select(X.at(batch, 0).alias("result_id")), batch_id)
+            new = new.join(repeated, ["status", "result_id"], "left_anti")
+        new = new.sortWithinPartitions("status", "result_id")
+        stored = X.Loaded(new, loaded.columns).stored(_batch_path(out_dir, "results", batch_id))
+        _write(stored.quarantine, out_dir, "quarantine", batch_id)
 
     return _start(raw_labs, handle, checkpoint, available_now)
 
 
 def lab_ingest_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_table(spark, out_dir, "labs").drop("batch_id")
+    """The typed lab results written so far."""
+    columns = ["result_id", "patient_id", "ts", "lab_name", "loinc_code", "value", "received_at"]
+    return read_table(spark, out_dir, "results").where(F.col("status") == X.LOADED).select(columns)
 
 
 ARRIVALS = "result_id bigint, lab_name string, received_at timestamp, day int, batch_id bigint"

@@ -69,3 +69,14 @@ def test_first_deliveries_take_one_sort(spark):
     first = J._first_deliveries(rows, "result_id")
     assert first._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
     assert sorted((r.result_id, (r.received_at - dt.datetime(2014, 1, 1)).days) for r in first.collect()) == [(5, 1), (9, 2)]
+
+
+def test_a_batch_is_written_once_with_its_invalid_rows(spark, scratch_dir):
+    # Made-up results: 5 comes twice, and so does 8, whose time is no time.
+    rows = [r if r[0] != 8 else (*r[:2], "soon", *r[3:]) for r in _rows((5, 0, 3), (5, 0, 1), (8, 0, 1), (8, 0, 2))]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch_dir}/source")
+    stream = spark.readStream.schema(SCHEMA).parquet(f"{scratch_dir}/source")
+    J.start_lab_ingest(stream, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint", available_now=True).awaitTermination()
+    assert {p.name for p in Path(scratch_dir, "out").iterdir()} == {"results", "quarantine"}
+    assert [r.result_id for r in J.lab_ingest_result(spark, f"{scratch_dir}/out").collect()] == [5]
+    assert [r.result_ts for r in J.read_table(spark, f"{scratch_dir}/out", "quarantine").collect()] == ["soon", "soon"]
