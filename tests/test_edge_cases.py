@@ -52,3 +52,9 @@ def test_one_patient_is_spread_over_tasks_when_the_index_is_not_broadcast(spark)
         for k, v in before.items():
             spark.conf.set(k, v)
     assert {r.kept: r.n for r in rows} == {True: 500, False: 500} and all(r.tasks > 3 for r in rows)
+
+
+def test_times_are_cast_and_not_parsed_by_a_pattern(spark):
+    plan = spark.createDataFrame([("2014-02-28T23:59:59+0530",)], "t string").select(event_time("t").alias("ts"))
+    assert "gettimestamp" not in plan._jdf.queryExecution().toString().lower()
+    assert plan.select(F.unix_seconds("ts")).first()[0] == 1393612199
