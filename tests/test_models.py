@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortml.ml.bagged import BaggedLogisticModel, fit_bagged
 from cohortml.ml.forest import fit_forest, load_forest, score_forest, tree_summary
-from cohortml.ml.logistic import fit_logistic, score_logistic, with_features
+from cohortml.ml.logistic import fit_logistic, score_logistic, stored_with_features, with_features
 from cohortml.operators.metrics import auroc
 from cohortml.plans.experiments import Experiment
 from cohortml.session import layout_partitions, stable_layout
@@ -158,3 +158,12 @@ def test_layout_ignores_the_shuffle_setting(spark, planted):
 def test_large_training_sets_get_fuller_partitions():
     rows = (0, 10_000, 160_000, 1_000_000, 3_000_000)
     assert [layout_partitions(n, 10_000) for n in rows] == [1, 1, 16, 16, 30]
+
+
+def test_stored_vectors_are_read_and_not_built_again(planted):
+    stored = stored_with_features(planted)
+    built = {r.patient_id: r.features for r in with_features(planted).collect()}
+    assert {r.patient_id: r.features for r in stored.collect()} == built
+    experiment = Experiment(planted, 6, nobag=True)
+    for rows in (experiment.train, experiment.split.test_imbalanced):
+        assert "features" in rows.columns and "from_json" not in rows._jdf.queryExecution().toString()
