@@ -51,3 +51,10 @@ def test_a_family_without_features_has_a_row(spark, small_dir):
     found = {r.family: r for r in family_ablation(cohort, families=("lab", "med")).collect()}
     assert tuple(found["med"]) == ("med", 0, 0, None, None)
     assert found["lab"].n_features > 0 and found["all"].n_test > 0
+
+
+def test_families_read_their_vectors_from_a_table(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("cohortml.ml.logistic.to_ml_vector", None)
+    cohort = Cohort.from_folder(spark, small_dir, CohortSpec(families=("dx",)))
+    found = {r.family: r for r in family_ablation(cohort, families=("dx",)).collect()}
+    assert found["dx"].n_features == found["all"].n_features > 0 and found["dx"].test_auroc == found["all"].test_auroc
